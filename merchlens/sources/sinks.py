@@ -22,9 +22,28 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("errorifexists").option("header", "true").csv(path)
 
 
-def write_tsv(df: DataFrame, path: str) -> None:
-    """Headerless tab-separated text, written in parallel."""
-    df.write.mode("errorifexists").option("sep", "\t").option("header", "false").csv(path)
+#: CSV options that keep every character of a text field, spaces included.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_tsv(df: DataFrame, path: str, quote_all: bool = False) -> None:
+    """Headerless tab-separated text, written in parallel; text fields keep their spaces."""
+    writer = df.write.mode("errorifexists").option("sep", "\t").option("header", "false").options(**KEEP_SPACES)
+    if quote_all:
+        writer = writer.option("quoteAll", "true")
+    writer.csv(path)
+
+
+def read_tsv(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
+    """Read headerless TSV written by :func:`write_tsv`, failing on a malformed line."""
+    return (
+        spark.read.schema(schema)
+        .option("sep", "\t")
+        .option("mode", "FAILFAST")
+        .option("multiLine", "true")
+        .options(**KEEP_SPACES)
+        .csv(path)
+    )
 
 
 def write_lines(df: DataFrame, line: Column | str, path: str) -> None:
@@ -74,6 +93,14 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
     fs.rename(staged, target)
 
 
+def publish_or_empty(spark: SparkSession, staged: str, target: str) -> None:
+    """Publish ``staged``; when a partitioned write left no such folder, publish an empty one."""
+    fs = _Fs(spark)
+    if not fs.exists(staged):
+        fs.mkdirs(staged)
+    publish(spark, staged, target)
+
+
 def write_runs(
     spark: SparkSession,
     lines: DataFrame,
@@ -90,12 +117,8 @@ def write_runs(
     gets an empty folder, so readers see an empty run, not a missing one.
     """
     lines.select("value", run_col).write.mode("errorifexists").partitionBy(run_col).text(staging_root)
-    fs = _Fs(spark)
     for run_id, target in targets.items():
-        staged = f"{staging_root}/{run_col}={run_id}"
-        if not fs.exists(staged):
-            fs.mkdirs(staged)
-        publish(spark, staged, target)
+        publish_or_empty(spark, f"{staging_root}/{run_col}={run_id}", target)
 
 
 def new_staging_dir(base: str) -> str:
