@@ -6,11 +6,14 @@ a lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchlens.operators import activity as act
 from merchlens.operators import affinity as aff
-from merchlens.sources import tables
+from merchlens.session import new_work_dir
+from merchlens.sources import sinks, tables
 from merchlens.sources.tables import LATEST_SNAPSHOT
 
 
@@ -141,3 +144,39 @@ WITH p AS (
 SELECT x.customer_id, x.merchant_id AS merchant_a, y.merchant_id AS merchant_b
 FROM p x JOIN p y ON x.customer_id = y.customer_id
 """
+
+
+def affinity_matrix_export(
+    spark: SparkSession, root: str, snapshot: str = LATEST_SNAPSHOT, out_dir: str | None = None
+) -> DataFrame:
+    """Export affinity as a wide single-file CSV matrix and a long single-file CSV.
+
+    The wide file has ``merchant_a`` and one column per merchant id (numeric
+    order, headed by its decimal text); a missing pair is an empty cell.  The
+    long file holds every pair with its counts.  Returns the wide file read
+    back in long form (one row per non-empty cell).
+    """
+    out_dir = out_dir or new_work_dir(spark, "affinity_matrix")
+    affinity = merchant_affinity(spark, root, snapshot).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ids = sorted(int(r[0]) for r in affinity.select("merchant_b").distinct().collect())
+        wide = affinity.groupBy("merchant_a").pivot("merchant_b", ids).agg(F.first("affinity"))
+        sinks.write_single_csv(wide.orderBy("merchant_a"), f"{out_dir}/wide")
+        sinks.write_single_csv(affinity.orderBy("merchant_a", "merchant_b"), f"{out_dir}/pairs")
+    finally:
+        affinity.unpersist()
+    back = spark.read.option("header", "true").csv(f"{out_dir}/wide")
+    cells = [c for c in back.columns if c != "merchant_a"]
+    if not cells:
+        return spark.createDataFrame([], "merchant_a bigint, merchant_b bigint, affinity double")
+    long = back.unpivot("merchant_a", cells, "merchant_b", "affinity")
+    return long.where(F.col("affinity").isNotNull()).select(
+        F.col("merchant_a").cast("long").alias("merchant_a"),
+        F.col("merchant_b").cast("long").alias("merchant_b"),
+        F.col("affinity").cast("double").alias("affinity"),
+    )
+
+
+AFFINITY_MATRIX_EXPORT_SQL = f"""
+SELECT merchant_a, merchant_b, affinity FROM ({MERCHANT_AFFINITY_SQL})
+"""
