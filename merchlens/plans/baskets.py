@@ -278,3 +278,169 @@ def export_named_rule_lines(
     for frame in parts[1:]:
         out = out.unionByName(frame)
     return out
+
+
+# Reference SQL.  Baskets are enumerated into all their subsets, so the
+# itemset counts are exact brute force, independent of FP-growth.
+
+_MONTH_SQL = "CAST(substr(replace(t.txn_date, '-', ''), 1, 6) AS INTEGER)"
+
+MONTHLY_BASKETS_SQL = f"""
+SELECT {_MONTH_SQL} AS month_id, t.customer_id,
+       list_sort(list(DISTINCT m.merchant_id)) AS items,
+       CAST(count(DISTINCT m.merchant_id) AS INTEGER) AS n_items
+FROM card_txns t JOIN merchant_map m ON t.merchant_key = m.merchant_key
+WHERE t.customer_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+_POP_BASKETS_CTE = f"""
+rows AS (
+  SELECT t.customer_id, m.merchant_id, {_MONTH_SQL} AS month_id, t.segment
+  FROM card_txns t JOIN merchant_map m ON t.merchant_key = m.merchant_key
+  WHERE t.customer_id IS NOT NULL AND t.cross_border = 1
+),
+pop_rows AS (
+  SELECT segment AS population, customer_id, merchant_id, month_id FROM rows
+  WHERE segment IN ('Accelerate', 'Decelerate', 'Constant', 'Dropped')
+  UNION ALL
+  SELECT 'Overall', customer_id, merchant_id, month_id FROM rows
+),
+baskets AS (
+  SELECT population, row_number() OVER () AS bid, list_sort(list(DISTINCT merchant_id)) AS items
+  FROM pop_rows GROUP BY population, month_id, customer_id
+),
+n AS (SELECT population, count(*) AS n FROM baskets GROUP BY 1)"""
+
+BASKET_COUNTS_BY_POPULATION_SQL = f"""WITH {_POP_BASKETS_CTE},
+pops AS (SELECT * FROM (VALUES ('Accelerate'), ('Decelerate'), ('Constant'), ('Dropped'), ('Overall')) v(population))
+SELECT pops.population, CAST(coalesce(n.n, 0) AS BIGINT) AS n_baskets
+FROM pops LEFT JOIN n ON pops.population = n.population
+"""
+
+
+def _itemsets_cte(population_filter: str) -> str:
+    """Subsets of every basket of the chosen populations, counted per population."""
+    return f"""
+sel AS (SELECT * FROM baskets WHERE {population_filter}),
+subsets(population, bid, items, last) AS (
+  SELECT population, bid, [items[i]], i
+  FROM (SELECT population, bid, items, unnest(range(1, len(items) + 1)) AS i FROM sel)
+  UNION ALL
+  SELECT population, bid, list_append(sitems, bitems[j]), j
+  FROM (SELECT s.population, s.bid, s.items AS sitems, b.items AS bitems,
+               unnest(range(s.last + 1, len(b.items) + 1)) AS j
+        FROM subsets s JOIN sel b ON s.bid = b.bid)
+),
+counted AS (
+  SELECT population, items, count(*) AS freq FROM subsets GROUP BY population, items
+)"""
+
+
+def _rules_select(min_support: float, min_confidence: float) -> str:
+    return f"""
+frequent AS (
+  SELECT c.population, c.items, c.freq, n.n FROM counted c JOIN n ON c.population = n.population
+  WHERE c.freq >= ceil(CAST({min_support!r} AS DOUBLE) * n.n)
+),
+cands AS (
+  SELECT population, freq AS fxy, n, y AS consequent, list_filter(items, lambda x: x <> y) AS antecedent
+  FROM (SELECT population, items, freq, n, unnest(items) AS y FROM frequent WHERE len(items) >= 2)
+),
+rules AS (
+  SELECT c.population, c.antecedent, c.consequent,
+         CAST(c.fxy AS DOUBLE) / x.freq AS confidence,
+         CAST(c.fxy AS DOUBLE) / c.n AS support,
+         (CAST(c.fxy AS DOUBLE) / x.freq) / (CAST(y.freq AS DOUBLE) / c.n) AS lift
+  FROM cands c
+  JOIN frequent x ON x.population = c.population AND x.items = c.antecedent
+  JOIN frequent y ON y.population = c.population AND y.items = [c.consequent]
+  WHERE CAST(c.fxy AS DOUBLE) / x.freq >= {min_confidence!r}
+)"""
+
+
+FREQUENT_ITEMSETS_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE}, {_itemsets_cte("population = 'Overall'")}
+SELECT c.items, CAST(c.freq AS BIGINT) AS freq FROM counted c JOIN n ON c.population = n.population
+WHERE c.freq >= ceil(CAST(0.0001 AS DOUBLE) * n.n)
+"""
+
+ASSOCIATION_RULES_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE}, {_itemsets_cte("population = 'Overall'")},
+{_rules_select(0.0001, 0.5)}
+SELECT antecedent, consequent, confidence, support, lift FROM rules
+"""
+
+FORMAT_RULE_LINES_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE}, {_itemsets_cte("population = 'Overall'")},
+{_rules_select(0.0001, 0.5)}
+SELECT '[' || array_to_string(antecedent, ',') || '] => [' || consequent || '], ' || CAST(confidence AS VARCHAR) AS line
+FROM rules
+"""
+
+NAMED_RULES_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE}, {_itemsets_cte("population = 'Overall'")},
+{_rules_select(0.0001, 0.5)},
+ex AS (
+  SELECT antecedent, consequent, unnest(antecedent) AS x, unnest(range(1, len(antecedent) + 1)) AS pos FROM rules
+),
+names AS (
+  SELECT ex.antecedent, ex.consequent,
+         list(coalesce(m.merchant_name, CAST(ex.x AS VARCHAR)) ORDER BY ex.pos) AS antecedent_names
+  FROM ex LEFT JOIN merchants m ON m.merchant_id = ex.x
+  GROUP BY ex.antecedent, ex.consequent
+)
+SELECT r.antecedent, r.consequent, n.antecedent_names,
+       coalesce(m.merchant_name, CAST(r.consequent AS VARCHAR)) AS consequent_name, r.confidence
+FROM rules r JOIN names n ON n.antecedent = r.antecedent AND n.consequent = r.consequent
+LEFT JOIN merchants m ON m.merchant_id = r.consequent
+"""
+
+RULE_MINING_RUN_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE}, {_itemsets_cte("population = 'Accelerate'")},
+{_rules_select(0.0001, 0.75)}
+SELECT '[' || array_to_string(antecedent, ',') || ']' AS antecedent, '[' || consequent || ']' AS consequent, confidence
+FROM rules
+"""
+
+_GRID_SQL = """
+grid AS (
+  SELECT * FROM (VALUES (0.001), (0.0001), (0.00001), (0.000001)) s(min_support),
+                (VALUES (0.5), (0.6), (0.7), (0.75), (0.8)) c(min_confidence)
+)"""
+
+SEGMENT_RULE_SWEEP_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE}, {_itemsets_cte("TRUE")},
+{_rules_select(0.000001, 0.5)}, {_GRID_SQL}
+SELECT r.population, CAST(g.min_support AS DOUBLE) AS min_support, CAST(g.min_confidence AS DOUBLE) AS min_confidence,
+       '[' || array_to_string(r.antecedent, ',') || ']' AS antecedent, '[' || r.consequent || ']' AS consequent,
+       r.confidence, r.support, r.lift
+FROM rules r JOIN n ON n.population = r.population, grid g
+WHERE round(r.support * n.n) >= ceil(CAST(g.min_support AS DOUBLE) * n.n)
+  AND r.confidence >= CAST(g.min_confidence AS DOUBLE)
+"""
+
+RULE_SWEEP_SUMMARY_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE}, {_itemsets_cte("TRUE")},
+{_rules_select(0.000001, 0.5)}, {_GRID_SQL},
+pops AS (SELECT * FROM (VALUES ('Accelerate'), ('Decelerate'), ('Constant'), ('Dropped'), ('Overall')) v(population)),
+cells AS (SELECT p.population, CAST(g.min_support AS DOUBLE) AS min_support,
+                 CAST(g.min_confidence AS DOUBLE) AS min_confidence, coalesce(n.n, 0) AS n
+          FROM pops p LEFT JOIN n ON n.population = p.population, grid g)
+SELECT c.population, c.min_support, c.min_confidence, CAST(c.n AS BIGINT) AS n_baskets,
+       CAST((SELECT count(*) FROM counted k WHERE k.population = c.population
+             AND c.n > 0 AND k.freq >= ceil(c.min_support * c.n)) AS BIGINT) AS n_itemsets,
+       CAST((SELECT count(*) FROM rules r WHERE r.population = c.population
+             AND round(r.support * c.n) >= ceil(c.min_support * c.n)
+             AND r.confidence >= c.min_confidence) AS BIGINT) AS n_rules
+FROM cells c
+"""
+
+CATEGORY_RULE_MINING_SQL = f"""WITH RECURSIVE
+rows AS (
+  SELECT t.customer_id, t.category, {_MONTH_SQL} AS month_id FROM card_txns t
+  WHERE t.segment = 'Accelerate' AND t.customer_id IS NOT NULL AND t.category IS NOT NULL
+),
+baskets AS (
+  SELECT 'Accelerate' AS population, row_number() OVER () AS bid, list_sort(list(DISTINCT category)) AS items
+  FROM rows GROUP BY month_id, customer_id
+),
+n AS (SELECT population, count(*) AS n FROM baskets GROUP BY 1),
+{_itemsets_cte("TRUE")},
+{_rules_select(0.5, 0.000001)}
+SELECT '[' || array_to_string(antecedent, ',') || ']' AS antecedent, '[' || consequent || ']' AS consequent, confidence
+FROM rules
+"""
