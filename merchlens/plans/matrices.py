@@ -225,3 +225,16 @@ SELECT customer_id, (SELECT size FROM d) AS size,
        list(CAST(c AS DOUBLE) ORDER BY merchant_id) AS weights
 FROM t GROUP BY customer_id
 """
+
+INCIDENCE_MATRIX_EXPORT_SQL = """
+WITH p AS (
+  SELECT DISTINCT customer_id, merchant_id FROM store_activity
+  WHERE customer_id IS NOT NULL AND merchant_id IS NOT NULL
+),
+d AS (SELECT max(merchant_id) + 1 AS size FROM p),
+c AS (SELECT customer_id, list(merchant_id) AS ids FROM p GROUP BY 1)
+SELECT customer_id,
+       array_to_string(list_transform(range(0, (SELECT size FROM d)),
+         lambda i: CASE WHEN list_contains(ids, i) THEN '1.0' ELSE '0.0' END), ',') AS row_values
+FROM c
+"""
