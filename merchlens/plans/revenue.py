@@ -161,3 +161,18 @@ pairs AS (
 SELECT p.merchant_id, a.merchant_name, p.candidate_id, b.merchant_name AS candidate_name,
        CAST(p.txn_count AS BIGINT) AS txn_count, CAST(p.txn_amount AS DECIMAL(38,2)) AS txn_amount
 FROM pairs p JOIN merchants a ON p.merchant_id = a.merchant_id JOIN merchants b ON p.candidate_id = b.merchant_id"""
+
+
+def monthly_merchant_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers per merchant and month over the feed, the base of reach trends."""
+    pairs = act.with_month(mapped_feed(spark, root)).select("month_id", "customer_id", "merchant_id")
+    return act.merchant_reach(pairs.distinct(), keys=["month_id"]).select("merchant_id", "month_id", "reach")
+
+
+MONTHLY_MERCHANT_REACH_SQL = """
+SELECT m.merchant_id, CAST(substr(replace(t.txn_date, '-', ''), 1, 6) AS INTEGER) AS month_id,
+       CAST(count(DISTINCT t.customer_id) AS BIGINT) AS reach
+FROM card_txns t JOIN merchant_map m ON t.merchant_key = m.merchant_key
+WHERE t.customer_id IS NOT NULL
+GROUP BY 1, 2
+"""
