@@ -42,16 +42,21 @@ def with_month(rows: DataFrame, date_col: str = "txn_date") -> DataFrame:
     return rows.withColumn("month_id", month_key(date_col))
 
 
-def distinct_pairs(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Distinct ``(keys..., customer_id, merchant_id)`` pairs.
-
-    The rows are hash-partitioned by customer first; the de-duplication then
-    runs inside those partitions, and the result stays partitioned by
-    customer, which is exactly what the customer self-join of affinity needs,
-    so the pairs cross the network once.
+def distinct_pairs(rows: DataFrame, keys: Sequence[str] = (), pre_aggregate: bool = False) -> DataFrame:
+    """Distinct ``(keys..., customer_id, merchant_id)`` pairs, partitioned by customer.
+
+    By default the rows are hash-partitioned by customer and de-duplicated
+    inside those partitions: one shuffle, and the result keeps the customer
+    partitioning that per-customer work (merchant sets, self-joins) needs.
+    ``pre_aggregate=True`` suits inputs with many lines per pair, such as
+    the raw feed: a map-side distinct first shrinks the rows, at the price
+    of a second, much smaller shuffle by customer.
     """
     cols = [*keys, "customer_id", "merchant_id"]
-    return rows.select(*cols).repartition(*keys, "customer_id").dropDuplicates(cols)
+    picked = rows.select(*cols)
+    if pre_aggregate:
+        return picked.distinct().repartition(*keys, "customer_id")
+    return picked.repartition(*keys, "customer_id").dropDuplicates(cols)
 
 
 def merchant_reach(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

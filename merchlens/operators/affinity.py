@@ -12,20 +12,21 @@ Transaction counts play no part.
 Plan shape (for ``pairs`` partitioned by customer, see
 :func:`merchlens.operators.activity.distinct_pairs`):
 
-1. self-join the pairs on customer -- no extra shuffle, both sides already
-   share the customer partitioning;
-2. count per ``(a, b)``; the join output streams straight into a map-side
-   partial count, so the ``sum(m_u^2)`` pair rows are never shuffled, only
-   one partial count per pair and task;
+1. collect each customer's merchants into one list -- no shuffle, the pairs
+   already share the customer partitioning, and a list holds at most one
+   entry per merchant;
+2. explode the list twice into the customer's ordered merchant pairs and
+   count per ``(a, b)``; the generated rows stream straight into a map-side
+   partial count, so the ``sum(m_u^2)`` pair rows are never shuffled or
+   sorted, only one partial count per pair and task;
 3. attach ``n(a)`` and ``n(b)`` with two equi-joins against the per-merchant
    reach, one row per merchant, which adaptive execution broadcasts once its
    measured size is known to be small.
 
-A customer with very many merchants lands in one task of step 1, but after
-de-duplication a customer has at most one row per merchant, so its pair rows
+A customer with very many merchants is handled in one task, but after
+de-duplication a customer has at most one entry per merchant, so its pairs
 are bounded by the square of the merchant count and are consumed by the
-partial count as they are produced; adaptive skew-join splitting spreads
-oversized customer partitions.
+partial count as they are produced.  No join is needed for the pairs.
 """
 
 from __future__ import annotations
@@ -38,11 +39,16 @@ from pyspark.sql import functions as F
 from merchlens.operators.activity import merchant_reach
 
 
+def merchant_lists(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``(keys, customer_id, merchants)``: each customer's distinct merchants as a list."""
+    return pairs.groupBy(*keys, "customer_id").agg(F.collect_list("merchant_id").alias("merchants"))
+
+
 def co_shopping_pairs(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every customer's ordered merchant pairs, diagonal included (``m * m`` rows)."""
-    left = pairs.select(*keys, "customer_id", F.col("merchant_id").alias("merchant_a"))
-    right = pairs.select(*keys, "customer_id", F.col("merchant_id").alias("merchant_b"))
-    return left.join(right, [*keys, "customer_id"], "inner")
+    lists = merchant_lists(pairs, keys)
+    firsts = lists.select(*keys, "customer_id", "merchants", F.explode("merchants").alias("merchant_a"))
+    return firsts.select(*keys, "customer_id", "merchant_a", F.explode("merchants").alias("merchant_b"))
 
 
 def pair_reach(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -26,7 +26,7 @@ def snapshot_pairs(spark: SparkSession, root: str, snapshot: str | None = LATEST
 def feed_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customer–merchant pairs of the whole transaction feed, keys mapped."""
     mapped = act.map_merchant_keys(tables.card_txns(spark, root), tables.merchant_map(spark, root))
-    return act.distinct_pairs(mapped)
+    return act.distinct_pairs(mapped, pre_aggregate=True)
 
 
 def merchant_affinity(spark: SparkSession, root: str, snapshot: str = LATEST_SNAPSHOT) -> DataFrame:

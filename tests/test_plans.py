@@ -33,16 +33,17 @@ def test_snapshot_filter_and_columns_reach_the_scan(spark, sf0001):
     assert "ReadSchema: struct<customer_id:bigint,merchant_id:bigint,snapshot_dt:string>" in text
 
 
-def test_affinity_self_join_reuses_customer_partitioning(spark, sf0001):
+def test_affinity_pairs_shuffle_once_by_customer(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(A.merchant_affinity(spark, sf0001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # The pairs are shuffled on customer once; the de-duplication, both sides
-    # of the self-join and the reach count all reuse that exchange.
+    # The pairs are shuffled on customer once; the de-duplication, the
+    # per-customer merchant lists and the reach count all reuse that exchange.
     lines = [line for line in plan.splitlines() if "hashpartitioning(customer_id" in line]
     assert sum("ReusedExchange" not in line for line in lines) == 1
+    assert "SortMergeJoin" not in plan
 
 
 def test_top_candidates_limit_runs_before_the_shuffle(spark, sf0001):
