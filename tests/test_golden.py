@@ -45,7 +45,8 @@ def _top(spark, n=2, exclude=False):
     rows = act.snapshot_rows(activity(spark).withColumn("snapshot_dt", F.lit("x")), None)
     shares = rec.customer_shares(rows)
     affinity = aff.merchant_affinity(act.distinct_pairs(rows))
-    scores = rec.candidate_scores(rec.recommendation_terms(shares, affinity))
+    edges, small = rec.sized_edges(affinity)
+    scores = rec.candidate_scores(rec.recommendation_terms(shares, edges, small))
     if exclude:
         scores = rec.exclude_seen(scores, shares)
     return scores, rec.top_candidates(scores, n)
