@@ -6,8 +6,6 @@ present), so the customer × merchant matrix covers the whole history.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,43 +108,34 @@ def weighted_vectors(spark: SparkSession, root: str) -> DataFrame:
     return mx.to_vectors(weighted_customer_vectors(spark, root))
 
 
-def principal_components(spark: SparkSession, root: str, max_components: int = MAX_COMPONENTS) -> DataFrame:
+def principal_components(
+    spark: SparkSession, root: str, max_components: int = MAX_COMPONENTS, model_dir: str | None = None
+) -> DataFrame:
     """Principal components of the binary incidence matrix.
 
     One row per component and merchant with the unit-eigenvector entry
     (``loading``) and the component's eigenvalue of the sample covariance
     (``variance``).  MLlib reports each eigenvalue as a share of their sum,
     and that sum is the covariance trace, ``sum_j var(column j)``, computed
-    here from the per-merchant customer counts.
+    here from the per-merchant customer counts.  The fitted model is saved
+    under ``model_dir``.
     """
+    model_dir = model_dir or new_work_dir(spark, "pca_model")
     d = dimension_value(spark, root)
     pairs = all_pairs(spark, root)
-    vectors = mx.to_vectors(mx.with_size(mx.sparse_rows(pairs, None), d)).persist()
-    try:
-        loadings, shares = mx.principal_components(vectors, min(max_components, d))
-    finally:
-        vectors.unpersist()
     stats = act.merchant_reach(pairs).agg(
         F.sum(F.col("reach").cast("double")).alias("s1"),
         F.sum(F.col("reach").cast("double") * F.col("reach").cast("double")).alias("s2"),
-    )
+    ).first()
     n_rows = pairs.select("customer_id").distinct().count()
-    s = stats.first()
-    s1, s2 = float(s["s1"] or 0.0), float(s["s2"] or 0.0)
+    s1, s2 = float(stats["s1"] or 0.0), float(stats["s2"] or 0.0)
     # Column j holds n_j ones among n rows: var_j = (n_j - n_j^2 / n) / (n - 1).
     trace = (s1 - s2 / n_rows) / (n_rows - 1) if n_rows > 1 else 0.0
-    k = len(loadings)
-    frame = pd.DataFrame(
-        {
-            "component": np.repeat(np.arange(k, dtype=np.int32), d),
-            "merchant_id": np.tile(np.arange(d, dtype=np.int64), k),
-            "loading": np.concatenate([np.asarray(v, dtype=np.float64) for v in loadings]) if k else [],
-            "variance": np.repeat(np.asarray(shares[:k], dtype=np.float64) * trace, d),
-        }
-    )
-    return spark.createDataFrame(
-        frame, "component int, merchant_id bigint, loading double, variance double"
-    )
+    vectors = mx.to_vectors(mx.with_size(mx.sparse_rows(pairs, None), d)).persist()
+    try:
+        return mx.component_loadings(vectors, min(max_components, d), model_dir, trace)
+    finally:
+        vectors.unpersist()
 
 
 def incidence_matrix_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
