@@ -203,10 +203,14 @@ class RuleSweep:
 
     def write(self, out_root: str) -> dict[tuple[str, float, float], str]:
         """Publish every population and cell as rule lines; returns the cell folders."""
+        return self.write_lines(self.rendered(), out_root)
+
+    def write_lines(self, rendered: DataFrame, out_root: str) -> dict[tuple[str, float, float], str]:
+        """Publish ``rendered`` sweep rows (with ``line``) as one folder per population and cell."""
         cells = [(p, s, c) for p in bk.POPULATIONS for c in self.confidences for s in self.supports]
         run_id = {cell: i for i, cell in enumerate(cells)}
         ids = F.create_map(*[x for cell, i in run_id.items() for x in (F.lit(_cell_key(*cell)), F.lit(i))])
-        lines = self.rendered().select(F.col("line").alias("value"), ids[_cell_key_col()].alias("run"))
+        lines = rendered.select(F.col("line").alias("value"), ids[_cell_key_col()].alias("run"))
         targets = {i: f"{out_root.rstrip('/')}/{p}/{run_folder(s, c)}/FPGrowth" for (p, s, c), i in run_id.items()}
         sinks.write_runs(self.spark, lines, "run", targets, sinks.new_staging_dir(out_root))
         return {cell: targets[i] for cell, i in run_id.items()}
@@ -227,10 +231,18 @@ def _cell_key_col():
 
 
 def segment_rule_sweep(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Rules per population and threshold cell; every cell is also written as rule lines."""
+    """Rules per population and threshold cell; every cell is also written as rule lines.
+
+    The sweep's rows are checkpointed once, so the written lines and the
+    returned table come from the same computation.
+    """
     sweep = RuleSweep(spark, root)
-    sweep.write(out_root or new_work_dir(spark, "rule_sweep"))
-    return sweep.rendered().drop("line")
+    try:
+        rows = sweep.rendered().checkpoint(eager=True)
+    finally:
+        sweep.release()
+    sweep.write_lines(rows, out_root or new_work_dir(spark, "rule_sweep"))
+    return rows.drop("line")
 
 
 def rule_sweep_summary(spark: SparkSession, root: str) -> DataFrame:

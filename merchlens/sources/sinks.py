@@ -11,6 +11,7 @@ touched.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,8 +118,10 @@ def write_runs(
     gets an empty folder, so readers see an empty run, not a missing one.
     """
     lines.select("value", run_col).write.mode("errorifexists").partitionBy(run_col).text(staging_root)
-    for run_id, target in targets.items():
-        publish_or_empty(spark, f"{staging_root}/{run_col}={run_id}", target)
+    # Moves are metadata operations on distinct folders; issue them concurrently.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda item: publish_or_empty(spark, f"{staging_root}/{run_col}={item[0]}", item[1]),
+                      targets.items()))
 
 
 def new_staging_dir(base: str) -> str:
