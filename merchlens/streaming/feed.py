@@ -301,32 +301,34 @@ def stream_merchant_reach(
 class PairCounts:
     """Shared-customer counts per ordered merchant pair, maintained per micro-batch.
 
-    ``<root>/pairs`` logs every distinct customer–merchant pair once, in the
-    batch that first saw it; ``<root>/counts`` holds versions of the
-    ``(merchant_a, merchant_b, shared_customers)`` table, diagonal included
-    (``shared(a, a)`` is the reach of ``a``).  A batch with new pairs ``N``
-    adds, per customer with old pairs ``O``, the pairs ``N x (O + N)`` and
-    ``O x N``: exactly the co-occurrences that did not exist before, so only
-    customers seen in the batch are touched.  Each version is written once
-    (a replayed batch finds it committed and skips it).
+    ``<root>/counts`` holds versions of the ``(merchant_a, merchant_b,
+    shared_customers)`` table, diagonal included (``shared(a, a)`` is the
+    reach of ``a``); the table is bounded by the square of the merchant
+    count.  A micro-batch delivers, per customer, the merchants it uses for
+    the first time (``new``) and those it used before (``old``).  The pairs
+    that did not co-occur before are ``new x (old + new)`` and ``old x new``;
+    they are exploded JVM-side, counted, and added to the previous version.
+    Each version is written once: a replayed batch finds it committed and
+    skips it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.pairs = KeyedTable(spark, f"{self.root}/pairs", ["customer_id", "merchant_id"])
 
-    def _exists(self, path: str) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _exists(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p))
 
     def _versions(self) -> list[int]:
         if not self._exists(f"{self.root}/counts"):
             return []
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/counts")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        p, fs = self._fs(f"{self.root}/counts")
         out = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
@@ -334,39 +336,30 @@ class PairCounts:
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def apply(self, new_pairs: DataFrame, batch_id: int) -> None:
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Add one batch of ``(customer_id, new_merchants, old_merchants)`` rows."""
         if self._exists(f"{self.root}/counts/v={batch_id}/_SUCCESS"):
             return
         earlier = [v for v in self._versions() if v < batch_id]
-        new = new_pairs.select("customer_id", "merchant_id").persist()
-        try:
-            # The batch's own pairs are logged first (idempotently), so a
-            # replay after a failure between the two writes still finds them.
-            self.pairs.upsert(new, batch_id)
-            if self.pairs.has_data():
-                old = self.spark.read.parquet(self.pairs.root).where(F.col("batch_id") < batch_id).select(
-                    "customer_id", "merchant_id"
-                )
-                touched = old.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
-            else:
-                touched = new.limit(0)
-            after = touched.unionByName(new)
-            n_side = new.select("customer_id", F.col("merchant_id").alias("merchant_a"))
-            delta = n_side.join(after.withColumnRenamed("merchant_id", "merchant_b"), "customer_id").unionByName(
-                touched.withColumnRenamed("merchant_id", "merchant_a")
-                .join(new.withColumnRenamed("merchant_id", "merchant_b"), "customer_id")
+        with_new = changes.select(
+            F.explode("new_merchants").alias("merchant_a"),
+            F.concat("new_merchants", "old_merchants").alias("others"),
+            "old_merchants",
+            "new_merchants",
+        )
+        forward = with_new.select("merchant_a", F.explode("others").alias("merchant_b"))
+        backward = changes.select(F.explode("old_merchants").alias("merchant_a"), "new_merchants").select(
+            "merchant_a", F.explode("new_merchants").alias("merchant_b")
+        )
+        delta = forward.unionByName(backward).groupBy("merchant_a", "merchant_b").agg(
+            F.count(F.lit(1)).alias("shared_customers")
+        )
+        if earlier:
+            base = self.spark.read.parquet(f"{self.root}/counts/v={earlier[-1]}")
+            delta = base.unionByName(delta).groupBy("merchant_a", "merchant_b").agg(
+                F.sum("shared_customers").alias("shared_customers")
             )
-            delta_counts = delta.groupBy("merchant_a", "merchant_b").agg(F.count(F.lit(1)).alias("shared_customers"))
-            if earlier:
-                base = self.spark.read.parquet(f"{self.root}/counts/v={earlier[-1]}")
-                merged = base.unionByName(delta_counts).groupBy("merchant_a", "merchant_b").agg(
-                    F.sum("shared_customers").alias("shared_customers")
-                )
-            else:
-                merged = delta_counts
-            merged.write.mode("errorifexists").parquet(f"{self.root}/counts/v={batch_id}")
-        finally:
-            new.unpersist()
+        delta.write.mode("errorifexists").parquet(f"{self.root}/counts/v={batch_id}")
 
     def current_counts(self) -> DataFrame:
         versions = self._versions()
@@ -382,18 +375,44 @@ class PairCounts:
         return aff.attach_reach(counts, reach)
 
 
+CHANGES_SCHEMA = "customer_id long, new_merchants array<long>, old_merchants array<long>"
+MERCHANT_SET_STATE = "merchants array<long>"
+
+
 def stream_merchant_affinity(
     spark: SparkSession, landing: str, merchant_map: DataFrame, state_root: str, checkpoint: str
 ) -> PairCounts:
-    """Maintain merchant affinity over the whole feed as it streams in."""
+    """Maintain merchant affinity over the whole feed as it streams in.
+
+    Each customer's set of merchants lives in the streaming state store.  A
+    batch reports, per customer it touches, only the merchants that are new
+    to that customer together with the ones seen before, so the pair table
+    is updated from the batch alone, never from a scan of past batches.
+    """
+
+    # Defined here so Python workers receive it by value, not by module name.
+    def merchant_changes(key, frames, state):
+        """Split a customer's merchants in this batch into first sightings and known ones."""
+        (customer_id,) = key
+        known = set(int(m) for m in state.get[0]) if state.exists else set()
+        seen = set()
+        for frame in frames:
+            seen.update(int(m) for m in frame["merchant_id"])
+        fresh = sorted(seen - known)
+        if not fresh:
+            return
+        state.update((sorted(known | set(fresh)),))
+        yield pd.DataFrame(
+            {"customer_id": [customer_id], "new_merchants": [fresh], "old_merchants": [sorted(known)]}
+        )
+
     store = PairCounts(spark, state_root)
-    new_pairs = (
-        _mapped_lines(feed_stream(spark, landing), merchant_map)
-        .select("customer_id", "merchant_id")
-        .dropDuplicates(["customer_id", "merchant_id"])
+    lines = _mapped_lines(feed_stream(spark, landing), merchant_map).select("customer_id", "merchant_id")
+    changes = lines.groupBy("customer_id").applyInPandasWithState(
+        merchant_changes, CHANGES_SCHEMA, MERCHANT_SET_STATE, "append", GroupStateTimeout.NoTimeout
     )
     query = (
-        new_pairs.writeStream.outputMode("append")
+        changes.writeStream.outputMode("append")
         .foreachBatch(lambda batch, batch_id: store.apply(batch, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -13,7 +13,11 @@ stopped and resumed from its checkpoint:
   batch are identical.
 
 Reading resolves the latest row per key with one aggregation
-(``max_by`` over the batch id), which partial-aggregates per task.
+(``max_by`` over the batch id), which partial-aggregates per task.  Every
+``compact_every`` batches the resolved table is written as a base version
+under ``<root>/_base/v=<n>``; reads then take that base plus only the batches
+after it (the batch folders are pruned by their partition value), so the
+cost of a read stays bounded as the log grows.
 """
 
 from __future__ import annotations
@@ -25,10 +29,11 @@ from pyspark.sql import functions as F
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -41,19 +46,49 @@ class KeyedTable:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Record the current values of the keys ``changed`` holds (idempotent per batch)."""
-        if self.committed(batch_id):
+        if not self.committed(batch_id):
+            changed.write.mode("append").parquet(f"{self.root}/batch_id={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _bases(self) -> list[int]:
+        jvm, fs = self._fs()
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_base")
+        if not fs.exists(path):
+            return []
+        out = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            done = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_base/{name}/_SUCCESS")
+            if name.startswith("v=") and fs.exists(done):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def compact(self, upto: int) -> None:
+        """Write the table as of batch ``upto`` as a base version (once)."""
+        if upto in self._bases():
             return
-        changed.write.mode("append").parquet(f"{self.root}/batch_id={batch_id}")
+        snapshot = self._resolve(upto)
+        snapshot.write.mode("append").parquet(f"{self.root}/_base/v={upto}")
 
     def has_data(self) -> bool:
         jvm, fs = self._fs()
         return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.root)))
 
-    def current(self) -> DataFrame:
-        """The newest row of every key."""
+    def _resolve(self, upto: int | None) -> DataFrame:
         log = self.spark.read.parquet(self.root)
         values = [c for c in log.columns if c not in (*self.keys, "batch_id")]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-        )
+        bases = [b for b in self._bases() if upto is None or b <= upto]
+        if bases:
+            base = self.spark.read.parquet(f"{self.root}/_base/v={bases[-1]}").withColumn(
+                "batch_id", F.lit(bases[-1]).cast(log.schema["batch_id"].dataType)
+            )
+            log = log.where(F.col("batch_id") > bases[-1]).unionByName(base.select(*log.columns))
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    def current(self) -> DataFrame:
+        """The newest row of every key."""
+        return self._resolve(None)
