@@ -246,8 +246,16 @@ def segment_rule_sweep(spark: SparkSession, root: str, out_root: str | None = No
 
 
 def rule_sweep_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Baskets, frequent itemsets and rules per population and threshold cell."""
-    return RuleSweep(spark, root).summary()
+    """Baskets, frequent itemsets and rules per population and threshold cell.
+
+    The summary (one row per population and cell) is checkpointed so the
+    cached baskets and itemsets can be released before returning.
+    """
+    sweep = RuleSweep(spark, root)
+    try:
+        return sweep.summary().checkpoint(eager=True)
+    finally:
+        sweep.release()
 
 
 def export_named_rule_lines(
