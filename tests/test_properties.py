@@ -69,3 +69,38 @@ def test_reach_equals_distinct_count_sql(spark, data_dir):
     want = dict(duck(root, "SELECT merchant_id, count(DISTINCT customer_id) FROM store_activity "
                            "WHERE customer_id IS NOT NULL AND merchant_id IS NOT NULL GROUP BY 1"))
     assert got == want
+
+
+def test_pivots_hold_the_long_totals(spark, data_dir):
+    from merchlens.plans import matrices as M
+
+    root = os.path.join(data_dir, "odd")
+    totals = {(r.customer_id, r.merchant_id): r for r in M.customer_merchant_totals(spark, root).collect()}
+    for job, field in ((M.pivot_txn_counts, "txn_count"), (M.pivot_txn_amounts, "txn_amount")):
+        wide = job(spark, root)
+        ids = [c for c in wide.columns if c != "customer_id"]
+        assert ids == [str(i) for i in sorted(int(c) for c in ids)]
+        seen = 0
+        for row in wide.collect():
+            d = row.asDict()
+            for col in ids:
+                cell = totals.get((d["customer_id"], int(col)))
+                if cell is None:
+                    assert d[col] is None
+                else:
+                    assert d[col] == getattr(cell, field)
+                    seen += 1
+        assert seen == len(totals)
+
+
+def test_weighted_clusters_cover_every_customer(spark, data_dir):
+    from merchlens.plans import clustering as C
+    from merchlens.plans import matrices as M
+
+    root = os.path.join(data_dir, "sf0.001")
+    labels = C.weighted_customer_clustering(spark, root).collect()
+    customers = {r.customer_id for r in M.weighted_customer_vectors(spark, root).collect()}
+    assert {r.customer_id for r in labels} == customers
+    assert all(0 <= r.cluster < 10 for r in labels)
+    costs = {r.k: r for r in C.cluster_cost_sweep(spark, root).collect()}
+    assert set(costs) == {10, 50} and all(r.n_clusters <= r.k and r.training_cost >= 0 for r in costs.values())
