@@ -161,8 +161,9 @@ def category_rule_mining(
 ) -> DataFrame:
     """Rules between merchant categories for one segment, every border.
 
-    The thresholds default to the values the category run was given, support
-    0.5 and confidence 1e-6, as written.
+    The thresholds default to the category job's settings: support 0.5 and
+    confidence 1e-6.  At that support few category sets are frequent, so an
+    empty result is normal.
     """
     out_root = out_root or new_work_dir(spark, f"category_rules_{segment}")
     rows = tables.card_txns(spark, root).where(

@@ -104,3 +104,36 @@ def test_weighted_clusters_cover_every_customer(spark, data_dir):
     assert all(0 <= r.cluster < 10 for r in labels)
     costs = {r.k: r for r in C.cluster_cost_sweep(spark, root).collect()}
     assert set(costs) == {10, 50} and all(r.n_clusters <= r.k and r.training_cost >= 0 for r in costs.values())
+
+
+def test_skewed_keys_keep_exact_results(spark):
+    import random
+
+    from merchlens.operators import recommend as rec
+
+    # Made-up skewed activity: merchant 0 is used by every customer, and
+    # customer 0 alone holds a third of the rows (each pair repeated).
+    rnd = random.Random(7)
+    rows = [(c, 0, 1) for c in range(1, 200)]
+    rows += [(c, rnd.randrange(1, 25), rnd.randrange(0, 4)) for c in range(1, 200) for _ in range(2)]
+    rows += [(0, m, 1) for m in range(25)] * ((len(rows) // 2) // 25)
+    df = spark.createDataFrame(rows, "customer_id bigint, merchant_id bigint, txn_count bigint")
+    affinity = aff.merchant_affinity(act.distinct_pairs(df))
+    got = {(r.merchant_a, r.merchant_b): r.affinity for r in affinity.collect()}
+    users = defaultdict(set)
+    for c, m, _ in rows:
+        users[m].add(c)
+    for (a, b), value in got.items():
+        shared = len(users[a] & users[b])
+        assert value == (1.0 if a == b else shared / (len(users[a]) + len(users[b])))
+    shares = rec.customer_shares(df)
+    edges, small = rec.sized_edges(affinity)
+    scores = {(r.customer_id, r.candidate_id): r.score
+              for r in rec.candidate_scores(rec.recommendation_terms(shares, edges, small)).collect()}
+    counts = defaultdict(lambda: defaultdict(int))
+    for c, m, n in rows:
+        counts[c][m] += n
+    for (c, cand), score in list(scores.items())[:200]:
+        total = sum(counts[c].values())
+        want = sum(n / total * got[(s, cand)] for s, n in counts[c].items() if s != cand and (s, cand) in got)
+        assert abs(score - want) < 1e-9
