@@ -130,3 +130,23 @@ def test_dense_ids_are_gapless_and_sorted(spark, values, parts):
     assert ids == list(range(len(set(values))))
     by_id = [r.card for r in sorted(rows, key=lambda r: r.id)]
     assert by_id == sorted(set(values), key=lambda s: s.encode("utf-8"))
+
+
+def test_scan_ctrl_a_trims_padded_numbers(spark):
+    path = os.path.join(_scratch(), "ctrl_a.txt")
+    with open(path, "w") as fh:
+        fh.write("1\x01 7 \x01 2.5\n")
+    rows = textio.scan_ctrl_a(spark, path, "customer_id long, merchant_id long, weight double").collect()
+    assert [tuple(r) for r in rows] == [(1, 7, 2.5)]
+
+
+def test_scan_partitions_prunes_folders(spark):
+    root = _scratch()
+    for seg in ("a", "b"):
+        folder = os.path.join(root, f"segment={seg}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-0.txt"), "w") as fh:
+            fh.write(f"line-{seg}\n")
+    df = textio.scan_partitions(spark, root, segment="b")
+    assert [(r.value, r.segment) for r in df.collect()] == [("line-b", "b")]
+    assert "PartitionFilters: [isnotnull(segment" in df._jdf.queryExecution().executedPlan().toString()
