@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from merchlens.session import checkpointed
+
 
 def curate_activity(raw: DataFrame, merchant_map: DataFrame) -> DataFrame:
     """Roll the feed up by customer, merchant key and category, then map the keys.
@@ -49,7 +51,7 @@ def dense_ids(values: DataFrame, col: str, id_col: str = "id") -> DataFrame:
     combined in a single task.
     """
     distinct = values.select(col).distinct()
-    ranged = distinct.repartitionByRange(col).sortWithinPartitions(col).checkpoint(eager=True)
+    ranged = checkpointed(distinct.repartitionByRange(col).sortWithinPartitions(col))
     numbered = ranged.select(
         col,
         F.spark_partition_id().alias("_pid"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from merchlens.functions.text import jvm_double_str
 from merchlens.operators import activity as act
 from merchlens.operators import baskets as bk
-from merchlens.session import new_work_dir
+from merchlens.session import checkpointed, new_work_dir
 from merchlens.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -239,7 +239,7 @@ def segment_rule_sweep(spark: SparkSession, root: str, out_root: str | None = No
     """
     sweep = RuleSweep(spark, root)
     try:
-        rows = sweep.rendered().checkpoint(eager=True)
+        rows = checkpointed(sweep.rendered())
     finally:
         sweep.release()
     sweep.write_lines(rows, out_root or new_work_dir(spark, "rule_sweep"))
@@ -254,7 +254,7 @@ def rule_sweep_summary(spark: SparkSession, root: str) -> DataFrame:
     """
     sweep = RuleSweep(spark, root)
     try:
-        return sweep.summary().checkpoint(eager=True)
+        return checkpointed(sweep.summary())
     finally:
         sweep.release()
 

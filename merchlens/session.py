@@ -20,7 +20,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings applied by :func:`build_session`; callers may override any of them.
 DEFAULT_CONF = {
@@ -97,3 +97,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path for one run of one job (not yet created)."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized to the reliable checkpoint folder, lineage cut.
+
+    Used where a result is read more than once or must not change if a task
+    is retried (sampled range boundaries, thresholds counted before a join).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
