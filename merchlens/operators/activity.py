@@ -42,21 +42,17 @@ def with_month(rows: DataFrame, date_col: str = "txn_date") -> DataFrame:
     return rows.withColumn("month_id", month_key(date_col))
 
 
-def distinct_pairs(rows: DataFrame, keys: Sequence[str] = (), pre_aggregate: bool = False) -> DataFrame:
+def distinct_pairs(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct ``(keys..., customer_id, merchant_id)`` pairs, partitioned by customer.
 
-    By default the rows are hash-partitioned by customer and de-duplicated
-    inside those partitions: one shuffle, and the result keeps the customer
-    partitioning that per-customer work (merchant sets, self-joins) needs.
-    ``pre_aggregate=True`` suits inputs with many lines per pair, such as
-    the raw feed: a map-side distinct first shrinks the rows, at the price
-    of a second, much smaller shuffle by customer.
+    Duplicates are removed map-side before anything moves, and the first
+    shuffle is on the whole pair, so even a customer holding a large share of
+    all rows is spread over many tasks.  The de-duplicated pairs (at most
+    one per merchant for any customer) are then hash-partitioned by customer,
+    the layout that per-customer work (merchant lists, shares) builds on.
     """
     cols = [*keys, "customer_id", "merchant_id"]
-    picked = rows.select(*cols)
-    if pre_aggregate:
-        return picked.distinct().repartition(*keys, "customer_id")
-    return picked.repartition(*keys, "customer_id").dropDuplicates(cols)
+    return rows.select(*cols).distinct().repartition(*keys, "customer_id")
 
 
 def merchant_reach(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

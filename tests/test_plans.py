@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from merchlens.plans import affinity as A
@@ -39,9 +41,11 @@ def test_affinity_pairs_shuffle_once_by_customer(spark, sf0001):
         plan = _plan(A.merchant_affinity(spark, sf0001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # The pairs are shuffled on customer once; the de-duplication, the
-    # per-customer merchant lists and the reach count all reuse that exchange.
-    lines = [line for line in plan.splitlines() if "hashpartitioning(customer_id" in line]
+    # Duplicates go map-side first (shuffle on the whole pair), then the
+    # de-duplicated pairs move to their customer once; the merchant lists and
+    # the reach count both reuse that exchange.
+    by_customer = re.compile(r"Exchange hashpartitioning\(customer_id#\d+L, \d+\)")
+    lines = [line for line in plan.splitlines() if by_customer.search(line)]
     assert sum("ReusedExchange" not in line for line in lines) == 1
     assert "SortMergeJoin" not in plan
 
