@@ -189,7 +189,9 @@ def _close_column(month: F.Column) -> F.Column:
 
 
 BASKET_SCHEMA = "month_id int, customer_id long, items array<long>, n_items int"
-BASKET_STATE_SCHEMA = "items array<long>, close_ms long"
+
+
+BASKET_STATE_SCHEMA = "customers array<long>, merchants array<long>, close_ms long"
 
 
 def stream_monthly_baskets(
@@ -199,34 +201,51 @@ def stream_monthly_baskets(
     out_root: str,
     checkpoint_root: str,
     watermark_delay: str = "0 seconds",
+    state_buckets: int = 64,
 ) -> tuple[str, str]:
     """Monthly baskets, each emitted once after its month closes; late lines quarantined.
 
     A line is late when it was posted at or after its month's close
     (``CLOSE_AFTER_DAYS`` after the month ends, in ``posted_at``'s clock).
-    The watermark follows ``posted_at``; per-(month, customer) state holds
-    the basket's items until the watermark passes the close, then emits the
-    basket to a file sink and drops the state.  ``watermark_delay`` bounds
-    how far out of ``posted_at`` order files may land.
+    The watermark follows ``posted_at``.  Open months are kept in state per
+    ``(month, customer bucket)`` as distinct (customer, merchant) pairs; once
+    the watermark passes a month's close, each bucket emits its customers'
+    baskets to a file sink and drops its state.  ``state_buckets`` spreads a
+    month over that many state groups: raise it with the number of customers
+    so each group's state stays small.  ``watermark_delay`` bounds how far
+    out of ``posted_at`` order files may land.
     """
+
     # Defined here so Python workers receive it by value, not by module name.
     def basket_state(key, frames, state):
-        """Collect a month's items for one customer; emit them once the month closes."""
-        month_id, customer_id = key
+        """Collect a bucket's pairs for an open month; emit its baskets once the month closes."""
+        month_id = key[0]
         if state.hasTimedOut:
-            items, _ = state.get
+            customers, merchants, _ = state.get
             state.remove()
+            pairs = pd.DataFrame({"customer_id": customers, "merchant_id": merchants})
+            if pairs.empty:
+                return
+            lists = pairs.sort_values("merchant_id").groupby("customer_id")["merchant_id"].agg(list)
             yield pd.DataFrame(
-                {"month_id": [month_id], "customer_id": [customer_id], "items": [sorted(items)], "n_items": [len(items)]}
+                {
+                    "month_id": month_id,
+                    "customer_id": lists.index.astype("int64"),
+                    "items": lists.to_list(),
+                    "n_items": [len(x) for x in lists],
+                }
             )
             return
-        items = set(state.get[0]) if state.exists else set()
-        close_ms = int(state.get[1]) if state.exists else None
+        parts, close_ms = [], None
+        if state.exists:
+            customers, merchants, close_ms = state.get
+            parts.append(pd.DataFrame({"customer_id": customers, "merchant_id": merchants}))
         for frame in frames:
-            items.update(int(x) for x in frame["merchant_id"])
+            parts.append(frame[["customer_id", "merchant_id"]])
             close_ms = int(frame["close_ms"].iloc[0])
-        state.update((sorted(items), close_ms))
-        state.setTimeoutTimestamp(close_ms)
+        pairs = pd.concat(parts, ignore_index=True).drop_duplicates()
+        state.update((pairs["customer_id"].tolist(), pairs["merchant_id"].tolist(), int(close_ms)))
+        state.setTimeoutTimestamp(int(close_ms))
 
     lines = _mapped_lines(feed_stream(spark, landing), merchant_map).withColumn("month_id", month_key("txn_date"))
     lines = lines.withColumn("close_at", _close_column(F.col("month_id")))
@@ -241,14 +260,16 @@ def stream_monthly_baskets(
         F.col("posted_at").cast("timestamp").alias("event_time"),
         F.col("close_at").cast("timestamp").alias("close_time"),
     ).withWatermark("event_time", watermark_delay)
-    on_time = timed.where(F.col("event_time") < F.col("close_time")).withColumn(
-        "close_ms", F.unix_millis("close_time")
+    on_time = timed.where(F.col("event_time") < F.col("close_time")).select(
+        "month_id",
+        F.pmod(F.xxhash64("customer_id"), F.lit(state_buckets)).alias("bucket"),
+        "customer_id",
+        "merchant_id",
+        "event_time",
+        F.unix_millis("close_time").alias("close_ms"),
     )
-    baskets = (
-        on_time.groupBy("month_id", "customer_id")
-        .applyInPandasWithState(
-            basket_state, BASKET_SCHEMA, BASKET_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
+    baskets = on_time.groupBy("month_id", "bucket").applyInPandasWithState(
+        basket_state, BASKET_SCHEMA, BASKET_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     q1 = (
         baskets.writeStream.format("parquet")
