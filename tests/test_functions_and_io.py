@@ -150,3 +150,12 @@ def test_scan_partitions_prunes_folders(spark):
     df = textio.scan_partitions(spark, root, segment="b")
     assert [(r.value, r.segment) for r in df.collect()] == [("line-b", "b")]
     assert "PartitionFilters: [isnotnull(segment" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from merchlens.__main__ import JOBS, main
+
+    assert "merchant_affinity" in JOBS and "segment_rule_sweep" in JOBS
+    out = os.path.join(_scratch(), "affinity")
+    assert main(["merchant_affinity", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() > 0
