@@ -12,6 +12,8 @@ in bounded micro-batches, then stop; schedule them as often as needed.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from merchlens.functions.columns import month_key, parse_txn_date
 from merchlens.operators import affinity as aff
+from merchlens.sources import sinks
 from merchlens.sources.tables import CARD_TXNS_SCHEMA
 from merchlens.streaming.keyed import KeyedTable
 
@@ -353,7 +356,7 @@ class PairCounts:
         out = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if name.startswith("v=") and self._exists(f"{self.root}/counts/{name}/_SUCCESS"):
+            if re.fullmatch(r"v=[0-9]+", name) and self._exists(f"{self.root}/counts/{name}/_SUCCESS"):
                 out.append(int(name[2:]))
         return sorted(out)
 
@@ -380,7 +383,11 @@ class PairCounts:
             delta = base.unionByName(delta).groupBy("merchant_a", "merchant_b").agg(
                 F.sum("shared_customers").alias("shared_customers")
             )
-        delta.write.mode("errorifexists").parquet(f"{self.root}/counts/v={batch_id}")
+        # Written to a fresh attempt folder and moved into place when complete;
+        # a half-written earlier attempt is moved aside, never deleted.
+        attempt = sinks.new_staging_dir(f"{self.root}/counts")
+        delta.write.mode("errorifexists").parquet(attempt)
+        sinks.publish(self.spark, attempt, f"{self.root}/counts/v={batch_id}")
 
     def current_counts(self) -> DataFrame:
         versions = self._versions()
