@@ -117,7 +117,15 @@ def write_runs(
     exist), then each run's folder is moved into place; a run without lines
     gets an empty folder, so readers see an empty run, not a missing one.
     """
-    lines.select("value", run_col).write.mode("errorifexists").partitionBy(run_col).text(staging_root)
+    # One shuffle by run first, so each run is written by one task as one
+    # file rather than by every task as a file each.
+    (
+        lines.select("value", run_col)
+        .repartition(run_col)
+        .write.mode("errorifexists")
+        .partitionBy(run_col)
+        .text(staging_root)
+    )
     # Moves are metadata operations on distinct folders; issue them concurrently.
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(lambda item: publish_or_empty(spark, f"{staging_root}/{run_col}={item[0]}", item[1]),
