@@ -13,6 +13,7 @@ in bounded micro-batches, then stop; schedule them as often as needed.
 from __future__ import annotations
 
 import re
+import time
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,8 @@ def _run(query) -> None:
 
 
 #: Trigger interval of jobs that must also run watermark-only batches.
-TIMER_TRIGGER = "500 milliseconds"
+TIMER_SECONDS = 0.5
+TIMER_TRIGGER = f"{int(TIMER_SECONDS * 1000)} milliseconds"
 
 
 def _drain(query, quiet_triggers: int = 4) -> None:
@@ -63,10 +65,8 @@ def _drain(query, quiet_triggers: int = 4) -> None:
     processing-time trigger the engine runs that batch by itself; the query
     is stopped once several trigger intervals pass without a new batch.
     """
-    import time
-
     query.processAllAvailable()
-    interval = 0.5
+    interval = TIMER_SECONDS
     last, quiet = None, 0
     while quiet < quiet_triggers:
         time.sleep(interval)
