@@ -46,6 +46,23 @@ def feed_merchant_affinity(spark: SparkSession, root: str) -> DataFrame:
     return aff.merchant_affinity(feed_pairs(spark, root))
 
 
+def category_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Customer-overlap affinity between merchant categories over the whole feed.
+
+    A coarser view than merchant affinity: the category code as recorded on
+    each line (case and spaces count) takes the place of the merchant.
+    """
+    rows = tables.card_txns(spark, root).where(F.col("customer_id").isNotNull() & F.col("category").isNotNull())
+    pairs = act.distinct_pairs(rows.select("customer_id", F.col("category").alias("merchant_id")))
+    return aff.merchant_affinity(pairs).select(
+        F.col("merchant_a").alias("category_a"),
+        F.col("merchant_b").alias("category_b"),
+        "shared_customers",
+        "reach_sum",
+        "affinity",
+    )
+
+
 def merchant_reach(spark: SparkSession, root: str, snapshot: str = LATEST_SNAPSHOT) -> DataFrame:
     """Distinct customers per merchant in one snapshot."""
     return act.merchant_reach(snapshot_pairs(spark, root, snapshot))
@@ -180,3 +197,20 @@ def affinity_matrix_export(
 AFFINITY_MATRIX_EXPORT_SQL = f"""
 SELECT merchant_a, merchant_b, affinity FROM ({MERCHANT_AFFINITY_SQL})
 """
+
+CATEGORY_AFFINITY_SQL = """
+WITH p AS (
+  SELECT DISTINCT customer_id, category FROM card_txns
+  WHERE customer_id IS NOT NULL AND category IS NOT NULL
+),
+reach AS (SELECT category AS k, count(*) AS n FROM p GROUP BY 1),
+pairs AS (
+  SELECT x.category AS category_a, y.category AS category_b, count(*) AS shared_customers
+  FROM p x JOIN p y ON x.customer_id = y.customer_id GROUP BY 1, 2
+)
+SELECT category_a, category_b, CAST(shared_customers AS BIGINT) AS shared_customers,
+       CAST(sum(n) AS BIGINT) AS reach_sum,
+       CAST(shared_customers AS DOUBLE) / CAST(sum(n) AS DOUBLE) AS affinity
+FROM pairs JOIN reach ON pairs.category_a = reach.k OR pairs.category_b = reach.k
+GROUP BY category_a, category_b, shared_customers
+"""
