@@ -24,6 +24,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "affinity_by_snapshot": affinity.affinity_by_snapshot,
     "feed_merchant_affinity": affinity.feed_merchant_affinity,
     "category_affinity": affinity.category_affinity,
+    "affinity_drift": affinity.affinity_drift,
     "affinity_matrix_export": affinity.affinity_matrix_export,
     "merchant_reach": affinity.merchant_reach,
     "merchant_pair_reach": affinity.merchant_pair_reach,

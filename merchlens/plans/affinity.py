@@ -7,7 +7,7 @@ a lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchlens.operators import activity as act
@@ -41,6 +41,44 @@ def affinity_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return aff.merchant_affinity(pairs, keys=["snapshot_dt"])
 
 
+def affinity_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each pair's affinity from one quarterly snapshot to the next.
+
+    For every snapshot after the first, and every ordered pair with shared
+    customers in that snapshot or the one before: ``affinity`` and
+    ``previous_affinity`` (0.0 when the pair had no shared customer then) and
+    their difference ``change``.  The snapshot order comes from the distinct
+    snapshot dates (a handful of rows); the two snapshots are matched with a
+    full outer equi-join on (snapshot, pair), so no window runs over the pairs.
+    """
+    by_snapshot = affinity_by_snapshot(spark, root).select("snapshot_dt", "merchant_a", "merchant_b", "affinity")
+    dates = tables.store_activity(spark, root).select("snapshot_dt").distinct()
+    order = Window.orderBy("snapshot_dt")
+    steps = dates.select(
+        "snapshot_dt", F.lag("snapshot_dt").over(order).alias("previous_dt")
+    ).where(F.col("previous_dt").isNotNull())
+    current = by_snapshot.join(steps, "snapshot_dt")
+    previous = by_snapshot.join(
+        steps.withColumnRenamed("snapshot_dt", "next_dt").withColumnRenamed("previous_dt", "snapshot_dt"),
+        "snapshot_dt",
+    ).select(
+        F.col("next_dt").alias("snapshot_dt"), "merchant_a", "merchant_b", F.col("affinity").alias("previous_affinity")
+    )
+    joined = current.select("snapshot_dt", "merchant_a", "merchant_b", "affinity").join(
+        previous, ["snapshot_dt", "merchant_a", "merchant_b"], "full_outer"
+    )
+    now = F.coalesce("affinity", F.lit(0.0))
+    before = F.coalesce("previous_affinity", F.lit(0.0))
+    return joined.select(
+        "snapshot_dt",
+        "merchant_a",
+        "merchant_b",
+        now.alias("affinity"),
+        before.alias("previous_affinity"),
+        (now - before).alias("change"),
+    )
+
+
 def feed_merchant_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Affinity over every day of the raw feed, after exact key mapping."""
     return aff.merchant_affinity(feed_pairs(spark, root))
@@ -214,3 +252,25 @@ SELECT category_a, category_b, CAST(shared_customers AS BIGINT) AS shared_custom
 FROM pairs JOIN reach ON pairs.category_a = reach.k OR pairs.category_b = reach.k
 GROUP BY category_a, category_b, shared_customers
 """
+
+AFFINITY_DRIFT_SQL = f"""
+WITH a AS ({AFFINITY_BY_SNAPSHOT_SQL}),
+d AS (SELECT DISTINCT snapshot_dt FROM store_activity),
+steps AS (
+  SELECT snapshot_dt, lag(snapshot_dt) OVER (ORDER BY snapshot_dt) AS previous_dt FROM d
+),
+s AS (SELECT * FROM steps WHERE previous_dt IS NOT NULL),
+cur AS (SELECT s.snapshot_dt, a.merchant_a, a.merchant_b, a.affinity FROM a JOIN s ON a.snapshot_dt = s.snapshot_dt),
+prev AS (
+  SELECT s.snapshot_dt, a.merchant_a, a.merchant_b, a.affinity AS previous_affinity
+  FROM a JOIN s ON a.snapshot_dt = s.previous_dt
+)
+SELECT coalesce(cur.snapshot_dt, prev.snapshot_dt) AS snapshot_dt,
+       coalesce(cur.merchant_a, prev.merchant_a) AS merchant_a,
+       coalesce(cur.merchant_b, prev.merchant_b) AS merchant_b,
+       coalesce(cur.affinity, 0.0) AS affinity,
+       coalesce(prev.previous_affinity, 0.0) AS previous_affinity,
+       coalesce(cur.affinity, 0.0) - coalesce(prev.previous_affinity, 0.0) AS change
+FROM cur FULL OUTER JOIN prev
+  ON cur.snapshot_dt = prev.snapshot_dt AND cur.merchant_a = prev.merchant_a AND cur.merchant_b = prev.merchant_b
+"""

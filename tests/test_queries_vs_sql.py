@@ -28,6 +28,7 @@ CASES = [
     (A.merchant_pair_reach, A.MERCHANT_PAIR_REACH_SQL),
     (A.co_shopping_pairs, A.CO_SHOPPING_PAIRS_SQL),
     (A.category_affinity, A.CATEGORY_AFFINITY_SQL),
+    (A.affinity_drift, A.AFFINITY_DRIFT_SQL),
     (M.distinct_customer_merchant_pairs, M.DISTINCT_PAIRS_SQL),
     (M.distinct_customer_count, M.DISTINCT_CUSTOMER_COUNT_SQL),
     (M.customer_merchant_totals, M.CUSTOMER_MERCHANT_TOTALS_SQL),
