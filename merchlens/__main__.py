@@ -52,6 +52,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_unseen_candidates": recommend.top_unseen_candidates,
     "named_top_candidates": recommend.named_top_candidates,
     "wide_affinity_scoring": recommend.wide_affinity_scoring,
+    "recommendation_holdout": recommend.recommendation_holdout,
     "monthly_activity": revenue.monthly_activity,
     "monthly_merchant_reach": revenue.monthly_merchant_reach,
     "merchant_details_lookup": revenue.merchant_details_lookup,

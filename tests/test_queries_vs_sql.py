@@ -44,6 +44,7 @@ CASES = [
     (R.top_candidates, R.TOP_CANDIDATES_SQL),
     (R.top_unseen_candidates, R.TOP_UNSEEN_CANDIDATES_SQL),
     (R.named_top_candidates, R.NAMED_TOP_CANDIDATES_SQL),
+    (R.recommendation_holdout, R.RECOMMENDATION_HOLDOUT_SQL),
     (V.monthly_activity, V.MONTHLY_ACTIVITY_SQL),
     (V.merchant_details_lookup, V.MERCHANT_DETAILS_LOOKUP_SQL),
     (V.top_merchants, V.TOP_MERCHANTS_SQL),
