@@ -216,8 +216,8 @@ def affinity_matrix_export(
     try:
         ids = sorted(int(r[0]) for r in affinity.select("merchant_b").distinct().collect())
         wide = affinity.groupBy("merchant_a").pivot("merchant_b", ids).agg(F.first("affinity"))
-        sinks.write_single_csv(wide.orderBy("merchant_a"), f"{out_dir}/wide")
-        sinks.write_single_csv(affinity.orderBy("merchant_a", "merchant_b"), f"{out_dir}/pairs")
+        sinks.write_single_csv(wide, f"{out_dir}/wide", order_by=["merchant_a"])
+        sinks.write_single_csv(affinity, f"{out_dir}/pairs", order_by=["merchant_a", "merchant_b"])
     finally:
         affinity.unpersist()
     back = spark.read.option("header", "true").csv(f"{out_dir}/wide")

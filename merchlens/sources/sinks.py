@@ -18,9 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """One CSV part file with a header (for small exports such as a wide matrix)."""
-    df.repartition(1).write.mode("errorifexists").option("header", "true").csv(path)
+def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
+    """One CSV part file with a header (for bounded exports such as a merchant matrix).
+
+    Rows are gathered into one partition and, when ``order_by`` is given,
+    sorted there, so the file is in that order.
+    """
+    one = df.repartition(1)
+    if order_by:
+        one = one.sortWithinPartitions(*order_by)
+    one.write.mode("errorifexists").option("header", "true").csv(path)
 
 
 #: CSV options that keep every character of a text field, spaces included.
