@@ -1,0 +1 @@
+"""Readers and writers: tables with declared schemas, delimited text, exports and run publishing."""
