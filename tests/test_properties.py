@@ -137,3 +137,20 @@ def test_skewed_keys_keep_exact_results(spark):
         total = sum(counts[c].values())
         want = sum(n / total * got[(s, cand)] for s, n in counts[c].items() if s != cand and (s, cand) in got)
         assert abs(score - want) < 1e-9
+
+
+def test_jobs_accept_empty_tables(spark):
+    import tempfile
+
+    from merchlens.plans import matrices as M
+    from merchlens.plans import prepare as P
+    from merchlens.sources.tables import SCHEMAS
+
+    # Made-up empty tables with the declared schemas.
+    root = tempfile.mkdtemp(prefix="merchlens-empty-")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(os.path.join(root, f"{name}.parquet"))
+    for job in (merchant_affinity, M.principal_components, B.rule_mining_run, P.card_id_assignment, R.top_candidates):
+        assert job(spark, root).count() == 0
+    assert B.basket_counts_by_population(spark, root).count() == 5
+    assert B.rule_sweep_summary(spark, root).count() == 100
