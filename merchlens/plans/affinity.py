@@ -112,7 +112,7 @@ def merchant_pair_reach(spark: SparkSession, root: str, snapshot: str = LATEST_S
 
 
 def co_shopping_pairs(spark: SparkSession, root: str, snapshot: str = LATEST_SNAPSHOT) -> DataFrame:
-    """Each customer's ordered merchant pairs: the self-join behind affinity."""
+    """Each customer's ordered merchant pairs, the co-occurrences behind affinity."""
     return aff.co_shopping_pairs(snapshot_pairs(spark, root, snapshot))
 
 
