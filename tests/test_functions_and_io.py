@@ -112,10 +112,12 @@ def test_writers_refuse_to_overwrite(spark):
 def test_tsv_round_trip_keeps_spaces_and_tabs(spark):
     path = os.path.join(_scratch(), "tsv")
     # Made-up names with edge-case characters.
-    df = spark.createDataFrame([(1, "  padded "), (2, "tab\there"), (3, None)], "id bigint, name string")
-    sinks.write_tsv(df, path, quote_all=True)
+    df = spark.createDataFrame(
+        [(1, "  padded "), (2, "tab\there"), (3, None), (4, 'say "hi"'), (5, "two\nlines")], "id bigint, name string"
+    )
+    sinks.write_tsv(df, path)
     back = sorted(tuple(r) for r in sinks.read_tsv(spark, path, "id bigint, name string").collect())
-    assert back == [(1, "  padded "), (2, "tab\there"), (3, None)]
+    assert back == [(1, "  padded "), (2, "tab\there"), (3, None), (4, 'say "hi"'), (5, "two\nlines")]
 
 
 @settings(max_examples=8, deadline=None)
