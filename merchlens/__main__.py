@@ -55,6 +55,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "recommendation_holdout": recommend.recommendation_holdout,
     "monthly_activity": revenue.monthly_activity,
     "monthly_merchant_reach": revenue.monthly_merchant_reach,
+    "segment_migration": revenue.segment_migration,
     "merchant_details_lookup": revenue.merchant_details_lookup,
     "top_merchants": revenue.top_merchants,
     "potential_revenue_monthly": revenue.potential_revenue_monthly,

@@ -7,7 +7,8 @@ activity snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from merchlens.operators import activity as act
 from merchlens.operators import revenue as rev
@@ -176,3 +177,49 @@ FROM card_txns t JOIN merchant_map m ON t.merchant_key = m.merchant_key
 WHERE t.customer_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose segment changes from one active month to the next.
+
+    A customer's segment in a month is the one on most of its feed lines that
+    month (ties: the alphabetically first).  One row per customer and month
+    whose segment differs from that of the customer's previous active month:
+    ``customer_id, month_id, previous_month_id, previous_segment, segment``.
+    Lines are counted per (customer, month, segment) before any shuffle; the
+    window then runs over one customer's months only.
+    """
+    lines = tables.card_txns(spark, root).where(F.col("customer_id").isNotNull())
+    counts = act.with_month(lines).groupBy("customer_id", "month_id", "segment").agg(F.count(F.lit(1)).alias("n"))
+    pick = Window.partitionBy("customer_id", "month_id").orderBy(F.col("n").desc(), F.col("segment").asc())
+    monthly = counts.withColumn("r", F.row_number().over(pick)).where(F.col("r") == 1).drop("r", "n")
+    order = Window.partitionBy("customer_id").orderBy("month_id")
+    with_prev = monthly.select(
+        "customer_id",
+        "month_id",
+        F.lag("month_id").over(order).alias("previous_month_id"),
+        F.lag("segment").over(order).alias("previous_segment"),
+        "segment",
+    )
+    return with_prev.where(F.col("previous_segment").isNotNull() & (F.col("previous_segment") != F.col("segment")))
+
+
+SEGMENT_MIGRATION_SQL = """
+WITH c AS (
+  SELECT customer_id, CAST(substr(replace(txn_date, '-', ''), 1, 6) AS INTEGER) AS month_id, segment, count(*) AS n
+  FROM card_txns WHERE customer_id IS NOT NULL GROUP BY 1, 2, 3
+),
+m AS (
+  SELECT customer_id, month_id, segment FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, month_id ORDER BY n DESC, segment) AS r FROM c
+  ) WHERE r = 1
+),
+p AS (
+  SELECT customer_id, month_id,
+         lag(month_id) OVER (PARTITION BY customer_id ORDER BY month_id) AS previous_month_id,
+         lag(segment) OVER (PARTITION BY customer_id ORDER BY month_id) AS previous_segment,
+         segment
+  FROM m
+)
+SELECT * FROM p WHERE previous_segment IS NOT NULL AND previous_segment <> segment
+"""

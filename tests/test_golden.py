@@ -166,3 +166,29 @@ def test_segment_rules(spark):
 def test_support_threshold_is_ceiling_in_doubles():
     assert bk.min_count(0.07, 100) == 8
     assert bk.min_count(0.0001, 2789) == math.ceil(0.0001 * 2789)
+
+
+def test_segment_migration_on_made_up_feed(spark):
+    import datetime as dt
+    import os
+    import tempfile
+    from decimal import Decimal
+
+    from merchlens.plans.revenue import segment_migration
+    from merchlens.sources.tables import CARD_TXNS_SCHEMA
+
+    # Made-up feed lines: customer 1 moves from Constant to Accelerate in
+    # March (two Accelerate lines outvote one Constant line); customer 2 stays.
+    t = dt.datetime(2024, 1, 2)
+    def line(c, day, seg):
+        return ("ct_x", c, "NRM-1", "K100", day, 1, Decimal("1.00"), seg, 0, t)
+    rows = [
+        line(1, "2024-01-05", "Constant"), line(1, "20240210", "Constant"),
+        line(1, "2024-03-01", "Accelerate"), line(1, "2024-03-02", "Accelerate"), line(1, "2024-03-03", "Constant"),
+        line(2, "2024-01-05", "Dropped"), line(2, "2024-02-05", "Dropped"),
+        line(None, "2024-02-05", "Accelerate"),
+    ]
+    root = tempfile.mkdtemp(prefix="merchlens-feed-")
+    spark.createDataFrame(rows, CARD_TXNS_SCHEMA).write.parquet(os.path.join(root, "card_txns.parquet"))
+    got = [tuple(r) for r in segment_migration(spark, root).collect()]
+    assert got == [(1, 202403, 202402, "Constant", "Accelerate")]

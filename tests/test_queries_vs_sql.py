@@ -53,6 +53,7 @@ CASES = [
     (V.potential_revenue_by_merchant, V.POTENTIAL_REVENUE_BY_MERCHANT_SQL),
     (V.merchant_pair_spend, V.MERCHANT_PAIR_SPEND_SQL),
     (V.monthly_merchant_reach, V.MONTHLY_MERCHANT_REACH_SQL),
+    (V.segment_migration, V.SEGMENT_MIGRATION_SQL),
     (B.monthly_baskets, B.MONTHLY_BASKETS_SQL),
     (B.basket_counts_by_population, B.BASKET_COUNTS_BY_POPULATION_SQL),
     (B.frequent_itemsets, B.FREQUENT_ITEMSETS_SQL),
