@@ -193,13 +193,19 @@ def _grid_cells(supports: Sequence[float], confidences: Sequence[float]) -> list
 
 
 def sweep_rules(
-    itemsets: DataFrame, counts: dict[str, int], supports: Sequence[float], confidences: Sequence[float]
+    itemsets: DataFrame,
+    counts: dict[str, int],
+    supports: Sequence[float],
+    confidences: Sequence[float],
+    render: bool = False,
 ) -> DataFrame:
     """Rules of every population and grid cell from the combined itemsets.
 
     A rule belongs to cell ``(s, c)`` when ``freq(X + y) >= ceil(s * N)`` and
     ``confidence >= c``.  The grid is a literal array exploded per rule (a
-    few cells), not a join.
+    few cells), not a join.  With ``render``, the rule's text
+    (``antecedent_text``, ``consequent_text`` and the ``line``) is built once
+    per rule, before the rule is repeated for its cells.
     """
     n_map = F.create_map(*[x for p, n in counts.items() for x in (F.lit(p), F.lit(int(n)))])
     rules = rules_from_itemsets(itemsets, min(confidences), keys=["population"])
@@ -209,9 +215,17 @@ def sweep_rules(
     cells = F.array(*[F.struct(F.lit(s).alias("min_support"), F.lit(c).alias("min_confidence"))
                       for s, c in _grid_cells(supports, confidences)])
     n = n_map[F.col("population")].cast("double")
+    base = rules.join(singles, ["population", "consequent"])
+    text: list[str] = []
+    if render:
+        base = rule_lines(base).select(
+            "*",
+            render_array("antecedent").alias("antecedent_text"),
+            render_array(F.array("consequent")).alias("consequent_text"),
+        )
+        text = ["antecedent_text", "consequent_text", "line"]
     with_cells = (
-        rules.join(singles, ["population", "consequent"])
-        .withColumn("cell", F.explode(cells))
+        base.withColumn("cell", F.explode(cells))
         .select("*", "cell.min_support", "cell.min_confidence")
         .where(
             (F.col("freq_xy") >= F.ceil(F.col("min_support") * n))
@@ -227,6 +241,7 @@ def sweep_rules(
         "confidence",
         (F.col("freq_xy").cast("double") / n).alias("support"),
         (F.col("confidence") / (F.col("freq_y").cast("double") / n)).alias("lift"),
+        *text,
     )
 
 

@@ -194,11 +194,12 @@ class RuleSweep:
                                 self.supports, self.confidences)
 
     def rendered(self) -> DataFrame:
-        """The sweep rules with text antecedent and consequent."""
-        return bk.rule_lines(self.rules).select(
+        """The sweep rules with text antecedent and consequent, and each rule's line."""
+        rules = bk.sweep_rules(self.itemsets, self.counts, self.supports, self.confidences, render=True)
+        return rules.select(
             "population", "min_support", "min_confidence",
-            F.concat(F.lit("["), F.array_join(F.col("antecedent").cast("array<string>"), ","), F.lit("]")).alias("antecedent"),
-            F.concat(F.lit("["), F.col("consequent").cast("string"), F.lit("]")).alias("consequent"),
+            F.col("antecedent_text").alias("antecedent"),
+            F.col("consequent_text").alias("consequent"),
             "confidence", "support", "lift", "line",
         )
 
