@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -151,7 +153,10 @@ def test_scan_partitions_prunes_folders(spark):
             fh.write(f"line-{seg}\n")
     df = textio.scan_partitions(spark, root, segment="b")
     assert [(r.value, r.segment) for r in df.collect()] == [("line-b", "b")]
-    assert "PartitionFilters: [isnotnull(segment" in df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    assert "PartitionFilters: [isnotnull(segment" in out.getvalue()
 
 
 def test_command_line_runs_a_job(spark, sf0001):

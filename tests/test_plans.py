@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -13,7 +15,11 @@ from merchlens.plans import revenue as V
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize(
@@ -29,8 +35,7 @@ def test_no_nested_loop_cartesian_or_python(spark, sf0001, job):
 
 
 def test_snapshot_filter_and_columns_reach_the_scan(spark, sf0001):
-    df = A.merchant_affinity(spark, sf0001)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = _plan(A.merchant_affinity(spark, sf0001))
     assert "PushedFilters: [IsNotNull(snapshot_dt), EqualTo(snapshot_dt,20241231)" in text
     assert "ReadSchema: struct<customer_id:bigint,merchant_id:bigint,snapshot_dt:string>" in text
 
