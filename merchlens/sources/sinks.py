@@ -65,37 +65,45 @@ def tsv_line(*cols: Column | str) -> Column:
     return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), F.lit("")) for c in cols])
 
 
-class _Fs:
-    """Minimal Hadoop file-system access through the session's JVM."""
+class Files:
+    """Folder operations on the session's Hadoop file system (local, HDFS, object stores)."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def path(self, p: str):
+    def _path(self, p: str):
         return self._jvm.org.apache.hadoop.fs.Path(p)
 
-    def fs(self, p):
-        return p.getFileSystem(self._conf)
+    def _fs(self, path):
+        return path.getFileSystem(self._conf)
 
     def exists(self, p: str) -> bool:
-        jp = self.path(p)
-        return bool(self.fs(jp).exists(jp))
+        jp = self._path(p)
+        return bool(self._fs(jp).exists(jp))
 
     def mkdirs(self, p: str) -> None:
-        jp = self.path(p)
-        self.fs(jp).mkdirs(jp)
+        jp = self._path(p)
+        self._fs(jp).mkdirs(jp)
+
+    def names(self, p: str) -> list[str]:
+        """Names of the entries directly under folder ``p`` (empty if it does not exist)."""
+        jp = self._path(p)
+        fs = self._fs(jp)
+        if not fs.exists(jp):
+            return []
+        return [status.getPath().getName() for status in fs.listStatus(jp)]
 
     def rename(self, src: str, dst: str) -> None:
-        s, d = self.path(src), self.path(dst)
+        s, d = self._path(src), self._path(dst)
         self.mkdirs(str(d.getParent()))
-        if not self.fs(s).rename(s, d):
+        if not self._fs(s).rename(s, d):
             raise OSError(f"could not move {src} to {dst}")
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Move a fully written ``staged`` folder to ``target``, keeping any old output aside."""
-    fs = _Fs(spark)
+    fs = Files(spark)
     if fs.exists(target):
         fs.rename(target, f"{target}.replaced-{uuid.uuid4().hex[:12]}")
     fs.rename(staged, target)
@@ -103,7 +111,7 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
 
 def publish_or_empty(spark: SparkSession, staged: str, target: str) -> None:
     """Publish ``staged``; when a partitioned write left no such folder, publish an empty one."""
-    fs = _Fs(spark)
+    fs = Files(spark)
     if not fs.exists(staged):
         fs.mkdirs(staged)
     publish(spark, staged, target)

@@ -339,30 +339,18 @@ class PairCounts:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _exists(self, path: str) -> bool:
-        p, fs = self._fs(path)
-        return bool(fs.exists(p))
+        self.files = sinks.Files(spark)
 
     def _versions(self) -> list[int]:
-        if not self._exists(f"{self.root}/counts"):
-            return []
-        p, fs = self._fs(f"{self.root}/counts")
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if re.fullmatch(r"v=[0-9]+", name) and self._exists(f"{self.root}/counts/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return sorted(
+            int(name[2:])
+            for name in self.files.names(f"{self.root}/counts")
+            if re.fullmatch(r"v=[0-9]+", name) and self.files.exists(f"{self.root}/counts/{name}/_SUCCESS")
+        )
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Add one batch of ``(customer_id, new_merchants, old_merchants)`` rows."""
-        if self._exists(f"{self.root}/counts/v={batch_id}/_SUCCESS"):
+        if self.files.exists(f"{self.root}/counts/v={batch_id}/_SUCCESS"):
             return
         earlier = [v for v in self._versions() if v < batch_id]
         with_new = changes.select(

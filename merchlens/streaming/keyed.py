@@ -22,11 +22,14 @@ cost of a read stays bounded as the log grows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchlens.sources.sinks import Files
+
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 50):
@@ -34,15 +37,10 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        self.files = Files(spark)
 
     def committed(self, batch_id: int) -> bool:
-        jvm, fs = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch_id={batch_id}/_SUCCESS")))
+        return self.files.exists(f"{self.root}/batch_id={batch_id}/_SUCCESS")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Record the current values of the keys ``changed`` holds (idempotent per batch)."""
@@ -52,17 +50,11 @@ class KeyedTable:
             self.compact(batch_id)
 
     def _bases(self) -> list[int]:
-        jvm, fs = self._fs()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_base")
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_base/{name}/_SUCCESS")
-            if name.startswith("v=") and fs.exists(done):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return sorted(
+            int(name[2:])
+            for name in self.files.names(f"{self.root}/_base")
+            if re.fullmatch(r"v=[0-9]+", name) and self.files.exists(f"{self.root}/_base/{name}/_SUCCESS")
+        )
 
     def compact(self, upto: int) -> None:
         """Write the table as of batch ``upto`` as a base version (once)."""
@@ -72,8 +64,7 @@ class KeyedTable:
         snapshot.write.mode("append").parquet(f"{self.root}/_base/v={upto}")
 
     def has_data(self) -> bool:
-        jvm, fs = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.root)))
+        return self.files.exists(self.root)
 
     def _resolve(self, upto: int | None) -> DataFrame:
         log = self.spark.read.parquet(self.root)
