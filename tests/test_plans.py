@@ -58,3 +58,19 @@ def test_affinity_pairs_shuffle_once_by_customer(spark, sf0001):
 def test_top_candidates_limit_runs_before_the_shuffle(spark, sf0001):
     plan = _plan(R.top_candidates(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_feed_scans_read_only_needed_columns(spark, sf0001):
+    plan = _plan(V.monthly_activity(spark, sf0001))
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    feed = [line for line in schemas if "txn_date" in line]
+    assert feed, plan
+    for line in feed:
+        for unused in ("card_number", "posted_at", "category", "segment", "cross_border"):
+            assert unused not in line.split("ReadSchema")[1]
+
+
+def test_merchant_map_is_broadcast_not_shuffled(spark, sf0001):
+    plan = _plan(V.monthly_activity(spark, sf0001))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
