@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import itertools
 import os
 from collections import defaultdict
@@ -154,3 +156,35 @@ def test_jobs_accept_empty_tables(spark):
         assert job(spark, root).count() == 0
     assert B.basket_counts_by_population(spark, root).count() == 5
     assert B.rule_sweep_summary(spark, root).count() == 100
+
+
+def test_results_do_not_depend_on_broadcasts(spark, data_dir, monkeypatch):
+    from merchlens.operators import recommend as rec
+    from merchlens.plans import revenue as V
+
+    root = os.path.join(data_dir, "sf0.001")
+    jobs = (merchant_affinity, R.top_candidates, V.potential_revenue_by_merchant)
+    with_broadcast = [sorted(map(tuple, job(spark, root).collect())) for job in jobs]
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    monkeypatch.setattr(rec, "BROADCAST_EDGES", 0)
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        without = [sorted(map(tuple, job(spark, root).collect())) for job in jobs]
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            R.top_candidates(spark, root).explain()
+        assert "BroadcastHashJoin" not in plan.getvalue()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    for a, b in zip(with_broadcast, without):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert all(
+                (abs(p - q) < 1e-9 if isinstance(p, float) and isinstance(q, float) else p == q) for p, q in zip(x, y)
+            )
