@@ -127,15 +127,17 @@ def principal_components(
         F.sum(F.col("reach").cast("double")).alias("s1"),
         F.sum(F.col("reach").cast("double") * F.col("reach").cast("double")).alias("s2"),
     ).first()
-    n_rows = pairs.select("customer_id").distinct().count()
-    if d == 0 or n_rows < 2:
-        # No covariance without at least two rows and one column.
-        return spark.createDataFrame([], "component int, merchant_id bigint, loading double, variance double")
-    s1, s2 = float(stats["s1"] or 0.0), float(stats["s2"] or 0.0)
-    # Column j holds n_j ones among n rows: var_j = (n_j - n_j^2 / n) / (n - 1).
-    trace = (s1 - s2 / n_rows) / (n_rows - 1)
     vectors = mx.to_vectors(mx.with_size(mx.sparse_rows(pairs, None), d)).persist()
     try:
+        # One row per customer: counting the cached rows also fills the cache
+        # that the fit then reads.
+        n_rows = vectors.count()
+        if d == 0 or n_rows < 2:
+            # No covariance without at least two rows and one column.
+            return spark.createDataFrame([], "component int, merchant_id bigint, loading double, variance double")
+        s1, s2 = float(stats["s1"] or 0.0), float(stats["s2"] or 0.0)
+        # Column j holds n_j ones among n rows: var_j = (n_j - n_j^2 / n) / (n - 1).
+        trace = (s1 - s2 / n_rows) / (n_rows - 1)
         return mx.component_loadings(vectors, min(max_components, d), model_dir, trace)
     finally:
         vectors.unpersist()
