@@ -29,9 +29,19 @@ def feed_pairs(spark: SparkSession, root: str) -> DataFrame:
     return act.distinct_pairs(mapped)
 
 
-def merchant_affinity(spark: SparkSession, root: str, snapshot: str = LATEST_SNAPSHOT) -> DataFrame:
-    """Affinity of every co-used merchant pair in one snapshot (the latest by default)."""
-    return aff.merchant_affinity(snapshot_pairs(spark, root, snapshot))
+def merchant_affinity(
+    spark: SparkSession, root: str, snapshot: str = LATEST_SNAPSHOT, min_shared: int = 1
+) -> DataFrame:
+    """Affinity of every co-used merchant pair in one snapshot (the latest by default).
+
+    ``min_shared`` keeps only pairs with at least that many shared customers
+    (the diagonal always stays); the default keeps every co-used pair.
+    """
+    result = aff.merchant_affinity(snapshot_pairs(spark, root, snapshot))
+    if min_shared > 1:
+        keep = (F.col("merchant_a") == F.col("merchant_b")) | (F.col("shared_customers") >= F.lit(min_shared))
+        result = result.where(keep)
+    return result
 
 
 def affinity_by_snapshot(spark: SparkSession, root: str) -> DataFrame:

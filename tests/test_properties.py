@@ -188,3 +188,10 @@ def test_results_do_not_depend_on_broadcasts(spark, data_dir, monkeypatch):
             assert all(
                 (abs(p - q) < 1e-9 if isinstance(p, float) and isinstance(q, float) else p == q) for p, q in zip(x, y)
             )
+
+
+def test_min_shared_only_prunes_weak_pairs(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    full = {(r.merchant_a, r.merchant_b): r for r in merchant_affinity(spark, root).collect()}
+    pruned = {(r.merchant_a, r.merchant_b): r for r in merchant_affinity(spark, root, min_shared=3).collect()}
+    assert pruned == {k: r for k, r in full.items() if k[0] == k[1] or r.shared_customers >= 3}
