@@ -325,39 +325,45 @@ def stream_merchant_reach(
 class PairCounts:
     """Shared-customer counts per ordered merchant pair, maintained per micro-batch.
 
-    ``<root>/counts`` holds versions of the ``(merchant_a, merchant_b,
-    shared_customers)`` table, diagonal included (``shared(a, a)`` is the
-    reach of ``a``); the table is bounded by the square of the merchant
-    count.  A micro-batch delivers, per customer, the merchants it uses for
-    the first time (``new``) and those it used before (``old``).  The pairs
-    that did not co-occur before are ``new x (old + new)`` and ``old x new``;
-    they are exploded JVM-side, counted, and added to the previous version.
-    Each version is written once: a replayed batch finds it committed and
-    skips it.
+    A micro-batch delivers, per customer, the merchants it uses for the
+    first time (``new``) and those it used before (``old``).  The pairs that
+    did not co-occur before are ``new x (old + new)`` and ``old x new``; they
+    are exploded JVM-side and counted into that batch's delta,
+    ``<root>/deltas/batch=<n>`` (only the pairs the batch touched).  Every
+    ``base_every`` batches the deltas are folded into a full base version
+    ``<root>/counts/v=<n>``, bounded by the square of the merchant count, so
+    storage per batch stays proportional to what the batch changed.  The
+    current table is the latest base plus the deltas after it.  Each delta
+    and base is written once, from a fresh attempt folder moved into place
+    when complete; a replayed batch finds it committed and skips it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base_every = base_every
         self.files = sinks.Files(spark)
 
-    def _versions(self) -> list[int]:
+    def _committed(self, folder: str, prefix: str) -> list[int]:
         return sorted(
-            int(name[2:])
-            for name in self.files.names(f"{self.root}/counts")
-            if re.fullmatch(r"v=[0-9]+", name) and self.files.exists(f"{self.root}/counts/{name}/_SUCCESS")
+            int(name[len(prefix):])
+            for name in self.files.names(f"{self.root}/{folder}")
+            if re.fullmatch(prefix + r"[0-9]+", name) and self.files.exists(f"{self.root}/{folder}/{name}/_SUCCESS")
         )
 
+    def _write_once(self, df: DataFrame, folder: str, name: str) -> None:
+        target = f"{self.root}/{folder}/{name}"
+        if self.files.exists(f"{target}/_SUCCESS"):
+            return
+        attempt = sinks.new_staging_dir(f"{self.root}/{folder}")
+        df.write.mode("errorifexists").parquet(attempt)
+        sinks.publish(self.spark, attempt, target)
+
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Add one batch of ``(customer_id, new_merchants, old_merchants)`` rows."""
-        if self.files.exists(f"{self.root}/counts/v={batch_id}/_SUCCESS"):
-            return
-        earlier = [v for v in self._versions() if v < batch_id]
         with_new = changes.select(
             F.explode("new_merchants").alias("merchant_a"),
             F.concat("new_merchants", "old_merchants").alias("others"),
-            "old_merchants",
-            "new_merchants",
         )
         forward = with_new.select("merchant_a", F.explode("others").alias("merchant_b"))
         backward = changes.select(F.explode("old_merchants").alias("merchant_a"), "new_merchants").select(
@@ -366,22 +372,24 @@ class PairCounts:
         delta = forward.unionByName(backward).groupBy("merchant_a", "merchant_b").agg(
             F.count(F.lit(1)).alias("shared_customers")
         )
-        if earlier:
-            base = self.spark.read.parquet(f"{self.root}/counts/v={earlier[-1]}")
-            delta = base.unionByName(delta).groupBy("merchant_a", "merchant_b").agg(
-                F.sum("shared_customers").alias("shared_customers")
-            )
-        # Written to a fresh attempt folder and moved into place when complete;
-        # a half-written earlier attempt is moved aside, never deleted.
-        attempt = sinks.new_staging_dir(f"{self.root}/counts")
-        delta.write.mode("errorifexists").parquet(attempt)
-        sinks.publish(self.spark, attempt, f"{self.root}/counts/v={batch_id}")
+        self._write_once(delta, "deltas", f"batch={batch_id}")
+        if self.base_every and batch_id > 0 and batch_id % self.base_every == 0:
+            self._write_once(self._counts_upto(batch_id), "counts", f"v={batch_id}")
+
+    def _counts_upto(self, upto: int | None) -> DataFrame:
+        bases = [v for v in self._committed("counts", "v=") if upto is None or v <= upto]
+        deltas = [d for d in self._committed("deltas", "batch=") if (not bases or d > bases[-1]) and (upto is None or d <= upto)]
+        parts = [self.spark.read.parquet(f"{self.root}/counts/v={bases[-1]}")] if bases else []
+        parts += [self.spark.read.parquet(f"{self.root}/deltas/batch={d}") for d in deltas]
+        if not parts:
+            return self.spark.createDataFrame([], "merchant_a bigint, merchant_b bigint, shared_customers bigint")
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        return rows.groupBy("merchant_a", "merchant_b").agg(F.sum("shared_customers").cast("long").alias("shared_customers"))
 
     def current_counts(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], "merchant_a bigint, merchant_b bigint, shared_customers bigint")
-        return self.spark.read.parquet(f"{self.root}/counts/v={versions[-1]}")
+        return self._counts_upto(None)
 
     def affinity(self) -> DataFrame:
         counts = self.current_counts()
@@ -396,7 +404,12 @@ MERCHANT_SET_STATE = "merchants array<long>"
 
 
 def stream_merchant_affinity(
-    spark: SparkSession, landing: str, merchant_map: DataFrame, state_root: str, checkpoint: str
+    spark: SparkSession,
+    landing: str,
+    merchant_map: DataFrame,
+    state_root: str,
+    checkpoint: str,
+    base_every: int = 20,
 ) -> PairCounts:
     """Maintain merchant affinity over the whole feed as it streams in.
 
@@ -422,7 +435,7 @@ def stream_merchant_affinity(
             {"customer_id": [customer_id], "new_merchants": [fresh], "old_merchants": [sorted(known)]}
         )
 
-    store = PairCounts(spark, state_root)
+    store = PairCounts(spark, state_root, base_every)
     lines = _mapped_lines(feed_stream(spark, landing), merchant_map).select("customer_id", "merchant_id")
     changes = lines.groupBy("customer_id").applyInPandasWithState(
         merchant_changes, CHANGES_SCHEMA, MERCHANT_SET_STATE, "append", GroupStateTimeout.NoTimeout

@@ -96,11 +96,12 @@ def test_streamed_reach_equals_batch(spark, root):
     assert_same_rows(table.current().select("merchant_id", "reach"), root, sql)
 
 
-def test_streamed_affinity_equals_batch(spark, root):
+@pytest.mark.parametrize("base_every", [20, 2])
+def test_streamed_affinity_equals_batch(spark, root, base_every):
     landing, (out, ckpt) = Landing(spark, root), _dirs()
     mm = tables.merchant_map(spark, root)
     for _ in landing.halves():
-        store = feed.stream_merchant_affinity(spark, landing.glob, mm, out, ckpt)
+        store = feed.stream_merchant_affinity(spark, landing.glob, mm, out, ckpt, base_every=base_every)
     assert_same_rows(store.affinity(), root, FEED_MERCHANT_AFFINITY_SQL)
 
 
