@@ -1,11 +1,11 @@
 """Documents linked by the Jaccard similarity of their word-shingle sets.
 
-A set is folded into a parity sketch: every shingle flips one bit, so two
-sketches differ in at most as many bits as the sets differ in shingles.  Sets
-of similar size share a band, whose sketches have more 64-bit parts than two
-linked sets can differ in shingles: linked sets therefore agree on a whole
-part, and an equi-join on parts finds every link.  Candidates are compared by
-the Hamming distance of their sketches and then exactly.
+Sets are folded into parity sketches by XOR, so a shingle that two sets share
+cancels out of their difference.  Sets of similar size share a band, whose
+sketches have more 64-bit parts than two linked sets can differ in shingles:
+linked sets therefore agree on a whole part, and an equi-join on parts finds
+every link.  Candidates are compared by the Hamming distance of one-bit
+sketches, which is at most the number of shingles they differ in, then exactly.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from merchlens.sources.tables import read_table
 BAND_RATIO = 1.3
 #: Shingles of one comparison block; a larger candidate group is compared block by block.
 BLOCK_SHINGLES = 2_000_000
+#: Sketch parts joined by one task.
+BUCKET_KEYS = 2_000_000
 
 
 class Similarity:
@@ -59,12 +62,13 @@ class Similarity:
         """
         out = []
         for band in self.bands(len(shingles)):
-            sketch = parity_sketch(shingles, self.parts(band))
-            use = np.arange(len(sketch))
-            if np.count_nonzero(sketch) >= len(sketch) - 1 and len(sketch) > 1:
-                use = np.flatnonzero(sketch)
+            sketch = np.zeros(self.parts(band), np.uint64)
+            np.bitwise_xor.at(sketch, ((shingles >> np.uint64(16)) % np.uint64(len(sketch))).astype(np.int64), shingles)
+            use = np.flatnonzero(sketch)
+            if len(use) < len(sketch) - 1:
+                use = np.arange(len(sketch))
             out.append(mix(mix(sketch[use]) ^ mix(use.astype(np.uint64) << np.uint64(8) | np.uint64(band))))
-        return np.concatenate(out).view(np.int64)
+        return np.unique(np.concatenate(out))
 
 
 def parity_sketch(shingles: np.ndarray, parts: int) -> np.ndarray:
@@ -116,6 +120,51 @@ def _group_links(table: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"a": pa.array([x[0] for x in out], pa.binary()), "b": pa.array([x[1] for x in out], pa.binary())})
 
 
+def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys (sorted), the smallest node of each, and links from the other nodes to it."""
+    order = np.lexsort((nodes, keys))
+    keys, nodes = keys[order], nodes[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
+    hubs = np.repeat(nodes[first], np.diff(np.append(first, len(keys))))
+    links = np.stack([nodes, hubs], axis=1)[nodes != hubs]
+    return keys[first], nodes[first], np.unique(links, axis=0) if len(links) else links
+
+
+def _linked_by_parts(classes: DataFrame, total: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all ``node`` values sharing a value of ``keys``.
+
+    Every task links the nodes it holds and sends on one node per key, so a key
+    that a large share of all sets have costs one entry per task.
+    """
+    buckets = total // BUCKET_KEYS + 1
+
+    def local(batches):
+        for batch in batches:
+            lists = batch["keys"]
+            keys, nodes, links = _stars(
+                lists.flatten().to_numpy().view(np.uint64), np.repeat(batch["node"].to_numpy(), lists.value_lengths().to_numpy())
+            )
+            edges = np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
+            cuts = np.searchsorted(keys, edges)
+            rows = [(b, False, k.tobytes(), n.tobytes()) for b, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(nodes, cuts))) if len(k)]
+            if len(links):
+                rows.append((int(links[0, 0]) % buckets, True, links[:, 0].tobytes(), links[:, 1].tobytes()))
+            kinds = (pa.int64(), pa.bool_(), pa.binary(), pa.binary())
+            yield pa.record_batch({c: pa.array([r[i] for r in rows], kinds[i]) for i, c in enumerate(("bucket", "linked", "keys", "nodes"))})
+
+    def join(table):
+        done, sent = (table.filter(flag) for flag in (table["linked"], pc.invert(table["linked"])))
+        read = lambda rows, column, kind: np.frombuffer(b"".join(rows[column].to_pylist()), kind)
+        links = _stars(read(sent, "keys", np.uint64), read(sent, "nodes", np.int64))[2].reshape(-1, 2)
+        links = np.concatenate([links, np.stack([read(done, "keys", np.int64), read(done, "nodes", np.int64)], axis=1)])
+        return pa.table({"a": pa.array(links[:, 0], pa.int64()), "b": pa.array(links[:, 1], pa.int64())})
+
+    # Sorted, a task that runs again after a lost executor forms the same batches and the same links.
+    ordered = classes.select("node", "keys").sortWithinPartitions("node")
+    sent = ordered.mapInArrow(local, "bucket long, linked boolean, keys binary, nodes binary")
+    return sent.groupBy("bucket").applyInArrow(join, "a long, b long")
+
+
 def similar_documents(
     docs: DataFrame, shingle: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -135,7 +184,7 @@ def similar_documents(
             for found in _sets(batch["text"], shingle):
                 sizes.append(len(found))
                 digests.append(_digest(found) if len(found) else None)
-                keys.append(similarity.keys(found) if len(found) else np.zeros(0, np.int64))
+                keys.append(similarity.keys(found).view(np.int64) if len(found) else np.zeros(0, np.int64))
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.record_batch({
                 "id": batch["id"],
@@ -148,17 +197,13 @@ def similar_documents(
     signed = checkpointed(own.mapInArrow(sign, "id long, n long, digest binary, keys array<bigint>"))
 
     # Equal sets form one class; only one member of each takes part in the search.
-    classes = (
-        signed.where("digest is not null and id is not null").groupBy("digest")
-        .agg(F.min(F.struct("id", "keys")).alias("first"))
-        .select("digest", F.col("first.id").alias("id"), F.explode("first.keys").alias("key"))
-    )
-    shared = classes.groupBy("key").agg(F.min("digest").alias("hub"), F.max("digest").alias("other")).where("hub != other")
-    near = components(classes.join(shared, "key").select(F.col("digest").alias("a"), F.col("hub").alias("b")))
-    groups = near.withColumnRenamed("node", "digest").withColumnRenamed("component", "group")
-    linked = components(_verified(own, signed, groups, shingle, similarity))
+    sets = signed.where("digest is not null and id is not null")
+    firsts = sets.groupBy("digest").agg(F.min("id").alias("first"), F.first("n").alias("n"))
+    classes = sets.groupBy("digest").agg(F.min(F.struct("id", "keys")).alias("first")).select(_node().alias("node"), "first.keys")
+    total = sets.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
+    groups = components(_linked_by_parts(classes, total))
+    linked = components(_verified(own, firsts, groups, shingle, similarity))
 
-    firsts = signed.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("first"))
     members = firsts.join(linked, F.col("digest") == F.col("node"), "left").withColumn("component", F.coalesce("component", "digest"))
     lowest = linked.join(firsts, F.col("digest") == F.col("node")).groupBy("component").agg(F.min("first").alias("lowest"))
     members = members.join(lowest, "component", "left").select(F.col("digest").alias("of"), F.coalesce("lowest", "first").alias("component_id"))
@@ -168,7 +213,12 @@ def similar_documents(
     )
 
 
-def _verified(own: DataFrame, signed: DataFrame, groups: DataFrame, shingle: int, similarity: Similarity) -> DataFrame:
+def _node():
+    """A set's number in the search for candidates: half of its digest."""
+    return F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long")
+
+
+def _verified(own: DataFrame, firsts: DataFrame, groups: DataFrame, shingle: int, similarity: Similarity) -> DataFrame:
     """Exact links within candidate groups, compared in blocks of bounded size."""
     schema = "digest binary, shingles binary"
 
@@ -180,11 +230,10 @@ def _verified(own: DataFrame, signed: DataFrame, groups: DataFrame, shingle: int
                 "shingles": pa.array([x.tobytes() for x in found], pa.binary()),
             })
 
-    members = (
-        signed.where("id is not null").join(groups, "digest").groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("group").alias("group"))
+    members = checkpointed(
+        firsts.withColumn("node", _node()).join(groups, "node")
+        .select("digest", F.col("first").alias("id"), "n", F.col("component").alias("group"))
     )
-    members = checkpointed(members)
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     placed = members.join(blocks, "group").select(
         "digest", "group", "blocks", F.pmod(F.xxhash64("digest"), "blocks").alias("block")
