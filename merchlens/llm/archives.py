@@ -9,6 +9,7 @@ payload digest.  Records whose payload was archived before become revisits.
 
 from __future__ import annotations
 
+import gzip
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
@@ -101,7 +102,7 @@ def _record_id() -> Column:
 
 
 def write_warc(records: DataFrame, path: str, first_by: Column) -> None:
-    """Write ARC records as WARC files below ``path``.
+    """Write ARC records as gzipped WARC files below ``path``.
 
     Of the records with equal payloads, the one with the smallest ``first_by``
     (then the smallest identifier) is the response that the others revisit.
@@ -131,7 +132,8 @@ def write_warc(records: DataFrame, path: str, first_by: Column) -> None:
     )
     # The text writer adds the two line ends that close a record.
     record = F.concat(header.cast("binary"), block).cast("string")
-    placed.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    options = {"lineSep": "\r\n\r\n", "maxRecordsPerFile": str(FILE_RECORDS), "compression": "gzip"}
+    placed.select(record).write.options(**options).text(path)
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -160,7 +162,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for fields, block in warc_records(content.as_buffer().to_pybytes()):
+                for fields, block in warc_records(gzip.decompress(content.as_buffer())):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     revisit = fields["warc-type"] == "revisit"
                     digest = fields["warc-payload-digest"].removeprefix("sha1:")
