@@ -1,9 +1,9 @@
 """Tokenizer files as encoders of whole Arrow text columns.
 
 Executors get the tokenizer's bytes from the plan, so only the driver needs the
-file.  Text is encoded piece by piece, a piece being a word with the white
-space before it; the library encodes every distinct piece once per worker and
-the rest is looked up.  Texts whose pieces depend on their neighbours (they hold
+file.  Text is encoded piece by piece, a piece being a word, or a part of one
+up to its next mark, with the white space before it; the library encodes every
+distinct piece once per worker and the rest is looked up.  Texts whose pieces depend on their neighbours (they hold
 special-token strings or white space outside ASCII) are encoded whole.
 """
 
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from merchlens.llm.words import find_words, segment_hashes, text_bytes
+from merchlens.llm.words import IS_SPACE, segment_hashes, text_bytes
 
 #: Pieces that a worker remembers before it starts afresh.
 REMEMBERED = 1_500_000
@@ -27,6 +27,10 @@ WIDE_SPACE = "[" + "".join(map(chr, [
     *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 ])) + "]"
 
+#: ASCII letters, and the other ASCII characters that are no white space.
+LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
+MARK = np.array([32 < c < 127 and not chr(c).isalpha() for c in range(256)])
+
 
 class TokenizerFile(NamedTuple):
     """A tokenizer's bytes and kind: ``json`` (tokenizers) or ``model`` (sentencepiece)."""
@@ -73,8 +77,8 @@ class Encoder:
 
     def _forget(self) -> None:
         self._hashes = np.zeros(0, np.uint64)
-        self._first = np.zeros(0, np.int64)
-        self._size = np.zeros(0, np.int64)
+        self._first = np.zeros(0, np.int32)
+        self._size = np.zeros(0, np.int32)
         self._ids = np.zeros(1 << 16, np.uint32)
         self._used = 0
 
@@ -95,19 +99,15 @@ class Encoder:
             self._forget()
         whole = pc.match_substring_regex(column, self._whole).to_numpy(zero_copy_only=False)
         data, offsets = text_bytes(column)
-        starts, ends = find_words(data, offsets)
-        bounds = np.searchsorted(starts, offsets)
-        # A piece begins where the word before it ends; white space that ends a text is a piece too.
-        last = np.diff(bounds) > 0
-        tail_from = np.where(last, ends[np.maximum(bounds[1:] - 1, 0)] if len(ends) else 0, offsets[:-1])
-        tails = np.flatnonzero(tail_from < offsets[1:])
-        begins = np.concatenate([[0], ends])[:-1]
-        begins[bounds[:-1][last]] = offsets[:-1][last]
-        begins, stops = np.concatenate([begins, tail_from[tails]]), np.concatenate([ends, offsets[1:][tails]])
-        of = np.concatenate([np.repeat(np.arange(len(column)), np.diff(bounds)), tails])
-        order = np.argsort(begins, kind="stable")
-        order = order[~whole[of[order]]]
-        begins, stops, of = begins[order], stops[order], of[order]
+        # A piece ends with a word, and within a word where a letter is followed by a digit or a mark.
+        first_of = np.zeros(len(data) + 1, dtype=bool)
+        first_of[1:-1] = (IS_SPACE[data[1:]] & ~IS_SPACE[data[:-1]]) | (MARK[data[1:]] & LETTER[data[:-1]])
+        first_of[offsets] = True
+        begins = np.flatnonzero(first_of[:-1])
+        stops = np.append(begins[1:], len(data))[: len(begins)]
+        of = np.searchsorted(offsets, begins, side="right") - 1
+        split = ~whole[of]
+        begins, stops, of = begins[split], stops[split], of[split]
 
         hashes, example, inverse = np.unique(segment_hashes(data, begins, stops), return_index=True, return_inverse=True)
         at = np.searchsorted(self._hashes, hashes)
@@ -119,7 +119,7 @@ class Encoder:
             self._first = np.insert(self._first, at[new], first)
             self._size = np.insert(self._size, at[new], sizes)
             at = np.searchsorted(self._hashes, hashes)
-        first, size = self._first[at][inverse], self._size[at][inverse]
+        first, size = self._first[at][inverse].astype(np.int64), self._size[at][inverse].astype(np.int64)
 
         if whole.any():
             rows = np.flatnonzero(whole)

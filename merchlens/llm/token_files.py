@@ -102,13 +102,20 @@ def _write_bytes(df: DataFrame, column: str, path: str) -> None:
     df.select(F.col(column).cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
 
-def open_shard(data: bytes, dictionary: bytes):
-    """Shard number, and an iterator over (id, the document's token ids)."""
+def _index(data: bytes) -> tuple[int, int, bytes, np.ndarray]:
+    """Shard number, bytes per id, dictionary hash and the index (ids, tokens, frame ends)."""
     end = len(data) - struct.calcsize(FOOTER) - 1
     number, count, id_bytes, mark, magic = struct.unpack(FOOTER, data[end:-1])
-    if magic != MAGIC or mark != sha256(dictionary).digest()[:8]:
-        raise ValueError("not a shard of this dictionary")
-    ids, counts, ends = np.frombuffer(data[end - 24 * count : end], "<i8").reshape(3, -1)
+    if magic != MAGIC:
+        raise ValueError("not a shard of token ids")
+    return number, id_bytes, mark, np.frombuffer(data[end - 24 * count : end], "<i8").reshape(3, -1)
+
+
+def open_shard(data: bytes, dictionary: bytes):
+    """Shard number, and an iterator over (id, the document's token ids)."""
+    number, id_bytes, mark, (ids, counts, ends) = _index(data)
+    if mark != sha256(dictionary).digest()[:8]:
+        raise ValueError("the shard was written with another dictionary")
     unpress = zstandard.ZstdDecompressor(**_dictionary(dictionary))
 
     def documents():
@@ -145,7 +152,14 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     # The Arrow batch of a file row is as large as the file; take one at a time.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/shards").select("content")
     found = files.mapInArrow(read, schema)
-    totals = found.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
+
+    def count(batches):
+        for batch in batches:
+            found = [_index(content.as_buffer().to_pybytes()) for content in batch["content"]]
+            sums = [int(index[1].sum()) for *_, index in found]
+            yield pa.record_batch({"shard": pa.array([x[0] for x in found], pa.int64()), "total": pa.array(sums, pa.int64())})
+
+    totals = files.mapInArrow(count, "shard long, total long")
     # One row per shard: the only step that sees them all.
     starts = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("first"))
     return found.join(starts, "shard").select(
