@@ -53,34 +53,32 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
-    """Token ids of text columns, without added begin, end or special tokens."""
-
-    def __init__(self, file: TokenizerFile):
-        if file.kind == "json":
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            library = Tokenizer.from_str(file.data.decode())
-            library.no_truncation()
-            library.no_padding()
-            self._encode = lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)]
-            special = [re.escape(token.content) for token in library.get_added_tokens_decoder().values()]
-            self._whole = "|".join([WIDE_SPACE, *special])
-        else:
-            import sentencepiece
-
-            library = sentencepiece.SentencePieceProcessor(model_proto=file.data)
-            self._encode = lambda texts: library.encode(texts, num_threads=1)
-            self._whole = ""  # matches every text
+class PieceEncoder:
+    """Token ids of text columns, each distinct piece encoded once.
+
+    ``encode`` gives the ids of a list of pieces; texts that match ``whole`` are
+    given to it uncut.  A piece ends before white space (``space``) and where an
+    ASCII letter is followed by a byte of ``mark``.  ``known`` holds pieces
+    encoded beforehand: their hashes in order, first id, number of ids, and ids.
+    """
+
+    def __init__(self, encode, whole: str = "", space: np.ndarray = IS_SPACE, mark: np.ndarray = MARK, known: tuple | None = None):
+        self._encode, self._whole, self._space, self._mark, self._known = encode, whole, space, mark, known
         self._forget()
 
     def _forget(self) -> None:
-        self._hashes = np.zeros(0, np.uint64)
-        self._first = np.zeros(0, np.int32)
-        self._size = np.zeros(0, np.int32)
-        self._ids = np.zeros(1 << 16, np.uint32)
-        self._used = 0
+        none = np.zeros(0, np.int32)
+        self._hashes, self._first, self._size, ids = self._known or (np.zeros(0, np.uint64), none, none, np.zeros(0, np.uint32))
+        self._ids, self._used = np.concatenate([ids, np.zeros(1 << 16, np.uint32)]), len(ids)
+        self._full = len(self._hashes) + REMEMBERED
+
+    def pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece begins and ends; together they cover all texts."""
+        first = np.zeros(len(data) + 1, dtype=bool)
+        first[1:-1] = (self._space[data[1:]] & ~self._space[data[:-1]]) | (self._mark[data[1:]] & LETTER[data[:-1]])
+        first[offsets] = True
+        begins = np.flatnonzero(first[:-1])
+        return begins, np.append(begins[1:], len(data))[: len(begins)]
 
     def _keep(self, lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.array([len(x) for x in lists], dtype=np.int64)
@@ -95,16 +93,13 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text starts and the last ends."""
         column = pc.fill_null(column, "")
-        if len(self._hashes) > REMEMBERED:
+        if len(self._hashes) > self._full:
             self._forget()
-        whole = pc.match_substring_regex(column, self._whole).to_numpy(zero_copy_only=False)
+        whole = np.zeros(len(column), dtype=bool)
+        if self._whole:
+            whole = pc.match_substring_regex(column, self._whole).to_numpy(zero_copy_only=False)
         data, offsets = text_bytes(column)
-        # A piece ends with a word, and within a word where a letter is followed by a digit or a mark.
-        first_of = np.zeros(len(data) + 1, dtype=bool)
-        first_of[1:-1] = (IS_SPACE[data[1:]] & ~IS_SPACE[data[:-1]]) | (MARK[data[1:]] & LETTER[data[:-1]])
-        first_of[offsets] = True
-        begins = np.flatnonzero(first_of[:-1])
-        stops = np.append(begins[1:], len(data))[: len(begins)]
+        begins, stops = self.pieces(data, offsets)
         of = np.searchsorted(offsets, begins, side="right") - 1
         split = ~whole[of]
         begins, stops, of = begins[split], stops[split], of[split]
@@ -132,11 +127,30 @@ class Encoder:
         return ids, np.concatenate([[0], ends])[np.searchsorted(of, np.arange(len(column) + 1))]
 
 
-_LOADED: dict[str, Encoder] = {}
+def load(file: TokenizerFile) -> PieceEncoder:
+    """The library's ids for ``file``, without added begin, end or special tokens."""
+    if file.kind == "json":
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(file.data.decode())
+        library.no_truncation()
+        library.no_padding()
+        special = [re.escape(token.content) for token in library.get_added_tokens_decoder().values()]
+        return PieceEncoder(
+            lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)], "|".join([WIDE_SPACE, *special])
+        )
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_proto=file.data)
+    return PieceEncoder(lambda texts: library.encode(texts, num_threads=1), ".|\n")
+
+
+_LOADED: dict[str, PieceEncoder] = {}
 
 
-def encoder(file: TokenizerFile) -> Encoder:
+def encoder(file: TokenizerFile) -> PieceEncoder:
     """The worker's encoder for ``file``, loaded once."""
     if file.version not in _LOADED:
-        _LOADED[file.version] = Encoder(file)
+        _LOADED[file.version] = load(file)
     return _LOADED[file.version]

@@ -4,7 +4,9 @@ Sets are folded into parity sketches by XOR, so a shingle that two sets share
 cancels out of their difference.  Sets of similar size share a band, whose
 sketches have more 64-bit parts than two linked sets can differ in shingles:
 linked sets therefore agree on a whole part, and an equi-join on parts finds
-every link.  Candidates are compared by the Hamming distance of one-bit
+every link.  Shingles known to be common (found in a sample) are left out of the
+sketches, which only brings linked sets closer, so that documents that share no
+more than a common passage do not become candidates.  Candidates are compared by the Hamming distance of one-bit
 sketches, which is at most the number of shingles they differ in, then exactly.
 """
 
@@ -27,6 +29,8 @@ from merchlens.sources.tables import read_table
 BAND_RATIO = 1.3
 #: Shingles of one comparison block; a larger candidate group is compared block by block.
 BLOCK_SHINGLES = 2_000_000
+#: Texts sampled for common shingles, and in how many of them a shingle is common.
+SAMPLE_ROWS, COMMON_FROM = 8000, 3
 #: Sketch parts joined by one task.
 BUCKET_KEYS = 2_000_000
 
@@ -50,27 +54,51 @@ class Similarity:
         own = int(np.searchsorted(self.edges, n, side="right")) - 1
         return [own, own + 1] if 100 * n >= self.percent * self.edges[own + 1] else [own]
 
+    def most(self, band: int) -> int:
+        """Most shingles by which a set of this band can differ from a linked set no larger than the band's largest."""
+        return int(self.difference(2 * (int(self.edges[band + 1]) - 1)))
+
     def parts(self, band: int) -> int:
-        """One part more than can differ, and one to spare for an empty part."""
-        return int(self.difference(2 * (int(self.edges[band + 1]) - 1))) + 2
+        """Parts of a sketch: more than can differ, with three tenths to spare for empty ones."""
+        return (self.most(band) + 1) * 13 // 10 + 1
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of the set's sketch parts in each of its bands.
+    def keys(self, size: int, shingles: np.ndarray) -> np.ndarray:
+        """Hashes of the sketch parts, in each of its bands, of a set of ``size``; ``shingles`` are its rarer ones.
 
-        Empty parts say little and many sets have one; they are left out while
-        linked sets are bound to agree on another part.
+        Many sets have empty parts, which say little.  They are left out while
+        more other parts remain than linked sets can differ in.
         """
         out = []
-        for band in self.bands(len(shingles)):
+        for band in self.bands(size):
             sketch = np.zeros(self.parts(band), np.uint64)
             np.bitwise_xor.at(sketch, ((shingles >> np.uint64(16)) % np.uint64(len(sketch))).astype(np.int64), shingles)
             use = np.flatnonzero(sketch)
-            if len(use) < len(sketch) - 1:
+            if len(use) <= self.most(band):
                 use = np.arange(len(sketch))
             out.append(mix(mix(sketch[use]) ^ mix(use.astype(np.uint64) << np.uint64(8) | np.uint64(band))))
         return np.unique(np.concatenate(out))
 
 
+def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
+    """Shingles that several texts of a bounded sample hold, sorted."""
+
+    def shingles(batches):
+        for batch in slices(batches, "text"):
+            found = np.concatenate([np.zeros(0, np.uint64), *_sets(batch["text"], size)])
+            yield pa.record_batch({"shingle": pa.array(found.view(np.int64))})
+
+    rows = texts.count()
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(rows // SAMPLE_ROWS + 1)) == 0).limit(2 * SAMPLE_ROWS)
+    found = sample.select("text").mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_FROM)
+    return np.sort(found.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+
+
+def _without(found: np.ndarray, common: np.ndarray) -> np.ndarray:
+    if not len(common):
+        return found
+    return found[common[np.minimum(np.searchsorted(common, found), len(common) - 1)] != found]
+
+
 def parity_sketch(shingles: np.ndarray, parts: int) -> np.ndarray:
     """``parts`` 64-bit words in which every shingle flips one bit."""
     bit = (shingles >> np.uint64(16)) % np.uint64(parts) * np.uint64(64) + (shingles & np.uint64(63))
@@ -184,7 +212,7 @@ def similar_documents(
             for found in _sets(batch["text"], shingle):
                 sizes.append(len(found))
                 digests.append(_digest(found) if len(found) else None)
-                keys.append(similarity.keys(found).view(np.int64) if len(found) else np.zeros(0, np.int64))
+                keys.append(similarity.keys(len(found), _without(found, common.value)).view(np.int64) if len(found) else np.zeros(0, np.int64))
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.record_batch({
                 "id": batch["id"],
@@ -194,6 +222,7 @@ def similar_documents(
             })
 
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(own, shingle))
     signed = checkpointed(own.mapInArrow(sign, "id long, n long, digest binary, keys array<bigint>"))
 
     # Equal sets form one class; only one member of each takes part in the search.

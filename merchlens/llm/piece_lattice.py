@@ -1,80 +1,118 @@
 """SentencePiece encoding and decoding as joins with the piece table.
 
-Texts are cut into units that no piece crosses.  Every distinct unit is encoded
-once: its substrings of bounded length are exploded and joined with the piece
-table, the matches are grouped by unit as a lattice of edges, and a
+Texts are cut into units that no piece crosses.  The corpus's units are encoded
+as a table: their substrings of bounded length are exploded and joined with the
+pieces, the matches are grouped by unit as a lattice of edges, and a
 higher-order aggregate folds the lattice into tokens.  Unigram models take the
 best-scored path (Viterbi); BPE models, whose scores are merge ranks, take the
-edges in rank order and merge where an edge joins two tokens.  The encoded
-units then go back to the chunks of documents that hold them.
+edges in rank order and merge where an edge joins two tokens.
+
+The table holds at most TABLE_UNITS units, the most frequent, so that every task
+can have it whole.  Units too rare for it are folded where they are met.
 """
 
 from __future__ import annotations
 
-import re
-from itertools import chain
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlens.llm.encoders import TokenizerFile, tokenizer_path
+from merchlens.llm.encoders import MARK, PieceEncoder, TokenizerFile, tokenizer_path
+from merchlens.llm.words import IS_SPACE, segment_hashes, slices, text_bytes
+from merchlens.session import checkpointed
 from merchlens.sources.tables import read_table
 
-SPACE = "▁"
-#: Text whose documents get their encoded units together.
-CHUNK_BYTES = 20 << 20
-#: Runs of letters, of other characters, of spaces alone, and line feeds; else whole words.
-_LETTERS = "A-Za-z\\u00aa\\u00b5\\u00ba\\u00c0-\\u2580\\u2582-\\U0010ffff"
-UNITS = (
-    rf"\u2581*[{_LETTERS}]+|\u2581*[^{_LETTERS}\u2581\n]+|\u2581+|\n",
-    r"\u2581*[^\u2581\n]+|\u2581+|\n",
-)
+SPACE = "\u2581"
+#: Most units in the table that every task gets (about 20 bytes each).
+TABLE_UNITS = 2_000_000
+#: Distinct units that a task counts before it passes the counts on.
+COUNTED = 300_000
+
+#: Carriage returns end pieces such as ");\r", so they count as marks here.
+UNIT_SPACE, UNIT_MARK = IS_SPACE.copy(), MARK.copy()
+UNIT_SPACE[13], UNIT_MARK[13] = False, True
 
 
 class PieceTable(NamedTuple):
-    """Pieces of a SentencePiece model; ``texts`` has the bytes that each id decodes to."""
+    """Pieces of a SentencePiece model with ids and scores; ``texts`` has the bytes that each id decodes to."""
 
-    pieces: list[tuple[str, int, float]]
+    pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
     texts: list[bytes]
-    units: str
-    longest: int
+    model: str = "bpe"
 
     @classmethod
-    def read(cls, file: TokenizerFile) -> PieceTable:
+    def read(cls, file: TokenizerFile, model: str = "bpe") -> PieceTable:
+        """The pieces of a model file; ``model`` is its type, ``bpe`` or ``unigram``."""
         import sentencepiece
 
-        model = sentencepiece.SentencePieceProcessor(model_proto=file.data)
-        pieces, byte_ids, texts = [], [0] * 256, []
-        for i in range(model.vocab_size()):
-            piece = model.id_to_piece(i)
-            if model.is_byte(i):
+        library = sentencepiece.SentencePieceProcessor(model_proto=file.data)
+        pieces, byte_ids, texts = {}, [0] * 256, []
+        for i in range(library.vocab_size()):
+            piece = library.id_to_piece(i)
+            if library.is_byte(i):
                 byte_ids[int(piece[3:5], 16)] = i
                 texts.append(bytes([int(piece[3:5], 16)]))
-            elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
+            elif library.is_control(i) or library.is_unknown(i) or library.is_unused(i):
                 texts.append(b"")
             else:
-                pieces.append((piece, i, model.get_score(i)))
+                pieces[piece] = (i, library.get_score(i))
                 texts.append(piece.replace(SPACE, " ").encode())
-        units = next((u for u in UNITS if all(len(re.findall(u, p)) == 1 for p, _, _ in pieces)), None)
-        if units is None:
+        table = cls(pieces, byte_ids, texts, model)
+        data, offsets = text_bytes(pa.array([p.replace(SPACE, " ") for p in pieces]))
+        if len(table.encoder().pieces(data, offsets)[0]) != len(pieces):
             raise ValueError("the model has pieces that cross words")
-        return cls(pieces, byte_ids, texts, units, max(len(p) for p, _, _ in pieces))
-
-    def of_character(self) -> dict[str, list[int]]:
-        return {p: [i] for p, i, _ in self.pieces if len(p) == 1}
-
-    def bytes_of(self, character: str) -> list[int]:
-        return [self.byte_ids[b] for b in character.encode()]
+        return table
+
+    @property
+    def longest(self) -> int:
+        return max(map(len, self.pieces), default=1)
+
+    @property
+    def unknown(self) -> float:
+        """Score of a character that is no piece: below every piece."""
+        return min((score for _, score in self.pieces.values()), default=0.0) - 10
+
+    def encoder(self, known: tuple | None = None) -> PieceEncoder:
+        return PieceEncoder(lambda units: [self.fold(u) for u in units], "", UNIT_SPACE, UNIT_MARK, known)
+
+    def ids(self, token: str) -> list[int]:
+        """A piece's id, or the ids of the bytes of a character that is no piece."""
+        return [self.pieces[token][0]] if token in self.pieces else [self.byte_ids[b] for b in token.encode()]
+
+    def fold(self, unit: str) -> list[int]:
+        """Ids of one unit, as the table's folds give them."""
+        unit, size, longest = unit.replace(" ", SPACE), len(unit), self.longest
+        edges = [
+            (-self.pieces[unit[a:b]][1], a, b)
+            for a in range(size) for b in range(a + 1, min(size, a + longest) + 1) if unit[a:b] in self.pieces
+        ]
+        if self.model == "bpe":
+            after = [*range(1, size + 1), size]
+            alive = [True] * (size + 1)
+            for _, a, b in sorted(edges):
+                if b > a + 1 and alive[a] and after[a] < b and after[after[a]] == b:
+                    alive[after[a]] = False
+                    after[a] = b
+            starts = [a for a in range(size) if alive[a]] + [size]
+        else:
+            best = [(0.0, [0])]
+            for end in range(1, size + 1):
+                arriving = [(best[a][0] - cost, [*best[a][1], end]) for cost, a, b in edges if b == end]
+                best.append(max([(best[end - 1][0] + self.unknown, [*best[end - 1][1], end]), *arriving]))
+            starts = best[-1][1]
+        return [i for a, b in zip(starts, starts[1:]) for i in self.ids(unit[a:b])]
 
 
 def _edges(units: DataFrame, table: PieceTable) -> DataFrame:
     """``unit`` and ``edges``: every piece of two or more characters in it, as start, end, id and score."""
     spark = units.sparkSession
-    known = spark.createDataFrame([p for p in table.pieces if len(p[0]) > 1], "piece string, id int, score double")
+    known = spark.createDataFrame([(p, *found) for p, found in table.pieces.items() if len(p) > 1], "piece string, id int, score double")
     size = F.char_length("unit")
     starts = units.where(size > 1).withColumn("start", F.explode(F.sequence(F.lit(1), size - 1)))
     spans = starts.withColumn("length", F.explode(F.sequence(F.lit(2), F.least(F.lit(table.longest), size - F.col("start") + 1))))
@@ -95,7 +133,7 @@ def _merge_fold() -> Column:
     return F.aggregate("edges", F.sequence(F.lit(1), F.char_length("unit") + 1), merge)
 
 
-def _viterbi_fold(longest: int, unknown: float) -> Column:
+def _viterbi_fold(unknown: float) -> Column:
     """Token starts of the path with the highest summed score, single unknown characters costing ``unknown``."""
     place = "struct<score:double,starts:array<int>>"
     first = F.array(F.struct(F.lit(0.0).alias("score"), F.array(F.lit(1)).alias("starts")).cast(place))
@@ -116,14 +154,13 @@ def _viterbi_fold(longest: int, unknown: float) -> Column:
     return F.element_at(F.aggregate(ends, first, step), -1)["starts"]
 
 
-def encode_units(units: DataFrame, table: PieceTable, model: str = "bpe") -> DataFrame:
-    """``unit`` and ``tokens`` of every unit that any longer piece lies in.
+def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
+    """``unit`` and ``tokens`` of every unit that holds a piece of two or more characters.
 
     A token is a piece's id, or for a character that stays alone its negative
-    code point.  ``model`` is ``bpe`` or ``unigram``.
+    code point.
     """
-    lowest = min((s for _, _, s in table.pieces), default=0.0)
-    fold = _merge_fold() if model == "bpe" else _viterbi_fold(table.longest, lowest - 10)
+    fold = _merge_fold() if table.model == "bpe" else _viterbi_fold(table.unknown)
     folded = _edges(units, table).withColumn("starts", fold)
 
     def token(start: Column, i: Column) -> Column:
@@ -134,53 +171,79 @@ def encode_units(units: DataFrame, table: PieceTable, model: str = "bpe") -> Dat
     return folded.select("unit", F.transform(F.slice("starts", 1, F.size("starts") - 1), token).alias("tokens"))
 
 
-def encode_texts(docs: DataFrame, table: PieceTable, model: str = "bpe", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _prefixed(column: pa.Array) -> pa.Array:
+    """Texts with the space that the model puts before the first word; empty texts stay empty."""
+    column = pc.fill_null(column, "")
+    return pc.if_else(pc.equal(column, ""), "", pc.binary_join_element_wise(" ", column, ""))
+
+
+def _frequent_units(texts: DataFrame, table: PieceTable) -> DataFrame:
+    """``unit`` for the most frequent units of all texts, TABLE_UNITS at most."""
+
+    def count(batches):
+        split, seen = table.encoder().pieces, Counter()
+        for batch in slices(batches, "text"):
+            data, offsets = text_bytes(_prefixed(batch["text"]))
+            begins, stops = split(data, offsets)
+            hashes, first, counts = np.unique(segment_hashes(data, begins, stops), return_index=True, return_counts=True)
+            raw = data.tobytes()
+            seen.update(dict(zip([raw[a:b] for a, b in zip(begins[first], stops[first])], counts.tolist())))
+            if len(seen) > COUNTED:
+                yield from rows(seen)
+                seen = Counter()
+        yield from rows(seen)
+
+    def rows(seen):
+        units = pa.array([u.decode().replace(" ", SPACE) for u in seen], pa.string())
+        yield pa.record_batch({"unit": units, "seen": pa.array(list(seen.values()), pa.int64())})
+
+    counted = checkpointed(texts.mapInArrow(count, "unit string, seen long").groupBy("unit").agg(F.sum("seen").alias("seen")))
+    # How many units were seen once, twice and so on: at most as many rows as there are distinct counts.
+    often = counted.groupBy(F.least("seen", F.lit(10_000)).alias("seen")).count().orderBy(F.desc("seen")).collect()
+    least, held = 10_001, 0
+    for row in often:
+        held += row["count"]
+        if held > TABLE_UNITS:
+            break
+        least = row["seen"]
+    return counted.where(F.col("seen") >= least).select("unit")
+
+
+def unit_table(texts: DataFrame, table: PieceTable) -> tuple:
+    """Hashes, first ids, sizes and ids of the encoded frequent units, ordered by hash."""
+
+    def finish(batches):
+        for batch in batches:
+            units = pc.replace_substring(batch["unit"], SPACE, " ")
+            data, offsets = text_bytes(units)
+            ids = [[i for t in tokens for i in ([t] if t >= 0 else table.ids(chr(-t)))] for tokens in batch["tokens"].to_pylist()]
+            hashes = segment_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
+            yield pa.record_batch({"hash": pa.array(hashes), "ids": pa.array(ids, pa.list_(pa.int32()))})
+
+    found = encode_units(_frequent_units(texts, table), table).mapInArrow(finish, "hash long, ids array<int>").toArrow()
+    hashes = found["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    lists = found["ids"].combine_chunks()
+    if not len(order):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
+    sizes = lists.value_lengths().to_numpy()
+    first = np.cumsum(sizes) - sizes
+    return hashes[order], first[order].astype(np.int32), sizes[order].astype(np.int32), lists.flatten().to_numpy().astype(np.uint32)
+
+
+def encode_texts(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` of every row; a null or empty text has no ids."""
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    chunks = (own.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES + 1
-    chunked = own.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
-    pattern = table.units
-    held = docs.sparkSession.sparkContext.broadcast(table)
-
-    def split(text: str | None) -> list[str]:
-        return re.findall(pattern, SPACE + text.replace(" ", SPACE)) if text else []
-
-    def distinct(key, rows):
-        found = set()
-        for text in rows["text"]:
-            found.update(split(text.as_py()))
-        return pa.table({"chunk": pa.array([key[0].as_py()] * len(found), pa.int64()), "unit": pa.array(list(found), pa.string())})
-
-    def assemble(rows, encoded):
-        alone = held.value.of_character()
-
-        def character(c: str) -> list[int]:
-            if c not in alone:
-                alone[c] = held.value.bytes_of(c)
-            return alone[c]
-
-        tokens = encoded["tokens"].combine_chunks()
-        flat, ends = tokens.flatten().tolist() if encoded.num_rows else [], np.cumsum(tokens.value_lengths()).tolist() if encoded.num_rows else []
-        known, start = {}, 0
-        for unit, end in zip(encoded["unit"].to_pylist(), ends):
-            ids = flat[start:end]
-            known[unit] = ids if min(ids) >= 0 else [i for t in ids for i in ([t] if t >= 0 else character(chr(-t)))]
-            start = end
-        out = []
-        for text in rows["text"]:
-            units = split(text.as_py())
-            for unit in units:
-                if unit not in known:
-                    known[unit] = [i for c in unit for i in character(c)]
-            out.append(np.fromiter(chain.from_iterable(map(known.__getitem__, units)), np.int32))
-        sizes = np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate([np.zeros(0, np.int32), *out])))
-        return pa.table({"doc_id": rows["doc_id"], "ids": ids})
-
-    wanted = chunked.groupBy("chunk").applyInArrow(distinct, "chunk long, unit string").repartition("unit")
-    encoded = encode_units(wanted.select("unit").distinct(), table, model)
-    back = wanted.join(encoded, "unit").select("chunk", "unit", "tokens")
-    return chunked.groupBy("chunk").cogroup(back.groupBy("chunk")).applyInArrow(assemble, "doc_id long, ids array<int>")
+    known = docs.sparkSession.sparkContext.broadcast(unit_table(own.select("text"), table))
+
+    def encode(batches):
+        encoder = table.encoder(known.value)
+        for batch in slices(batches, "text"):
+            ids, bounds = encoder.encode(_prefixed(batch["text"]))
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
+
+    return own.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, table: PieceTable, ids_col: str = "ids") -> DataFrame:
