@@ -29,9 +29,9 @@ from merchlens.sources.tables import read_table
 
 SPACE = "\u2581"
 #: Most units in the table that every task gets (about 20 bytes each).
-TABLE_UNITS = 2_000_000
+TABLE_UNITS = 1_000_000
 #: Distinct units that a task counts before it passes the counts on.
-COUNTED = 300_000
+COUNTED = 150_000
 
 #: Carriage returns end pieces such as ");\r", so they count as marks here.
 UNIT_SPACE, UNIT_MARK = IS_SPACE.copy(), MARK.copy()
@@ -44,6 +44,9 @@ class PieceTable(NamedTuple):
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
     texts: list[bytes]
+    #: Characters of the longest piece, and the score of a character that is no piece (below every piece).
+    longest: int
+    unknown: float
     model: str = "bpe"
 
     @classmethod
@@ -63,21 +66,13 @@ class PieceTable(NamedTuple):
             else:
                 pieces[piece] = (i, library.get_score(i))
                 texts.append(piece.replace(SPACE, " ").encode())
-        table = cls(pieces, byte_ids, texts, model)
+        lowest = min((score for _, score in pieces.values()), default=0.0)
+        table = cls(pieces, byte_ids, texts, max(map(len, pieces), default=1), lowest - 10, model)
         data, offsets = text_bytes(pa.array([p.replace(SPACE, " ") for p in pieces]))
         if len(table.encoder().pieces(data, offsets)[0]) != len(pieces):
             raise ValueError("the model has pieces that cross words")
         return table
 
-    @property
-    def longest(self) -> int:
-        return max(map(len, self.pieces), default=1)
-
-    @property
-    def unknown(self) -> float:
-        """Score of a character that is no piece: below every piece."""
-        return min((score for _, score in self.pieces.values()), default=0.0) - 10
-
     def encoder(self, known: tuple | None = None) -> PieceEncoder:
         return PieceEncoder(lambda units: [self.fold(u) for u in units], "", UNIT_SPACE, UNIT_MARK, known)
 
