@@ -29,7 +29,7 @@ from merchlens.sources.tables import read_table
 
 SPACE = "\u2581"
 #: Most units in the table that every task gets (about 20 bytes each).
-TABLE_UNITS = 1_000_000
+TABLE_UNITS = 500_000
 #: Distinct units that a task counts before it passes the counts on.
 COUNTED = 150_000
 
@@ -73,6 +73,11 @@ class PieceTable(NamedTuple):
             raise ValueError("the model has pieces that cross words")
         return table
 
+    @property
+    def shortest(self) -> int:
+        """Characters of the shortest piece that folding looks up."""
+        return 2 if self.model == "bpe" else 1
+
     def encoder(self, known: tuple | None = None) -> PieceEncoder:
         return PieceEncoder(lambda units: [self.fold(u) for u in units], "", UNIT_SPACE, UNIT_MARK, known)
 
@@ -80,18 +85,22 @@ class PieceTable(NamedTuple):
         """A piece's id, or the ids of the bytes of a character that is no piece."""
         return [self.pieces[token][0]] if token in self.pieces else [self.byte_ids[b] for b in token.encode()]
 
+    def decode(self, ids: list[int]) -> str:
+        """The text of some ids; bytes that are no UTF-8 become replacement characters."""
+        return b"".join(map(self.texts.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
+
     def fold(self, unit: str) -> list[int]:
         """Ids of one unit, as the table's folds give them."""
-        unit, size, longest = unit.replace(" ", SPACE), len(unit), self.longest
+        unit, size, pieces = unit.replace(" ", SPACE), len(unit), self.pieces
         edges = [
-            (-self.pieces[unit[a:b]][1], a, b)
-            for a in range(size) for b in range(a + 1, min(size, a + longest) + 1) if unit[a:b] in self.pieces
+            (-pieces[unit[a:b]][1], a, b)
+            for a in range(size) for b in range(a + self.shortest, min(size, a + self.longest) + 1) if unit[a:b] in pieces
         ]
         if self.model == "bpe":
             after = [*range(1, size + 1), size]
             alive = [True] * (size + 1)
             for _, a, b in sorted(edges):
-                if b > a + 1 and alive[a] and after[a] < b and after[after[a]] == b:
+                if alive[a] and after[a] < b and after[after[a]] == b:
                     alive[after[a]] = False
                     after[a] = b
             starts = [a for a in range(size) if alive[a]] + [size]
@@ -105,12 +114,13 @@ class PieceTable(NamedTuple):
 
 
 def _edges(units: DataFrame, table: PieceTable) -> DataFrame:
-    """``unit`` and ``edges``: every piece of two or more characters in it, as start, end, id and score."""
+    """``unit`` and ``edges``: every piece in it, as start, end, id and score; merging needs none of one character."""
     spark = units.sparkSession
-    known = spark.createDataFrame([(p, *found) for p, found in table.pieces.items() if len(p) > 1], "piece string, id int, score double")
+    shortest = table.shortest
+    known = spark.createDataFrame([(p, *found) for p, found in table.pieces.items() if len(p) >= shortest], "piece string, id int, score double")
     size = F.char_length("unit")
-    starts = units.where(size > 1).withColumn("start", F.explode(F.sequence(F.lit(1), size - 1)))
-    spans = starts.withColumn("length", F.explode(F.sequence(F.lit(2), F.least(F.lit(table.longest), size - F.col("start") + 1))))
+    starts = units.where(size >= shortest).withColumn("start", F.explode(F.sequence(F.lit(1), size - shortest + 1)))
+    spans = starts.withColumn("length", F.explode(F.sequence(F.lit(shortest), F.least(F.lit(table.longest), size - F.col("start") + 1))))
     # The piece table is the model's vocabulary, tens of thousands of rows at any corpus size.
     matched = spans.withColumn("piece", F.substring("unit", F.col("start"), F.col("length"))).join(F.broadcast(known), "piece")
     edge = F.struct((-F.col("score")).alias("rank"), "start", (F.col("start") + F.col("length")).alias("end"), "id")
@@ -226,8 +236,13 @@ def unit_table(texts: DataFrame, table: PieceTable) -> tuple:
     return hashes[order], first[order].astype(np.int32), sizes[order].astype(np.int32), lists.flatten().to_numpy().astype(np.uint32)
 
 
-def encode_texts(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids`` of every row; a null or empty text has no ids."""
+def encode_texts(
+    docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False
+) -> DataFrame:
+    """``doc_id`` and ``ids`` of every row; a null or empty text has no ids.
+
+    ``with_text`` adds ``decoded``, the text that the ids stand for.
+    """
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     known = docs.sparkSession.sparkContext.broadcast(unit_table(own.select("text"), table))
 
@@ -236,22 +251,20 @@ def encode_texts(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", tex
         for batch in slices(batches, "text"):
             ids, bounds = encoder.encode(_prefixed(batch["text"]))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
+            out = {"doc_id": batch["doc_id"], "ids": lists}
+            if with_text:
+                out["decoded"] = pa.array([table.decode(ids[a:b].tolist()) for a, b in zip(bounds, bounds[1:])], pa.string())
+            yield pa.record_batch(out)
 
-    return own.mapInArrow(encode, "doc_id long, ids array<int>")
+    return own.mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * with_text)
 
 
 def decode_ids(encoded: DataFrame, table: PieceTable, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with the ``decoded`` text of its ids; bytes that are no UTF-8 become replacement characters."""
-    held = encoded.sparkSession.sparkContext.broadcast(table.texts)
+    """``encoded`` with the ``decoded`` text of its ids, null for null ids."""
 
     @F.arrow_udf("string")
     def decoded(column: pa.Array) -> pa.Array:
-        texts = held.value
-        return pa.array([
-            None if ids is None else b"".join(map(texts.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
-            for ids in (x.values.tolist() if x.is_valid else None for x in column)
-        ], pa.string())
+        return pa.array([None if not ids.is_valid else table.decode(ids.values.tolist()) for ids in column], pa.string())
 
     return encoded.withColumn("decoded", decoded(F.col(ids_col)))
 
@@ -259,7 +272,7 @@ def decode_ids(encoded: DataFrame, table: PieceTable, ids_col: str = "ids") -> D
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of every document and the digest of the text that they decode to."""
     table = PieceTable.read(TokenizerFile.read(tokenizer_path("piece_bpe_32k.model", tokenizer_dir)))
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), table)
-    return decode_ids(encoded, table).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, table, with_text=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
