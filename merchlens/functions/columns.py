@@ -42,11 +42,6 @@ def trim_cast(text: str | Column, to_type: str) -> Column:
     return F.trim(_col(text)).cast(to_type)
 
 
-def concat_fields(sep: str, *cols: str | Column) -> Column:
-    """Join fields with a separator (pair keys, output lines)."""
-    return F.concat_ws(sep, *[_col(c) for c in cols])
-
-
 def render_array(arr: str | Column, brackets: bool = True) -> Column:
     """``[a,b,c]`` (or ``a,b,c``) text of an array, in its element order."""
     body = F.array_join(_col(arr).cast("array<string>"), ",")
@@ -73,12 +68,6 @@ def exact_mean(x: str | Column) -> Column:
     return F.try_divide(F.sum(_col(x)).cast("double"), F.count(_col(x)).cast("double"))
 
 
-def unit_hash(c: str | Column) -> Column:
-    """A deterministic pseudo-random number in ``[0, 1)`` derived from a key."""
-    modulus = 2**31 - 1
-    return F.pmod(F.xxhash64(_col(c)), F.lit(modulus)).cast("double") / float(modulus)
-
-
 # Storage layout of Spark ML's vector type: type 0 marks a sparse vector.
 _VECTOR_JSON_SCHEMA = T.StructType([T.StructField("v", VectorUDT())])
 

@@ -1,13 +1,10 @@
-"""Approximate counts: HyperLogLog reach and sampled merchant affinity.
+"""Approximate distinct counts by HyperLogLog sketches.
 
 Distinct counts use Spark's mergeable HLL sketches (``hll_sketch_agg``):
 each task folds its rows into a fixed-size sketch before the shuffle, so a
 merchant with a third of all rows costs one small sketch per task.  Small
 sets stay exact in the sketch's list mode, and ``lg_k`` sets the relative
 standard error, about ``1.04 / sqrt(2 ** lg_k)``.
-
-Every estimate here is deterministic for a given input: sampling is by a
-hash of the customer id, not a random draw.
 """
 
 from __future__ import annotations
@@ -15,14 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchlens.functions.columns import unit_hash
-from merchlens.operators.activity import merchant_reach
-
-#: Customers sampled per merchant for approximate affinity.  A pair is
-#: counted exactly whenever one of its merchants has at most this many
-#: customers.
-AFFINITY_SAMPLE = 10_000
-
 
 def approx_reach(rows: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers per merchant (about 0.8% error at ``lg_k=14``)."""
@@ -36,51 +25,3 @@ def approx_customers(rows: DataFrame, lg_k: int = 16) -> DataFrame:
     return rows.agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("long").alias("n_customers_estimate")
     )
-
-
-def approx_affinity(pairs: DataFrame, sample: int = AFFINITY_SAMPLE) -> DataFrame:
-    """Affinity estimated from a per-merchant sample of customers.
-
-    Merchant ``a`` keeps a customer when ``hash(customer) < rate(a)``, with
-    ``rate(a) = min(1, sample / n(a))``; the same customers are kept by every
-    merchant with the same rate, so samples nest.  For a pair, the merchant
-    with fewer customers (ties: smaller id) is the sampled side:
-    ``shared(a, b) ~ |sampled customers of a who also use b| / rate(a)``.
-    Reaches are exact.  The estimate is exact when the smaller merchant has
-    at most ``sample`` customers; otherwise its relative standard error is
-    about ``sqrt(n(a) / (sample * shared))``.  Work is bounded by
-    ``merchants * sample * merchants per customer``, independent of how many
-    customers the data holds.  Both orders of each pair are emitted, the
-    diagonal with affinity 1.0 and other pairs capped at 0.5.
-    """
-    reach = merchant_reach(pairs).select(
-        "merchant_id", "reach", F.least(F.lit(1.0), F.lit(float(sample)) / F.col("reach")).alias("rate")
-    )
-    with_reach = pairs.join(reach, "merchant_id")
-    sampled = with_reach.where(unit_hash("customer_id") < F.col("rate")).select(
-        "customer_id",
-        F.col("merchant_id").alias("merchant_a"),
-        F.col("reach").alias("n_a"),
-        F.col("rate").alias("rate_a"),
-    )
-    other = with_reach.select("customer_id", F.col("merchant_id").alias("merchant_b"), F.col("reach").alias("n_b"))
-    smaller_side = (F.col("n_a") < F.col("n_b")) | (
-        (F.col("n_a") == F.col("n_b")) & (F.col("merchant_a") < F.col("merchant_b"))
-    )
-    hits = (
-        sampled.join(other, "customer_id")
-        .where(smaller_side)
-        .groupBy("merchant_a", "merchant_b", "n_a", "n_b", "rate_a")
-        .agg(F.count(F.lit(1)).alias("hits"))
-    )
-    affinity = F.least(
-        F.lit(0.5), (F.col("hits").cast("double") / F.col("rate_a")) / (F.col("n_a") + F.col("n_b")).cast("double")
-    )
-    forward = hits.select("merchant_a", "merchant_b", affinity.alias("affinity"))
-    backward = forward.select(
-        F.col("merchant_b").alias("merchant_a"), F.col("merchant_a").alias("merchant_b"), "affinity"
-    )
-    diagonal = reach.select(
-        F.col("merchant_id").alias("merchant_a"), F.col("merchant_id").alias("merchant_b"), F.lit(1.0).alias("affinity")
-    )
-    return forward.unionByName(backward).unionByName(diagonal)

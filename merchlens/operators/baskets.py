@@ -34,10 +34,6 @@ POPULATIONS = (*SEGMENTS, OVERALL)
 SUPPORT_GRID = (0.001, 0.0001, 0.00001, 0.000001)
 CONFIDENCE_GRID = (0.5, 0.6, 0.7, 0.75, 0.8)
 
-# Item ids of different populations are kept apart in one combined fit by
-# adding population_index << ITEM_BITS; item ids must lie in [0, 2**ITEM_BITS).
-ITEM_BITS = 40
-
 
 def monthly_baskets(rows: DataFrame, item_col: str = "merchant_id", keys: Sequence[str] = ()) -> DataFrame:
     """One basket per ``(keys, month_id, customer_id)``: sorted distinct non-null items."""
@@ -77,10 +73,12 @@ def basket_counts(spark: SparkSession, pop_baskets: DataFrame) -> DataFrame:
 
 def fit(baskets: DataFrame, min_support: float, min_confidence: float = 0.0,
         num_partitions: int | None = None) -> FPGrowthModel:
-    """Fit FP-growth on the ``items`` column (items must be distinct per basket)."""
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
+    """Fit FP-growth on the ``items`` column (items must be distinct per basket).
+
+    Mining is spread over ``num_partitions``, by default as many as shuffles have.
+    """
+    parts = num_partitions or int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence, numPartitions=parts)
     return fp.fit(baskets.select("items"))
 
 
@@ -144,48 +142,23 @@ def min_count(min_support: float, n: int) -> int:
     return int(math.ceil(float(min_support) * float(n)))
 
 
-def _tag_items(baskets: DataFrame, index: dict[str, int]) -> DataFrame:
-    idx = F.create_map(*[x for p, i in index.items() for x in (F.lit(p), F.lit(i))])
-    offset = F.shiftleft(idx[F.col("population")].cast("long"), ITEM_BITS)
-    limit = F.lit(1 << ITEM_BITS)
-    bad = F.exists("items", lambda x: (x < 0) | (x >= limit))
-    items = F.when(bad, F.raise_error(F.lit("item id outside the range of the combined fit"))).otherwise(
-        F.transform("items", lambda x: x + offset)
-    )
-    return baskets.select("population", items.alias("items"))
-
-
 def sweep_itemsets(
     pop_baskets: DataFrame, counts: dict[str, int], supports: Sequence[float], num_partitions: int | None = None
 ) -> DataFrame:
-    """Frequent itemsets of every population from one FP-growth fit.
+    """Frequent itemsets of every population, each mined at its own lowest support.
 
-    Items are tagged with their population, so no itemset mixes populations,
-    and the fit's single minimum count is the smallest one any population and
-    support need.  Returns ``(population, items, freq)`` holding every itemset
-    frequent for the lowest support of its population; finer cells are
-    filters on ``freq``.
+    Returns ``(population, items, freq)``; finer cells are filters on ``freq``.
     """
-    present = {p: n for p, n in counts.items() if n > 0}
-    if not present:
-        schema = "population string, items array<bigint>, freq bigint"
-        return pop_baskets.sparkSession.createDataFrame([], schema)
-    index = {p: i for i, p in enumerate(POPULATIONS)}
-    total = sum(present.values())
-    needed = min(min_count(s, n) for n in present.values() for s in supports)
-    # ceil(((needed - 0.5) / total) * total) == needed for needed >= 1.
-    fit_support = max(needed - 0.5, 0.0) / total
-    model = fit(_tag_items(pop_baskets.where(F.col("population").isin(*present)), index), fit_support,
-                num_partitions=num_partitions)
-    names = F.create_map(*[x for p, i in index.items() for x in (F.lit(i), F.lit(p))])
-    mask = F.lit((1 << ITEM_BITS) - 1)
-    sets = model.freqItemsets.select(
-        names[F.shiftright(F.col("items")[0], ITEM_BITS).cast("int")].alias("population"),
-        F.sort_array(F.transform("items", lambda x: x.bitwiseAND(mask))).alias("items"),
-        F.col("freq").cast("long").alias("freq"),
-    )
-    lowest = F.create_map(*[x for p, n in present.items() for x in (F.lit(p), F.lit(min(min_count(s, n) for s in supports)))])
-    return sets.where(F.col("freq") >= lowest[F.col("population")])
+    schema = "population string, items array<bigint>, freq bigint"
+    found = pop_baskets.sparkSession.createDataFrame([], schema)
+    for population, n in counts.items():
+        if n > 0:
+            needed = min(min_count(s, n) for s in supports)
+            # ceil(((needed - 0.5) / n) * n) == needed for needed >= 1.
+            own = pop_baskets.where(F.col("population") == population)
+            model = fit(own, max(needed - 0.5, 0.0) / n, num_partitions=num_partitions)
+            found = found.union(frequent_itemsets(model).select(F.lit(population), "items", "freq"))
+    return found
 
 
 def _grid_cells(supports: Sequence[float], confidences: Sequence[float]) -> list[tuple[float, float]]:

@@ -1,4 +1,4 @@
-"""Approximate jobs: sketch-based reach and customer counts, sampled affinity."""
+"""Approximate jobs: sketch-based reach and customer counts, and affinity alone."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from merchlens.operators import activity as act
 from merchlens.operators import approx
+from merchlens.operators.affinity import merchant_affinity
 from merchlens.plans.affinity import snapshot_pairs
 from merchlens.sources import tables
 from merchlens.sources.tables import LATEST_SNAPSHOT
@@ -24,8 +25,10 @@ def approx_customer_count(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_customers(rows)
 
 
-def approx_merchant_affinity(
-    spark: SparkSession, root: str, snapshot: str = LATEST_SNAPSHOT, sample: int = approx.AFFINITY_SAMPLE
-) -> DataFrame:
-    """Affinity of one snapshot estimated from per-merchant customer samples."""
-    return approx.approx_affinity(snapshot_pairs(spark, root, snapshot), sample)
+def approx_merchant_affinity(spark: SparkSession, root: str, snapshot: str = LATEST_SNAPSHOT) -> DataFrame:
+    """Affinity of one snapshot's merchant pairs, without the counts behind it.
+
+    Shared customers are counted exactly: pairs are summed where they arise, so
+    the count costs less than drawing samples that keep small overlaps accurate.
+    """
+    return merchant_affinity(snapshot_pairs(spark, root, snapshot)).select("merchant_a", "merchant_b", "affinity")

@@ -4,7 +4,7 @@ Writers never delete anything: they fail when the target exists.  A run whose
 output must be *replaced* is first written to a fresh staging folder next to
 the target; only once that write has succeeded is the staged folder moved
 into place, and any earlier output is moved aside to a sibling named
-``<target>.replaced-<id>`` rather than deleted.  Other runs' folders are never
+``_replaced-<id>-<name>``, which readers skip, rather than deleted.  Other runs' folders are never
 touched.
 """
 
@@ -60,11 +60,6 @@ def write_lines(df: DataFrame, line: Column | str, path: str) -> None:
     df.select(col.alias("value")).write.mode("errorifexists").text(path)
 
 
-def tsv_line(*cols: Column | str) -> Column:
-    """Fields joined by tabs, nulls as empty fields."""
-    return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), F.lit("")) for c in cols])
-
-
 class Files:
     """Folder operations on the session's Hadoop file system (local, HDFS, object stores)."""
 
@@ -105,7 +100,8 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Move a fully written ``staged`` folder to ``target``, keeping any old output aside."""
     fs = Files(spark)
     if fs.exists(target):
-        fs.rename(target, f"{target}.replaced-{uuid.uuid4().hex[:12]}")
+        folder, _, name = target.rstrip("/").rpartition("/")
+        fs.rename(target, f"{folder}/_replaced-{uuid.uuid4().hex[:12]}-{name}")
     fs.rename(staged, target)
 
 
@@ -132,11 +128,11 @@ def write_runs(
     exist), then each run's folder is moved into place; a run without lines
     gets an empty folder, so readers see an empty run, not a missing one.
     """
-    # One shuffle by run first, so each run is written by one task as one
-    # file rather than by every task as a file each.
+    # One shuffle by run first, so a run is one file rather than one of every
+    # task; rebalancing splits a run too large for one task over several.
     (
         lines.select("value", run_col)
-        .repartition(run_col)
+        .hint("rebalance", run_col)
         .write.mode("errorifexists")
         .partitionBy(run_col)
         .text(staging_root)

@@ -87,16 +87,3 @@ def merchant_map(spark: SparkSession, root: str) -> DataFrame:
 
 def merchants(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "merchants")
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table by name."""
-    return spark.table(name)
-
-
-def require_columns(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
-    """Fail early, with the missing names, when a frame lacks required columns."""
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns {missing}; have {df.columns}")
-    return df

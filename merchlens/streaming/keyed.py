@@ -63,9 +63,6 @@ class KeyedTable:
         snapshot = self._resolve(upto)
         snapshot.write.mode("append").parquet(f"{self.root}/_base/v={upto}")
 
-    def has_data(self) -> bool:
-        return self.files.exists(self.root)
-
     def _resolve(self, upto: int | None) -> DataFrame:
         log = self.spark.read.parquet(self.root)
         values = [c for c in log.columns if c not in (*self.keys, "batch_id")]

@@ -25,15 +25,16 @@ def test_customer_count_within_two_percent(spark, data_dir):
     assert abs(est - exact) <= 0.02 * exact
 
 
-def test_sampled_affinity_laws(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
-    exact = {(a, b): (shared, affinity) for a, b, shared, _, affinity in duck(root, A.MERCHANT_AFFINITY_SQL)}
-    # A small sample forces estimates for the larger merchants.
-    got = {(r.merchant_a, r.merchant_b): r.affinity for r in P.approx_merchant_affinity(spark, root, sample=150).collect()}
-    assert set(got) <= set(exact)
-    for (a, b), value in got.items():
-        assert got[(b, a)] == value
-        assert value == 1.0 if a == b else 0.0 <= value <= 0.5
-    for key, (shared, value) in exact.items():
-        if shared >= 100:
-            assert key in got and abs(got[key] - value) <= 0.1 * value
+def test_affinity_of_large_merchants_with_small_overlaps(spark, tmp_path):
+    """Three merchants of 30,000 customers each; neighbours share 100 and 150 of them."""
+    spans = ((1, 0), (2, 29_900), (3, 59_750))
+    rows = None
+    for merchant, start in spans:
+        own = spark.range(start, start + 30_000).selectExpr(
+            "id AS customer_id", f"CAST({merchant} AS BIGINT) AS merchant_id", "1L AS txn_count",
+            "CAST(1 AS DECIMAL(18,2)) AS txn_amount", "'20241231' AS snapshot_dt",
+        )
+        rows = own if rows is None else rows.union(own)
+    rows.write.parquet(str(tmp_path / "store_activity.parquet"))
+    got = {(r.merchant_a, r.merchant_b): r.affinity for r in P.approx_merchant_affinity(spark, str(tmp_path)).collect()}
+    assert got == {(1, 1): 1.0, (2, 2): 1.0, (3, 3): 1.0, **{p: 100 / 60_000 for p in ((1, 2), (2, 1))}, **{p: 150 / 60_000 for p in ((2, 3), (3, 2))}}

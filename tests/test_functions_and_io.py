@@ -99,7 +99,7 @@ def test_publish_replaces_one_run_and_keeps_the_old_output(spark):
     sinks.write_runs(spark, again, "run", {0: targets[0]}, sinks.new_staging_dir(root))
     assert [r[0] for r in spark.read.text(targets[0]).collect()] == ["z"]
     assert [r[0] for r in spark.read.text(targets[1]).collect()] == ["y"]
-    aside = [d for d in os.listdir(f"{root}/A") if d.startswith("run0.replaced-")]
+    aside = [d for d in os.listdir(f"{root}/A") if d.startswith("_replaced-") and d.endswith("-run0")]
     assert len(aside) == 1
 
 
