@@ -28,11 +28,13 @@ from merchlens.sources.tables import read_table
 #: Ratio of the largest to the smallest set size in a band.
 BAND_RATIO = 1.3
 #: Shingles of one comparison block; a larger candidate group is compared block by block.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 #: Texts sampled for common shingles, and in how many of them a shingle is common.
 SAMPLE_ROWS, COMMON_FROM = 8000, 3
+#: Sets whose parts a task links before it sends them on.
+LOCAL_ROWS = 2500
 #: Sketch parts joined by one task.
-BUCKET_KEYS = 2_000_000
+BUCKET_KEYS = 1_000_000
 
 
 class Similarity:
@@ -167,7 +169,7 @@ def _linked_by_parts(classes: DataFrame, total: int) -> DataFrame:
     buckets = total // BUCKET_KEYS + 1
 
     def local(batches):
-        for batch in batches:
+        for batch in (whole.slice(at, LOCAL_ROWS) for whole in batches for at in range(0, whole.num_rows, LOCAL_ROWS)):
             lists = batch["keys"]
             keys, nodes, links = _stars(
                 lists.flatten().to_numpy().view(np.uint64), np.repeat(batch["node"].to_numpy(), lists.value_lengths().to_numpy())

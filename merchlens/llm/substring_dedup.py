@@ -23,7 +23,7 @@ from merchlens.sources.tables import read_table
 
 WINDOW = 20
 #: Text per chunk, and text whose window hashes share a bucket.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 CUT = "struct<n_words:bigint,n_removed:bigint,spans:array<struct<start:bigint,end:bigint>>>"
 
 

@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at a time, and bytes of text that one slice of a batch aims at.
-PIECE = 1 << 20
-SLICE_BYTES = 1 << 20
+PIECE = 1 << 19
+SLICE_BYTES = 1 << 19
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 #: One random odd number for each byte value; the second table folds A-Z to a-z.
