@@ -12,9 +12,6 @@ in bounded micro-batches, then stop; schedule them as often as needed.
 
 from __future__ import annotations
 
-import re
-import time
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +19,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from merchlens.functions.columns import month_key, parse_txn_date
 from merchlens.operators import affinity as aff
-from merchlens.sources import sinks
 from merchlens.sources.tables import CARD_TXNS_SCHEMA
-from merchlens.streaming.keyed import KeyedTable
+from merchlens.streaming.keyed import BatchFolders, KeyedTable
 
 #: Files taken per micro-batch.
 FILES_PER_BATCH = 4
@@ -52,35 +48,6 @@ def _run(query) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-#: Trigger interval of jobs that must also run watermark-only batches.
-TIMER_SECONDS = 0.5
-TIMER_TRIGGER = f"{int(TIMER_SECONDS * 1000)} milliseconds"
-
-
-def _drain(query, quiet_triggers: int = 4) -> None:
-    """Process everything landed, then the batches that only fire event-time timeouts.
-
-    ``availableNow`` stops after the last batch with data, but state that
-    expires on the watermark needs one more (data-free) batch.  With a
-    processing-time trigger the engine runs that batch by itself; the query
-    is stopped once several trigger intervals pass without a new batch.
-    """
-    query.processAllAvailable()
-    interval = TIMER_SECONDS
-    last, quiet = None, 0
-    while quiet < quiet_triggers:
-        time.sleep(interval)
-        if query.exception() is not None:
-            raise RuntimeError(f"streaming query failed: {query.exception()}")
-        progress = query.lastProgress
-        batch = progress["batchId"] if progress else None
-        quiet = quiet + 1 if batch == last and not query.status["isTriggerActive"] else 0
-        last = batch
-    query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-
-
 def classify(stream: DataFrame, merchant_map: DataFrame) -> DataFrame:
     """Attach the mapped merchant id, the parsed day and a rejection ``reason`` (null if valid).
 
@@ -191,108 +158,67 @@ def _close_column(month: F.Column) -> F.Column:
     return F.to_timestamp_ntz(F.date_add(first_of_next, CLOSE_AFTER_DAYS).cast("string"))
 
 
-BASKET_SCHEMA = "month_id int, customer_id long, items array<long>, n_items int"
-
-
-BASKET_STATE_SCHEMA = "customers array<long>, merchants array<long>, close_ms long"
+#: Stands for the posting clock before the first line.
+CLOCK_START = "0001-01-01 00:00:00"
 
 
 def stream_monthly_baskets(
-    spark: SparkSession,
-    landing: str,
-    merchant_map: DataFrame,
-    out_root: str,
-    checkpoint_root: str,
-    watermark_delay: str = "0 seconds",
-    state_buckets: int = 64,
+    spark: SparkSession, landing: str, merchant_map: DataFrame, out_root: str, checkpoint: str
 ) -> tuple[str, str]:
-    """Monthly baskets, each emitted once after its month closes; late lines quarantined.
-
-    A line is late when it was posted at or after its month's close
-    (``CLOSE_AFTER_DAYS`` after the month ends, in ``posted_at``'s clock).
-    The watermark follows ``posted_at``.  Open months are kept in state per
-    ``(month, customer bucket)`` as distinct (customer, merchant) pairs; once
-    the watermark passes a month's close, each bucket emits its customers'
-    baskets to a file sink and drops its state.  ``state_buckets`` spreads a
-    month over that many state groups: raise it with the number of customers
-    so each group's state stays small.  ``watermark_delay`` bounds how far
-    out of ``posted_at`` order files may land.
+    """Monthly baskets, each published once after its month closes; returns the folders of baskets and late lines.
+
+    A month closes ``CLOSE_AFTER_DAYS`` after it ends, in ``posted_at``'s own
+    clock, and is published by the batch in which the latest ``posted_at``
+    seen so far reaches its close.  Files may land in any order: a mapped line
+    is kept whenever it lands before its month is published.  Every other
+    mapped line goes to the late lines with a ``reason``: posted at or after
+    the close, posted in time but landed after publication, or without a date.
+
+    Each batch stores its on-time customer-merchant pairs by month, so a month
+    is built by one grouping over its own pairs, and published months are not
+    read again.  All folders of a batch are written once; a replayed batch
+    finds them and decides from the clock before it, as it did the first time.
     """
-
-    # Defined here so Python workers receive it by value, not by module name.
-    def basket_state(key, frames, state):
-        """Collect a bucket's pairs for an open month; emit its baskets once the month closes."""
-        month_id = key[0]
-        if state.hasTimedOut:
-            customers, merchants, _ = state.get
-            state.remove()
-            pairs = pd.DataFrame({"customer_id": customers, "merchant_id": merchants})
-            if pairs.empty:
-                return
-            lists = pairs.sort_values("merchant_id").groupby("customer_id")["merchant_id"].agg(list)
-            yield pd.DataFrame(
-                {
-                    "month_id": month_id,
-                    "customer_id": lists.index.astype("int64"),
-                    "items": lists.to_list(),
-                    "n_items": [len(x) for x in lists],
-                }
-            )
-            return
-        parts, close_ms = [], None
-        if state.exists:
-            customers, merchants, close_ms = state.get
-            parts.append(pd.DataFrame({"customer_id": customers, "merchant_id": merchants}))
-        for frame in frames:
-            parts.append(frame[["customer_id", "merchant_id"]])
-            close_ms = int(frame["close_ms"].iloc[0])
-        pairs = pd.concat(parts, ignore_index=True).drop_duplicates()
-        state.update((pairs["customer_id"].tolist(), pairs["merchant_id"].tolist(), int(close_ms)))
-        state.setTimeoutTimestamp(int(close_ms))
-
-    lines = _mapped_lines(feed_stream(spark, landing), merchant_map).withColumn("month_id", month_key("txn_date"))
-    lines = lines.withColumn("close_at", _close_column(F.col("month_id")))
-    # Event time needs the zone-aware type; the close moves with it, so the
-    # two stay comparable whatever the session time zone.  The watermark is
-    # taken over every line, late ones included, so it follows the feed's
-    # posting clock.
-    timed = lines.select(
-        "month_id",
-        "customer_id",
-        "merchant_id",
-        F.col("posted_at").cast("timestamp").alias("event_time"),
-        F.col("close_at").cast("timestamp").alias("close_time"),
-    ).withWatermark("event_time", watermark_delay)
-    on_time = timed.where(F.col("event_time") < F.col("close_time")).select(
-        "month_id",
-        F.pmod(F.xxhash64("customer_id"), F.lit(state_buckets)).alias("bucket"),
-        "customer_id",
-        "merchant_id",
-        "event_time",
-        F.unix_millis("close_time").alias("close_ms"),
-    )
-    baskets = on_time.groupBy("month_id", "bucket").applyInPandasWithState(
-        basket_state, BASKET_SCHEMA, BASKET_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    pairs, baskets, late, clock = (
+        BatchFolders(spark, f"{out_root}/{name}", "batch_id") for name in ("pairs", "baskets", "late", "clock")
     )
-    q1 = (
-        baskets.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{out_root}/baskets")
-        .option("checkpointLocation", f"{checkpoint_root}/baskets")
-        .trigger(processingTime=TIMER_TRIGGER)
-        .start()
-    )
-    _drain(q1)
-    late = lines.where(F.col("posted_at") >= F.col("close_at")).drop("close_at")
-    q2 = (
-        late.writeStream.format("parquet")
-        .option("path", f"{out_root}/late")
-        .option("checkpointLocation", f"{checkpoint_root}/late")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        earlier = [n for n in clock.numbers() if n < batch_id]
+        before = spark.read.parquet(clock.path(earlier[-1])).first()["seen"] if earlier else CLOCK_START
+        seen = max(before, batch.agg(F.max("posted_at").cast("string")).first()[0] or before)
+        published, due = (F.lit(at).cast("timestamp_ntz") for at in (before, seen))
+
+        lines = _mapped_lines(batch, merchant_map).withColumn("month_id", month_key("txn_date"))
+        close = _close_column(F.col("month_id"))
+        reason = (
+            F.when(close.isNull() | F.col("posted_at").isNull(), "missing txn_date or posted_at")
+            .when(F.col("posted_at") >= close, "posted after the close")
+            .when(close <= published, "landed after publication")
+        )
+        lines = lines.withColumn("reason", reason)
+        late.write_once(lines.where("reason is not null"), batch_id)
+        on_time = lines.where("reason is null").select("month_id", "customer_id", "merchant_id").distinct()
+        pairs.write_once(on_time.hint("rebalance", "month_id"), batch_id, ["month_id"])
+
+        stored = spark.read.schema("customer_id long, merchant_id long, batch_id long, month_id int").parquet(pairs.root)
+        closing = stored.where((F.col("batch_id") <= batch_id) & (close > published) & (close <= due))
+        items = F.sort_array(F.collect_set("merchant_id"))
+        built = closing.groupBy("month_id", "customer_id").agg(items.alias("items")).withColumn("n_items", F.size("items"))
+        baskets.write_once(built, batch_id)
+        clock.write_once(spark.range(1).select(F.lit(seen).alias("seen")), batch_id)
+        batch.unpersist()
+
+    query = (
+        feed_stream(spark, landing)
+        .writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    _run(q2)
-    return f"{out_root}/baskets", f"{out_root}/late"
+    _run(query)
+    return baskets.root, late.root
 
 
 def stream_merchant_reach(
@@ -340,27 +266,14 @@ class PairCounts:
 
     def __init__(self, spark: SparkSession, root: str, base_every: int = 20):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.base_every = base_every
-        self.files = sinks.Files(spark)
-
-    def _committed(self, folder: str, prefix: str) -> list[int]:
-        return sorted(
-            int(name[len(prefix):])
-            for name in self.files.names(f"{self.root}/{folder}")
-            if re.fullmatch(prefix + r"[0-9]+", name) and self.files.exists(f"{self.root}/{folder}/{name}/_SUCCESS")
-        )
-
-    def _write_once(self, df: DataFrame, folder: str, name: str) -> None:
-        target = f"{self.root}/{folder}/{name}"
-        if self.files.exists(f"{target}/_SUCCESS"):
-            return
-        attempt = sinks.new_staging_dir(f"{self.root}/{folder}")
-        df.write.mode("errorifexists").parquet(attempt)
-        sinks.publish(self.spark, attempt, target)
+        self.deltas = BatchFolders(spark, f"{root}/deltas", "batch")
+        self.bases = BatchFolders(spark, f"{root}/counts", "v")
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Add one batch of ``(customer_id, new_merchants, old_merchants)`` rows."""
+        # Read twice below; kept, so the stateful step that makes it runs once.
+        changes = changes.persist()
         with_new = changes.select(
             F.explode("new_merchants").alias("merchant_a"),
             F.concat("new_merchants", "old_merchants").alias("others"),
@@ -372,15 +285,16 @@ class PairCounts:
         delta = forward.unionByName(backward).groupBy("merchant_a", "merchant_b").agg(
             F.count(F.lit(1)).alias("shared_customers")
         )
-        self._write_once(delta, "deltas", f"batch={batch_id}")
+        self.deltas.write_once(delta, batch_id)
+        changes.unpersist()
         if self.base_every and batch_id > 0 and batch_id % self.base_every == 0:
-            self._write_once(self._counts_upto(batch_id), "counts", f"v={batch_id}")
+            self.bases.write_once(self._counts_upto(batch_id), batch_id)
 
     def _counts_upto(self, upto: int | None) -> DataFrame:
-        bases = [v for v in self._committed("counts", "v=") if upto is None or v <= upto]
-        deltas = [d for d in self._committed("deltas", "batch=") if (not bases or d > bases[-1]) and (upto is None or d <= upto)]
-        parts = [self.spark.read.parquet(f"{self.root}/counts/v={bases[-1]}")] if bases else []
-        parts += [self.spark.read.parquet(f"{self.root}/deltas/batch={d}") for d in deltas]
+        bases = [v for v in self.bases.numbers() if upto is None or v <= upto]
+        deltas = [d for d in self.deltas.numbers() if (not bases or d > bases[-1]) and (upto is None or d <= upto)]
+        parts = [self.spark.read.parquet(self.bases.path(bases[-1]))] if bases else []
+        parts += [self.spark.read.parquet(self.deltas.path(d)) for d in deltas]
         if not parts:
             return self.spark.createDataFrame([], "merchant_a bigint, merchant_b bigint, shared_customers bigint")
         rows = parts[0]

@@ -28,7 +28,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlens.sources.sinks import Files
+from merchlens.sources.sinks import Files, new_staging_dir, publish
+
+
+class BatchFolders:
+    """Folders ``<root>/<name>=<n>``, each written once.
+
+    A folder is written under a staging name and moved into place when
+    complete, so readers never see a part of it and a replayed batch, which
+    finds it there, leaves it alone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.name = name
+        self.files = Files(spark)
+
+    def path(self, number: int) -> str:
+        return f"{self.root}/{self.name}={number}"
+
+    def numbers(self) -> list[int]:
+        """Numbers of the complete folders, ascending."""
+        found = (re.fullmatch(rf"{self.name}=([0-9]+)", entry) for entry in self.files.names(self.root))
+        return sorted(n for n in (int(m[1]) for m in found if m) if self.files.exists(f"{self.path(n)}/_SUCCESS"))
+
+    def write_once(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
+        if not self.files.exists(f"{self.path(number)}/_SUCCESS"):
+            staged = new_staging_dir(self.root)
+            rows.write.partitionBy(*partition_by).parquet(staged)
+            publish(self.spark, staged, self.path(number))
 
 
 class KeyedTable:

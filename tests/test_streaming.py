@@ -129,3 +129,31 @@ def test_closed_month_baskets_and_late_lines(spark, data_dir):
     assert_same_rows(spark.read.parquet(baskets).select("month_id", "customer_id", "items", "n_items"), root, sql)
     late_rows = spark.read.parquet(late)
     assert late_rows.count() > 0
+
+
+def test_lines_landing_out_of_order_are_kept_or_quarantined(spark):
+    """Made-up lines: each ends in its month's basket or, with a reason, among the late lines."""
+    base = tempfile.mkdtemp(prefix="merchlens-order-")
+    mm = spark.createDataFrame([("k1", 1), ("k2", 2), ("k3", 3)], "merchant_key string, merchant_id long")
+    files = [
+        [("k1", "2024-01-05", "2024-01-06"), ("k1", "2024-02-05", "2024-02-20")],
+        # Posted before the last file's newest line, but January is still open.
+        [("k2", "2024-01-07", "2024-01-08")],
+        # Posted after January's close, which publishes January.
+        [("k1", "2024-03-01", "2024-03-02"), ("k3", "2024-01-09", "2024-03-02"), ("k3", "2024-02-09", None)],
+        # In time by its posting, but January is out.
+        [("k3", "2024-01-10", "2024-01-11"), ("k1", "2024-06-01", "2024-06-02")],
+    ]
+    for number, lines in enumerate(files):
+        rows = spark.createDataFrame([(7, *line) for line in lines], "customer_id long, merchant_key string, txn_date string, posted string")
+        typed = [
+            (F.to_timestamp_ntz("posted") if f.name == "posted_at" else F.col(f.name) if f.name in rows.columns else F.lit(None))
+            .cast(f.dataType).alias(f.name)
+            for f in feed.CARD_TXNS_SCHEMA
+        ]
+        rows.select(*typed).write.parquet(f"{base}/landing/{number}")
+        baskets, late = feed.stream_monthly_baskets(spark, f"{base}/landing/*", mm, f"{base}/out", f"{base}/ckpt")
+    got = {r.month_id: r["items"] for r in spark.read.parquet(baskets).collect()}
+    assert got == {202401: [1, 2], 202402: [1], 202403: [1]}
+    reasons = sorted((r.txn_date, r.reason) for r in spark.read.parquet(late).collect())
+    assert reasons == [("2024-01-09", "posted after the close"), ("2024-01-10", "landed after publication"), ("2024-02-09", "missing txn_date or posted_at")]
