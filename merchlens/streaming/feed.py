@@ -1,7 +1,6 @@
 """Streaming jobs over the transaction feed.
 
-The feed arrives as Parquet files in a landing folder, in the order lines
-were posted.  Every job reads it with the feed's declared schema through
+The feed arrives as Parquet files in a landing folder.  Every job reads it with the feed's declared schema through
 Structured Streaming, keeps its progress in a checkpoint folder, and can be
 stopped and resumed: a resumed run continues with the files it has not yet
 processed and never applies a micro-batch twice.
