@@ -27,26 +27,31 @@ CHUNK_BYTES = 8 << 20
 CUT = "struct<n_words:bigint,n_removed:bigint,spans:array<struct<start:bigint,end:bigint>>>"
 
 
-def _chunk_starts(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Ids at which a new chunk begins (8 bytes per CHUNK_BYTES of text), and the text's size."""
+def _chunk_starts(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[np.ndarray, int]:
+    """Ids at which a new chunk begins, and the text's size.
 
-    def marks(batches):
-        before = 0
+    Tasks report the first id and the size of runs of half a chunk at most (a
+    longer text comes alone); the runs of all tasks are then joined to chunks,
+    so a chunk's size does not depend on how many partitions there are.
+    """
+
+    def runs(batches):
         for batch in batches:
-            ends = before + np.cumsum(batch["size"].to_numpy())
-            steps = np.flatnonzero(np.diff(ends // CHUNK_BYTES, prepend=before // CHUNK_BYTES))
-            yield pa.record_batch({"id": batch["id"].take(pa.array(steps)), "size": pa.nulls(len(steps), pa.int64())})
-            before = int(ends[-1]) if len(ends) else before
-        yield pa.record_batch({"id": pa.array([None], pa.int64()), "size": pa.array([before], pa.int64())})
+            if batch.num_rows:
+                size = batch["size"].to_numpy()
+                firsts = np.flatnonzero(np.diff((np.cumsum(size) - size) // (chunk_bytes // 2), prepend=-1))
+                yield pa.record_batch({"id": batch["id"].take(pa.array(firsts)), "size": pa.array(np.add.reduceat(size, firsts))})
 
     rows = (
         docs.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
         .repartitionByRange("id")
         .sortWithinPartitions("id")
-        .mapInArrow(marks, "id long, size long")
+        .mapInArrow(runs, "id long, size long")
         .toPandas()
+        .sort_values("id")
     )
-    return np.unique(rows["id"].dropna().to_numpy(np.int64)), int(rows["size"].sum())
+    ids, size = rows["id"].to_numpy(np.int64), rows["size"].to_numpy(np.int64)
+    return np.unique(ids[np.diff((np.cumsum(size) - size) // chunk_bytes, prepend=0) > 0]), int(size.sum())
 
 
 def _pack(hashes: np.ndarray) -> bytes:

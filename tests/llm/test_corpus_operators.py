@@ -73,6 +73,13 @@ def test_repeated_windows_equal_brute_force(docs, texts):
     assert all(r.doc.n_words == "kept" for r in rows)  # a clashing column name stays the caller's
 
 
+def test_chunks_are_bounded_over_many_small_partitions(spark):
+    rows = spark.range(400).selectExpr("id", "repeat('x', 100) AS text")
+    starts, total = substring_dedup._chunk_starts(rows, chunk_bytes=4000)
+    sizes = [100 * (b - a) for a, b in zip([0, *starts], [*starts, 400])]
+    assert total == 40_000 and max(sizes) <= 6000 and len(sizes) >= 7
+
+
 def test_host_rules(docs, texts):
     rows = {r.doc.doc_id: r for r in host_rules.judge_documents(docs.withColumnRenamed("n_words", "other")).collect()}
     for i, text in texts.items():
