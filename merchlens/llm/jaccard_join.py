@@ -124,16 +124,18 @@ def _digest(shingles: np.ndarray) -> bytes:
 
 
 def _group_links(table: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links that span the linked sets of one candidate group (or of two blocks of it)."""
+    """Links between the known components of some sets, from each to the smallest one that the sets connect it with."""
     table = table.combine_chunks()
-    sets = {d: np.frombuffer(s, np.uint64) for d, s in zip(table["digest"].to_pylist(), table["shingles"].to_pylist())}
-    digests = sorted(sets, key=lambda d: (len(sets[d]), d))
-    lists = [sets[d] for d in digests]
+    sets = {d: (np.frombuffer(s, np.uint64), c) for d, s, c in zip(*(table[x].to_pylist() for x in ("digest", "shingles", "known")))}
+    digests = sorted(sets, key=lambda d: (len(sets[d][0]), d))
+    lists = [sets[d][0] for d in digests]
     sizes = np.array([len(x) for x in lists])
     parts = max(4, int(similarity.difference(2 * int(np.median(sizes)))))
     sketches = np.stack([parity_sketch(x, parts) for x in lists])
-    parent = np.arange(len(lists))
-    out = []
+    known = sorted({c for _, c in sets.values()})
+    number = {c: i for i, c in enumerate(known)}
+    own = np.array([number[sets[d][1]] for d in digests])
+    parent = own.copy()
     for i in range(len(lists) - 1):
         end = int(np.searchsorted(sizes, sizes[i] * 100 // similarity.percent, side="right"))
         near = i + 1 + np.flatnonzero(parent[i + 1 : end] != parent[i])
@@ -145,9 +147,24 @@ def _group_links(table: pa.Table, similarity: Similarity) -> pa.Table:
                 continue
             shared = len(np.intersect1d(lists[i], lists[j], assume_unique=True))
             if 100 * shared >= similarity.percent * (sizes[i] + sizes[j] - shared):
-                out.append((digests[i], digests[j]))
-                parent[parent == parent[j]] = parent[i]
-    return pa.table({"a": pa.array([x[0] for x in out], pa.binary()), "b": pa.array([x[1] for x in out], pa.binary())})
+                low, high = sorted((parent[i], parent[j]))
+                parent[parent == high] = low
+    links = sorted({(a, b) for a, b in zip(own.tolist(), parent.tolist()) if a != b})
+    return pa.table({"a": pa.array([known[a] for a, _ in links], pa.binary()), "b": pa.array([known[b] for _, b in links], pa.binary())})
+
+
+def _forest(links: np.ndarray) -> np.ndarray:
+    """As few links as connect the same nodes: from each node to the smallest that it is connected with."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    low = np.arange(len(nodes))
+    while (low[a] != low[b]).any():
+        least = np.minimum(low[a], low[b])
+        for end in (low[a], low[b]):
+            np.minimum.at(low, end, least)
+        while (low[low] != low).any():
+            low = low[low]
+    return np.stack([nodes, nodes[low]], axis=1)[nodes != nodes[low]]
 
 
 def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,6 +194,7 @@ def _linked_by_parts(classes: DataFrame, total: int) -> DataFrame:
             edges = np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
             cuts = np.searchsorted(keys, edges)
             rows = [(b, False, k.tobytes(), n.tobytes()) for b, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(nodes, cuts))) if len(k)]
+            links = _forest(links.reshape(-1, 2))
             if len(links):
                 rows.append((int(links[0, 0]) % buckets, True, links[:, 0].tobytes(), links[:, 1].tobytes()))
             kinds = (pa.int64(), pa.bool_(), pa.binary(), pa.binary())
@@ -186,7 +204,7 @@ def _linked_by_parts(classes: DataFrame, total: int) -> DataFrame:
         done, sent = (table.filter(flag) for flag in (table["linked"], pc.invert(table["linked"])))
         read = lambda rows, column, kind: np.frombuffer(b"".join(rows[column].to_pylist()), kind)
         links = _stars(read(sent, "keys", np.uint64), read(sent, "nodes", np.int64))[2].reshape(-1, 2)
-        links = np.concatenate([links, np.stack([read(done, "keys", np.int64), read(done, "nodes", np.int64)], axis=1)])
+        links = _forest(np.concatenate([links, np.stack([read(done, "keys", np.int64), read(done, "nodes", np.int64)], axis=1)]))
         return pa.table({"a": pa.array(links[:, 0], pa.int64()), "b": pa.array(links[:, 1], pa.int64())})
 
     # Sorted, a task that runs again after a lost executor forms the same batches and the same links.
@@ -233,7 +251,7 @@ def similar_documents(
     classes = sets.groupBy("digest").agg(F.min(F.struct("id", "keys")).alias("first")).select(_node().alias("node"), "first.keys")
     total = sets.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
     groups = components(_linked_by_parts(classes, total))
-    linked = components(_verified(own, firsts, groups, shingle, similarity))
+    linked = _verified(own, firsts, groups, shingle, similarity)
 
     members = firsts.join(linked, F.col("digest") == F.col("node"), "left").withColumn("component", F.coalesce("component", "digest"))
     lowest = linked.join(firsts, F.col("digest") == F.col("node")).groupBy("component").agg(F.min("first").alias("lowest"))
@@ -250,7 +268,13 @@ def _node():
 
 
 def _verified(own: DataFrame, firsts: DataFrame, groups: DataFrame, shingle: int, similarity: Similarity) -> DataFrame:
-    """Exact links within candidate groups, compared in blocks of bounded size."""
+    """``node`` and ``component`` of the sets that are linked exactly, compared within candidate groups.
+
+    A group too large for one task is cut into blocks.  The sets of each block
+    are linked first, then one set of each component found.  Sets outside the
+    group's largest component are at last compared with the whole group, so a
+    large group of copies is never compared with itself block by block.
+    """
     schema = "digest binary, shingles binary"
 
     def read(batches):
@@ -261,27 +285,51 @@ def _verified(own: DataFrame, firsts: DataFrame, groups: DataFrame, shingle: int
                 "shingles": pa.array([x.tobytes() for x in found], pa.binary()),
             })
 
-    members = checkpointed(
-        firsts.withColumn("node", _node()).join(groups, "node")
-        .select("digest", F.col("first").alias("id"), "n", F.col("component").alias("group"))
-    )
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    placed = members.join(blocks, "group").select(
-        "digest", "group", "blocks", F.pmod(F.xxhash64("digest"), "blocks").alias("block")
-    )
-    texts = own.join(members.select("id").distinct(), "id", "left_semi")
-    sets = texts.mapInArrow(read, schema).join(placed, "digest")
-    # Every pair of blocks meets once; a group of one block meets itself.
-    meets = sets.select(
-        "digest", "shingles", "group",
-        F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                              lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))).alias("pair"),
-    )
-
     def compare(table):
         return _group_links(table, similarity)
 
-    return meets.groupBy("group", "pair").applyInArrow(compare, "a binary, b binary")
+    def links(placed):
+        """Links among the sets that share a ``group`` and ``place``; ``known`` is a set's component so far."""
+        texts = own.join(placed.select("id").distinct(), "id", "left_semi")
+        sets = texts.mapInArrow(read, schema).join(placed.drop("id"), "digest")
+        return sets.groupBy("group", "place").applyInArrow(compare, "a binary, b binary")
+
+    def in_blocks(sets):
+        """``sets`` with a ``block`` of bounded size, of the ``blocks`` of their group."""
+        blocks = sets.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+        return sets.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
+
+    members = checkpointed(in_blocks(
+        firsts.withColumn("node", _node()).join(groups, "node")
+        .select("digest", F.col("first").alias("id"), "n", F.col("component").alias("group"))
+    ))
+    found = components(links(members.select("id", "digest", "group", F.col("block").alias("place"), F.col("digest").alias("known"))))
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return found
+
+    def with_known():
+        return large.join(found.select(F.col("node").alias("digest"), "component"), "digest", "left").withColumn(
+            "known", F.coalesce("component", "digest")
+        )
+
+    def joined(more):
+        return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+
+    heads = in_blocks(with_known().where("known = digest").drop("blocks", "block"))
+    found = joined(links(heads.select("id", "digest", "group", F.col("block").alias("place"), "known")))
+
+    sets = checkpointed(with_known())
+    held = sets.groupBy("group", "known").agg(F.sum("n").alias("held"))
+    main = held.groupBy("group").agg(F.max(F.struct("held", "known")).alias("main")).select("group", F.col("main.known").alias("main"))
+    rest = sets.join(main, "group").where("known != main").select("digest", "id", "n", "group", "known", F.col("blocks").alias("all"))
+    rest = checkpointed(in_blocks(rest))
+    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    # Every block of the group meets every block of the rest.
+    whole = sets.drop("blocks").join(rest.select("group", "blocks").distinct(), "group").withColumn("other", numbers("blocks"))
+    others = rest.withColumn("other", F.col("block")).withColumn("block", numbers("all"))
+    place = ("id", "digest", "group", F.struct("block", "other").alias("place"), "known")
+    return joined(links(whole.select(*place).union(others.select(*place))))
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import pyarrow as pa
+import numpy as np
 import pytest
 
 from merchlens.llm import (
@@ -57,6 +58,36 @@ def test_similar_documents_equals_brute_force(docs, texts):
     assert got == {i: (len(sets[i]), low[i]) for i in sets}
 
 
+def test_groups_larger_than_a_block_keep_every_link(spark, monkeypatch):
+    """One large group of near copies, a smaller one that resembles it, and a chain whose ends are far apart."""
+    rng = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(120)]
+
+    def copy(words, changes):
+        words = list(words)
+        for at in rng.integers(0, len(words), changes):
+            words[at] = f"x{rng.integers(10**6)}"
+        return words
+
+    other = base[:100] + [f"z{i}" for i in range(20)]
+    texts = [copy(base, 1) for _ in range(60)] + [copy(other, 1) for _ in range(15)]
+    texts += [[f"c{j}" for j in range(3 * i, 3 * i + 120)] for i in range(30)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    docs = spark.createDataFrame([rows[i] for i in rng.permutation(len(rows))], "doc_id long, text string")
+    whole = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()}
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 1000)
+    assert {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()} == whole
+
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in texts]
+    lowest = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]) and lowest[i] != lowest[j]:
+                low, high = sorted((lowest[i], lowest[j]))
+                lowest = [low if x == high else x for x in lowest]
+    assert whole == dict(enumerate(lowest))
+
+
 def test_repeated_windows_equal_brute_force(docs, texts):
     seen, want = set(), {}
     for i in sorted(texts):
