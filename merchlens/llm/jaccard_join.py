@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlens.llm.components import components
-from merchlens.llm.words import mix, slices, window_hashes, word_hashes
+from merchlens.llm.words import mix, pack, slices, unpack, window_hashes, word_hashes
 from merchlens.session import checkpointed
 from merchlens.sources.tables import read_table
 
 #: Ratio of the largest to the smallest set size in a band.
 BAND_RATIO = 1.3
 #: Shingles of one comparison block; a larger candidate group is compared block by block.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 4_000_000
 #: Texts sampled for common shingles, and in how many of them a shingle is common.
 SAMPLE_ROWS, COMMON_FROM = 8000, 3
 #: Sets whose parts a task links before it sends them on.
@@ -123,10 +123,16 @@ def _digest(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _group_links(table: pa.Table, similarity: Similarity) -> pa.Table:
+def _group_links(table: pa.Table, shingle: int, similarity: Similarity) -> pa.Table:
     """Links between the known components of some sets, from each to the smallest one that the sets connect it with."""
     table = table.combine_chunks()
-    sets = {d: (np.frombuffer(s, np.uint64), c) for d, s, c in zip(*(table[x].to_pylist() for x in ("digest", "shingles", "known")))}
+    known, sets = table["known"].to_pylist(), {}
+    for part in slices(iter(table.append_column("row", pa.array(range(table.num_rows))).to_batches()), "text"):
+        for row, digest, found in zip(part["row"].to_pylist(), part["digest"].to_pylist(), _sets(part["text"], shingle)):
+            if _digest(found) == digest:  # else another row with the same id
+                sets[digest] = found, known[row]
+    if not sets:
+        return pa.table({"a": pa.array([], pa.binary()), "b": pa.array([], pa.binary())})
     digests = sorted(sets, key=lambda d: (len(sets[d][0]), d))
     lists = [sets[d][0] for d in digests]
     sizes = np.array([len(x) for x in lists])
@@ -177,7 +183,13 @@ def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[first], nodes[first], np.unique(links, axis=0) if len(links) else links
 
 
-def _linked_by_parts(classes: DataFrame, total: int) -> DataFrame:
+def _numbered(nodes: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct nodes (LOCAL_ROWS at most) and each node's number among them."""
+    held, numbers = np.unique(nodes, return_inverse=True)
+    return held.tobytes(), numbers.astype(np.uint16).tobytes()
+
+
+def _linked_by_parts(sets: DataFrame, total: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all ``node`` values sharing a value of ``keys``.
 
     Every task links the nodes it holds and sends on one node per key, so a key
@@ -193,23 +205,27 @@ def _linked_by_parts(classes: DataFrame, total: int) -> DataFrame:
             )
             edges = np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
             cuts = np.searchsorted(keys, edges)
-            rows = [(b, False, k.tobytes(), n.tobytes()) for b, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(nodes, cuts))) if len(k)]
+            rows = [(b, pack(k), *_numbered(n)) for b, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(nodes, cuts))) if len(k)]
             links = _forest(links.reshape(-1, 2))
             if len(links):
-                rows.append((int(links[0, 0]) % buckets, True, links[:, 0].tobytes(), links[:, 1].tobytes()))
-            kinds = (pa.int64(), pa.bool_(), pa.binary(), pa.binary())
-            yield pa.record_batch({c: pa.array([r[i] for r in rows], kinds[i]) for i, c in enumerate(("bucket", "linked", "keys", "nodes"))})
+                rows.append((int(links[0, 0]) % buckets, None, links.tobytes(), None))
+            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            yield pa.record_batch({c: pa.array([r[i] for r in rows], kinds[i]) for i, c in enumerate(("bucket", "keys", "nodes", "numbers"))})
 
     def join(table):
-        done, sent = (table.filter(flag) for flag in (table["linked"], pc.invert(table["linked"])))
-        read = lambda rows, column, kind: np.frombuffer(b"".join(rows[column].to_pylist()), kind)
-        links = _stars(read(sent, "keys", np.uint64), read(sent, "nodes", np.int64))[2].reshape(-1, 2)
-        links = _forest(np.concatenate([links, np.stack([read(done, "keys", np.int64), read(done, "nodes", np.int64)], axis=1)]))
-        return pa.table({"a": pa.array(links[:, 0], pa.int64()), "b": pa.array(links[:, 1], pa.int64())})
-
-    # Sorted, a task that runs again after a lost executor forms the same batches and the same links.
-    ordered = classes.select("node", "keys").sortWithinPartitions("node")
-    sent = ordered.mapInArrow(local, "bucket long, linked boolean, keys binary, nodes binary")
+        keys, nodes, links = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+        for packed, held, numbers in zip(*(table[c].to_pylist() for c in ("keys", "nodes", "numbers"))):
+            if packed is None:
+                links.append(np.frombuffer(held, np.int64).reshape(-1, 2))
+            else:
+                keys.append(unpack(packed))
+                nodes.append(np.frombuffer(held, np.int64)[np.frombuffer(numbers, np.uint16)])
+        links.append(_stars(np.concatenate(keys), np.concatenate(nodes))[2].reshape(-1, 2))
+        found = _forest(np.concatenate(links))
+        return pa.table({"a": pa.array(found[:, 0], pa.int64()), "b": pa.array(found[:, 1], pa.int64())})
+
+    # The sets are checkpointed: a task that runs again after a lost executor forms the same batches and the same links.
+    sent = sets.select("node", "keys").mapInArrow(local, "bucket long, keys binary, nodes binary, numbers binary")
     return sent.groupBy("bucket").applyInArrow(join, "a long, b long")
 
 
@@ -245,12 +261,11 @@ def similar_documents(
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(own, shingle))
     signed = checkpointed(own.mapInArrow(sign, "id long, n long, digest binary, keys array<bigint>"))
 
-    # Equal sets form one class; only one member of each takes part in the search.
+    # Equal sets are one node of the search.
     sets = signed.where("digest is not null and id is not null")
     firsts = sets.groupBy("digest").agg(F.min("id").alias("first"), F.first("n").alias("n"))
-    classes = sets.groupBy("digest").agg(F.min(F.struct("id", "keys")).alias("first")).select(_node().alias("node"), "first.keys")
     total = sets.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
-    groups = components(_linked_by_parts(classes, total))
+    groups = components(_linked_by_parts(sets.withColumn("node", _node()), total))
     linked = _verified(own, firsts, groups, shingle, similarity)
 
     members = firsts.join(linked, F.col("digest") == F.col("node"), "left").withColumn("component", F.coalesce("component", "digest"))
@@ -275,24 +290,12 @@ def _verified(own: DataFrame, firsts: DataFrame, groups: DataFrame, shingle: int
     group's largest component are at last compared with the whole group, so a
     large group of copies is never compared with itself block by block.
     """
-    schema = "digest binary, shingles binary"
-
-    def read(batches):
-        for batch in slices(batches, "text"):
-            found = list(_sets(batch["text"], shingle))
-            yield pa.record_batch({
-                "digest": pa.array([_digest(x) for x in found], pa.binary()),
-                "shingles": pa.array([x.tobytes() for x in found], pa.binary()),
-            })
-
     def compare(table):
-        return _group_links(table, similarity)
+        return _group_links(table, shingle, similarity)
 
-    def links(placed):
+    def links(texts, placed):
         """Links among the sets that share a ``group`` and ``place``; ``known`` is a set's component so far."""
-        texts = own.join(placed.select("id").distinct(), "id", "left_semi")
-        sets = texts.mapInArrow(read, schema).join(placed.drop("id"), "digest")
-        return sets.groupBy("group", "place").applyInArrow(compare, "a binary, b binary")
+        return texts.join(placed, "id").groupBy("group", "place").applyInArrow(compare, "a binary, b binary")
 
     def in_blocks(sets):
         """``sets`` with a ``block`` of bounded size, of the ``blocks`` of their group."""
@@ -303,11 +306,13 @@ def _verified(own: DataFrame, firsts: DataFrame, groups: DataFrame, shingle: int
         firsts.withColumn("node", _node()).join(groups, "node")
         .select("digest", F.col("first").alias("id"), "n", F.col("component").alias("group"))
     ))
-    found = components(links(members.select("id", "digest", "group", F.col("block").alias("place"), F.col("digest").alias("known"))))
+    found = components(links(own, members.select("id", "digest", "group", F.col("block").alias("place"), F.col("digest").alias("known"))))
     large = members.where("blocks > 1")
     if large.isEmpty():
         return found
 
+    texts = checkpointed(own.join(large.select("id").distinct(), "id", "left_semi"))
+
     def with_known():
         return large.join(found.select(F.col("node").alias("digest"), "component"), "digest", "left").withColumn(
             "known", F.coalesce("component", "digest")
@@ -317,19 +322,27 @@ def _verified(own: DataFrame, firsts: DataFrame, groups: DataFrame, shingle: int
         return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     heads = in_blocks(with_known().where("known = digest").drop("blocks", "block"))
-    found = joined(links(heads.select("id", "digest", "group", F.col("block").alias("place"), "known")))
+    found = joined(links(texts, heads.select("id", "digest", "group", F.col("block").alias("place"), "known")))
 
     sets = checkpointed(with_known())
     held = sets.groupBy("group", "known").agg(F.sum("n").alias("held"))
     main = held.groupBy("group").agg(F.max(F.struct("held", "known")).alias("main")).select("group", F.col("main.known").alias("main"))
-    rest = sets.join(main, "group").where("known != main").select("digest", "id", "n", "group", "known", F.col("blocks").alias("all"))
-    rest = checkpointed(in_blocks(rest))
-    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    # Every block of the group meets every block of the rest.
-    whole = sets.drop("blocks").join(rest.select("group", "blocks").distinct(), "group").withColumn("other", numbers("blocks"))
-    others = rest.withColumn("other", F.col("block")).withColumn("block", numbers("all"))
-    place = ("id", "digest", "group", F.struct("block", "other").alias("place"), "known")
-    return joined(links(whole.select(*place).union(others.select(*place))))
+    sets = sets.drop("blocks", "block").join(main, "group")
+    core, rest = (checkpointed(in_blocks(sets.where(which))) for which in ("known = main", "known != main"))
+
+    def placed(one, others, low, high):
+        """The sets of ``one``, once for each block of ``others`` in their group."""
+        counts = others.select("group", F.col("blocks").alias("others")).distinct()
+        other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1)).alias("other")
+        place = F.struct(F.expr(low).alias("low"), F.expr(high).alias("high")).alias("place")
+        return one.join(counts, "group").select("*", other).select("id", "digest", "group", place, "known")
+
+    # Blocks of the largest component have negative numbers; they meet the other blocks, which also meet each other.
+    return joined(links(
+        texts,
+        placed(core, rest, "-1 - block", "other").union(placed(rest, core, "-1 - other", "block"))
+        .union(placed(rest, rest, "least(block, other)", "greatest(block, other)")),
+    ))
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchlens.llm.words import slices, text_bytes, window_hashes, word_hashes
+from merchlens.llm.words import pack, slices, text_bytes, unpack, window_hashes, word_hashes
 from merchlens.sources.tables import read_table
 
 WINDOW = 20
@@ -54,16 +54,6 @@ def _chunk_starts(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[np.n
     return np.unique(ids[np.diff((np.cumsum(size) - size) // chunk_bytes, prepend=0) > 0]), int(size.sum())
 
 
-def _pack(hashes: np.ndarray) -> bytes:
-    """Sorted hashes as byte planes of their differences, whose high planes compress to nothing."""
-    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
-
-
 def _windows(table: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and first word of every window of a chunk, and where each document's words start."""
     hashes, firsts, bounds, before = [], [], [np.zeros(1, np.int64)], 0
@@ -117,12 +107,12 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW, id_col: str = "
         return pa.table({
             "bucket": pa.array(full, pa.int64()),
             "chunk": pa.array([key[0].as_py()] * len(full), pa.int64()),
-            "hashes": pa.array([_pack(parts[b]) for b in full], pa.binary()),
+            "hashes": pa.array([pack(parts[b]) for b in full], pa.binary()),
         })
 
     def compare(table):
         table = table.sort_by("chunk")
-        lists = [_unpack(x) for x in table["hashes"].to_pylist()]
+        lists = [unpack(x) for x in table["hashes"].to_pylist()]
         found = np.concatenate(lists)
         row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
         order = np.argsort(found, kind="stable")
@@ -132,7 +122,7 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW, id_col: str = "
         full = [i for i, part in enumerate(parts) if len(part)]
         return pa.table({
             "chunk": table["chunk"].take(pa.array(full, pa.int64())),
-            "hashes": pa.array([_pack(parts[i]) for i in full], pa.binary()),
+            "hashes": pa.array([pack(parts[i]) for i in full], pa.binary()),
         })
 
     def cut(table, seen):
@@ -142,7 +132,7 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW, id_col: str = "
         again = np.zeros(len(hashes), dtype=bool)
         again[order[1:][hashes[order[1:]] == hashes[order[:-1]]]] = True
         if seen.num_rows:
-            earlier = np.sort(np.concatenate([_unpack(x) for x in seen["hashes"].to_pylist()]))
+            earlier = np.sort(np.concatenate([unpack(x) for x in seen["hashes"].to_pylist()]))
             at = np.minimum(np.searchsorted(earlier, hashes), len(earlier) - 1)
             again |= earlier[at] == hashes
         cover = np.zeros(bounds[-1] + 1, dtype=np.int32)

@@ -152,3 +152,13 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
             return mix(done[:count])
         block = block[:-width] * np.uint64(pow(_WINDOW_BASE, width, 2**64)) + block[width:]
         width *= 2
+
+
+def pack(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as byte planes of their differences, whose high planes compress to nothing."""
+    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
