@@ -1,14 +1,15 @@
 """Benchmark passages inside documents, found despite small edits.
 
-Benchmark items are cut into overlapping segments.  By the q-gram lemma a copy
-of a segment with at most ``k`` edits still shares many q-grams with it, all on
-neighbouring diagonals; segments whose shared q-grams reach that count in a
-band of diagonals are verified by a banded alignment.  Texts are compared as
-lower-case bytes without ASCII punctuation and spaces.
+Every q-gram of a benchmark item that also stands in a document is extended to
+both sides, as far as each number of edits allows.  A stretch of an item with
+few edits always has an untouched run that holds one of the q-grams looked up,
+so none is missed, wherever it starts.  Texts are compared as lower-case bytes
+without ASCII punctuation and spaces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +23,14 @@ from merchlens.sources.tables import read_table
 #: Bytes in a q-gram, and distance of the document positions whose q-grams are looked up.
 GRAM = 12
 STEP = 4
-#: Length of a segment, and edits allowed for each hundred bytes of it.
-SEGMENT = 160
+#: Shortest part of an item that counts as a copy, and edits allowed for each hundred bytes of it.
+STRETCH = 60
 EDIT_PERCENT = 5
+#: A copy of twice the length has a half with no larger share of edits, so longer ones need no search of their own.
+REACH = 2 * STRETCH
+MOST_EDITS = (REACH - 1) * EDIT_PERCENT // 100
+#: Q-grams extended at a time.
+SEEDS = 2048
 #: Benchmark text searched at a time; a larger benchmark takes several passes.
 PASS_BYTES = 16 << 20
 
@@ -45,96 +51,128 @@ def _grams(data: np.ndarray, step: int) -> np.ndarray:
     return mix(low ^ mix(high.astype(np.uint64) + np.uint64(1)))
 
 
-def edit_budget(length: int) -> tuple[int, int]:
-    """Edits allowed in a segment, and q-grams that a copy with so many edits still shares."""
+def whole_edits(length: int) -> int:
+    """Edits allowed in an item shorter than a stretch, so that a copy still shares a q-gram; -1 if none is sure to."""
     for edits in range(length * EDIT_PERCENT // 100, -1, -1):
-        shared = (length - edits - GRAM + 1) // STEP - edits * -(-GRAM // STEP)
-        if shared >= 1:
-            return edits, shared
-    return 0, 0
+        if (length - edits - GRAM + 1) // STEP > edits * -(-GRAM // STEP):
+            return edits
+    return -1
 
 
 class Index(NamedTuple):
-    """Segments of a benchmark and the places of their q-grams, ordered by hash."""
+    """Letters of a benchmark's items, one after another, and the places of their q-grams, ordered by hash."""
 
     items: np.ndarray
-    segments: list
+    starts: np.ndarray
+    lengths: np.ndarray
     budgets: np.ndarray
-    needed: np.ndarray
+    letters: np.ndarray
     grams: np.ndarray
-    segment_of: np.ndarray
     position: np.ndarray
     present: np.ndarray
 
 
+def _padded(parts: list[np.ndarray]) -> np.ndarray:
+    edge = np.zeros(REACH + MOST_EDITS, np.uint8)
+    return np.concatenate([edge, *parts, edge])
+
+
 def build_index(item_ids: list, texts: list) -> Index:
-    items, segments = [], []
+    items, parts = [], []
     for item, text in zip(item_ids, texts):
         data = FOLD[np.frombuffer((text or "").encode(), np.uint8)]
         data = data[KEPT[data]]
-        last = max(0, len(data) - SEGMENT)
-        for start in sorted({*range(0, last, SEGMENT // 2), last}):
-            if edit_budget(len(data[start : start + SEGMENT]))[1]:
-                items.append(item)
-                segments.append(data[start : start + SEGMENT])
-    found = [_grams(s, 1) for s in segments]
-    grams = np.concatenate([np.zeros(0, np.uint64), *found])
+        if whole_edits(len(data)) >= 0:
+            items.append(item)
+            parts.append(data)
+    lengths = np.array([len(x) for x in parts], dtype=np.int64)
+    starts = REACH + MOST_EDITS + np.cumsum(lengths) - lengths
+    grams = np.concatenate([np.zeros(0, np.uint64), *[_grams(x, 1) for x in parts]])
+    position = np.concatenate([np.zeros(0, np.int64), *[np.arange(a, a + n - GRAM + 1) for a, n in zip(starts, lengths)]])
     order = np.argsort(grams, kind="stable")
     present = np.zeros(1 << 22, dtype=bool)
     present[(grams >> np.uint64(42)).astype(np.int64)] = True
-    budgets = np.array([edit_budget(len(s)) for s in segments], dtype=np.int64).reshape(-1, 2)
-    return Index(
-        np.array(items, dtype=np.int64), segments, budgets[:, 0], budgets[:, 1], grams[order],
-        np.repeat(np.arange(len(segments)), [len(x) for x in found])[order],
-        np.concatenate([np.zeros(0, np.int64), *[np.arange(len(x)) for x in found]])[order], present,
-    )
+    budgets = np.array([whole_edits(n) for n in lengths.tolist()], dtype=np.int64)
+    return Index(np.array(items, dtype=np.int64), starts, lengths, budgets, _padded(parts), grams[order], position[order], present)
 
 
-def banded_edits(segment: np.ndarray, text: np.ndarray, band: int) -> tuple[int, int]:
-    """Fewest edits between the segment and a part of ``text``, and where that part ends.
+def furthest(item: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of each row of ``item`` matched from its start with 0 to MOST_EDITS edits, and bytes of ``text`` used more.
 
-    Byte ``i`` of the segment is matched within bytes ``i`` to ``i + band`` of the text.
+    A row of ``text`` begins MOST_EDITS bytes before the place where the match starts.
     """
-    padded = np.concatenate([text, np.zeros(len(segment) + band, np.uint8)])
-    column = np.arange(band + 1)
-    cost = np.zeros(band + 1, dtype=np.int64)
-    for i, byte in enumerate(segment):
-        best = cost + (padded[i : i + band + 1] != byte)
-        best[:-1] = np.minimum(best[:-1], cost[1:] + 1)
-        cost = np.minimum.accumulate(best - column) + column
-    at = int(np.argmin(cost))
-    return int(cost[at]), at + len(segment)
+    rows, width = item.shape
+    shifts = 2 * MOST_EDITS + 1
+    # Where the first difference is from each byte on, for each shift of the text.
+    stop = np.full((rows, shifts, width + 1), width, dtype=np.int16)
+    for shift in range(shifts):
+        differs = np.where(item != text[:, shift : shift + width], np.arange(width, dtype=np.int16), np.int16(width))
+        stop[:, shift, :width] = np.minimum.accumulate(differs[:, ::-1], axis=1)[:, ::-1]
+    every, each = np.arange(rows), np.arange(shifts)
+    never = -2 * width
+    far = np.full((rows, shifts + 2), never)
+    far[:, MOST_EDITS + 1] = stop[:, MOST_EDITS, 0]
+    reached, more = [], []
+    for edits in range(MOST_EDITS + 1):
+        if edits:
+            # One byte changed, one more in the text, or one less.
+            at = np.minimum(np.maximum(np.maximum(far[:, 1:-1], far[:, 2:]) + 1, far[:, :-2]), width)
+            far[:, 1:-1] = np.where(at < 0, never, stop[every[:, None], each, np.maximum(at, 0)])
+        best = np.argmax(far, axis=1)
+        reached.append(far[every, best])
+        more.append(best - 1 - MOST_EDITS)
+    return np.stack(reached), np.stack(more)
 
 
 def _search(data: np.ndarray, index: Index) -> list[tuple[int, int, int, int]]:
-    """Segment, start, end and edits of every copy of a segment in one text."""
+    """Item, start, end and edits of every item that one text holds a stretch of."""
     grams = _grams(data, STEP)
     maybe = np.flatnonzero(index.present[(grams >> np.uint64(42)).astype(np.int64)])
     low = np.searchsorted(index.grams, grams[maybe], side="left")
     count = np.searchsorted(index.grams, grams[maybe], side="right") - low
     if not count.any():
         return []
-    places = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-    segment = index.segment_of[places]
-    diagonal = np.repeat(maybe * STEP, count) - index.position[places] + SEGMENT
-    # Diagonals of one copy lie within twice the edit budget, so within two neighbouring bands.
-    width = 2 * (SEGMENT * EDIT_PERCENT // 100) + 1
-    bands = (len(data) + 2 * SEGMENT) // width + 2
-    keys, held = np.unique(segment * bands + diagonal // width, return_counts=True)
-    after = np.zeros(len(keys), dtype=np.int64)
-    after[:-1] = np.where(keys[1:] == keys[:-1] + 1, held[1:], 0)
-    before = np.roll(np.where(after > 0, held, 0), 1)
-    out = []
-    for key in keys[np.maximum(held + after, held + before) >= index.needed[keys // bands]]:
-        s, band = divmod(int(key), bands)
-        edits_left = int(index.budgets[s])
-        start = max(0, (band - 1) * width - SEGMENT - edits_left)
-        region = data[start : (band + 2) * width + edits_left]
-        edits, end = banded_edits(index.segments[s], region, 3 * width + 2 * edits_left)
-        if edits <= edits_left:
-            end = min(start + end, len(data))
-            out.append((s, max(0, end - len(index.segments[s])), end, edits))
-    return out
+    position = index.position[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+    place = np.repeat(maybe * STEP, count) + REACH + MOST_EDITS
+    text = _padded([data])
+    found: dict[int, tuple[int, int, int]] = {}
+    for k in range(0, len(place), SEEDS):
+        for item, start, end, edits in _extend(text, place[k : k + SEEDS], position[k : k + SEEDS], index):
+            a, b, c = found.get(item, (start, end, edits))
+            found[item] = min(a, start), max(b, end), min(c, edits)
+    edge = REACH + MOST_EDITS
+    return [(item, max(a - edge, 0), min(b - edge, len(data)), edits) for item, (a, b, edits) in found.items()]
+
+
+def _extend(text: np.ndarray, place: np.ndarray, position: np.ndarray, index: Index) -> Iterator[tuple[int, int, int, int]]:
+    """Item, start, end and edits of the copies around q-grams shared at ``place`` and ``position``."""
+    item = np.searchsorted(index.starts, position, side="right") - 1
+    length = index.lengths[item]
+    # With so few edits, a stretch has a run of GRAM + STEP - 1 equal bytes; most chance matches are shorter.
+    near = np.arange(STEP - 1)
+    sides = [(place[:, None] + k, position[:, None] + k) for k in (GRAM + near, -1 - near)]
+    run = sum(np.logical_and.accumulate(text[a] == index.letters[b], axis=1).sum(axis=1) for a, b in sides)
+    held = (run >= STEP - 1) | (length < STRETCH)
+    place, position, item, length = place[held], position[held], item[held], length[held]
+    own, other = np.arange(REACH), np.arange(-MOST_EDITS, REACH + MOST_EDITS)
+    right, right_more = furthest(index.letters[position[:, None] + GRAM + own], text[place[:, None] + GRAM + other])
+    left, left_more = furthest(index.letters[position[:, None] - 1 - own], text[place[:, None] - 1 - other])
+    before = position - index.starts[item]
+    left, right = np.minimum(left, before), np.minimum(right, length - before - GRAM)
+    best = np.full(len(place), -1)
+    start, end, fewest = np.zeros((3, len(place)), dtype=np.int64)
+    for a in range(MOST_EDITS + 1):
+        for b in range(MOST_EDITS + 1 - a):
+            size, edits = left[a] + GRAM + right[b], a + b
+            copy = np.where(length < STRETCH, (size == length) & (edits <= index.budgets[item]), (size >= STRETCH) & (100 * edits <= EDIT_PERCENT * size))
+            # An edit must gain some bytes, or copies would seem to run on past their ends.
+            better = copy & (size - STEP * edits > best)
+            best[better] = (size - STEP * edits)[better]
+            start[better] = (place - left[a] - left_more[a])[better]
+            end[better] = (place + GRAM + right[b] + right_more[b])[better]
+            fewest[better] = edits
+    for k in np.flatnonzero(best >= 0):
+        yield int(item[k]), int(start[k]), int(end[k]), int(fewest[k])
 
 
 def find_passages(
@@ -143,11 +181,11 @@ def find_passages(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``start``, ``end`` and ``edits`` of every benchmark item found.
 
-    A document holds an item when it holds a 160-byte segment of it, or all of a
-    shorter item, with at most 5 % edits.  ``start`` and ``end`` are code points
-    around the item's segments found; ``edits`` is the fewest of them.  Items
-    under 15 letters or digits identify nothing and are not searched; null and
-    empty texts hold nothing.
+    A document holds an item when it holds any 60 bytes or more of it in a row,
+    or all of a shorter item, with at most 5 % edits (one edit from 28 bytes on,
+    two from 41).  ``start`` and ``end`` are code points around the parts found;
+    ``edits`` is the fewest in one of them.  Items under 15 letters or digits
+    identify nothing and are not searched; null and empty texts hold nothing.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null")
     passes = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES) + 1

@@ -197,6 +197,18 @@ def test_passages_are_found_despite_edits(spark):
     assert decontamination.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
+def test_parts_of_a_passage_are_found_at_every_offset(spark):
+    """60 letters of a long and of a short item, as they are and with three edits (random letters, made up here)."""
+    draw = random.Random(4)
+    letters = lambda n: "".join(draw.choices("abcdefghijklmno", k=n))
+    items = {1: letters(400), 2: letters(110)}
+    parts = [(i, item[k : k + 60]) for i, item in items.items() for k in range(len(item) - 59)]
+    parts += [(i, f"{part[:15]}x{part[16:30]}y{part[30:45]}{part[46:]}") for i, part in parts]
+    docs = spark.createDataFrame([(k, letters(k % 7) + "zzzzzz" + part + "zzzzzz") for k, (_, part) in enumerate(parts)], "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, i) for k, (i, _) in enumerate(parts)]
+
+
 def test_quality_model_on_held_out_rows(spark):
     draw = random.Random(2)
     kinds = ("vile nasty", "buy$$ now!!", "calm plain")
