@@ -62,7 +62,7 @@ def whole_edits(length: int) -> int:
 class Index(NamedTuple):
     """Letters of a benchmark's items, one after another, and the places of their q-grams, ordered by hash."""
 
-    items: np.ndarray
+    items: list
     starts: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
@@ -93,7 +93,7 @@ def build_index(item_ids: list, texts: list) -> Index:
     present = np.zeros(1 << 22, dtype=bool)
     present[(grams >> np.uint64(42)).astype(np.int64)] = True
     budgets = np.array([whole_edits(n) for n in lengths.tolist()], dtype=np.int64)
-    return Index(np.array(items, dtype=np.int64), starts, lengths, budgets, _padded(parts), grams[order], position[order], present)
+    return Index(items, starts, lengths, budgets, _padded(parts), grams[order], position[order], present)
 
 
 def furthest(item: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,14 +186,16 @@ def find_passages(
     two from 41).  ``start`` and ``end`` are code points around the parts found;
     ``edits`` is the fewest in one of them.  Items under 15 letters or digits
     identify nothing and are not searched; null and empty texts hold nothing.
+    Items without an id are found too: a document has one row with a null
+    ``item_id`` for all of them.
     """
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null")
+    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
     passes = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES) + 1
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = None
     for n in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n).toPandas()
-        hits = _one_pass(texts, docs.sparkSession.sparkContext.broadcast(build_index(part["item"].tolist(), part["text"].tolist())))
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n).toArrow()
+        hits = _one_pass(texts, docs.sparkSession.sparkContext.broadcast(build_index(part["item"].to_pylist(), part["text"].to_pylist())))
         found = hits if found is None else found.union(hits)
     return found.groupBy("doc_id", "item_id").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
@@ -216,7 +218,7 @@ def _one_pass(texts: DataFrame, index) -> DataFrame:
                     places = np.flatnonzero(kept[offsets[i] : offsets[i + 1]])
                     points = np.cumsum((own & 0xC0) != 0x80)
                     rows += [
-                        (batch["id"][i].as_py(), int(index.value.items[s]), int(points[places[a]]) - 1, int(points[places[b - 1]]), edits)
+                        (batch["id"][i].as_py(), index.value.items[s], int(points[places[a]]) - 1, int(points[places[b - 1]]), edits)
                         for s, a, b, edits in hits
                     ]
             names = ("doc_id", "item_id", "start", "end", "edits")

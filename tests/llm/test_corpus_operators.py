@@ -209,6 +209,16 @@ def test_parts_of_a_passage_are_found_at_every_offset(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k, i) for k, (i, _) in enumerate(parts)]
 
 
+def test_passages_without_an_id_are_found(spark):
+    """Random letters, made up here; the other id is too large for a double."""
+    draw = random.Random(6)
+    one, two = ("".join(draw.choices("abcdefghijklmno", k=100)) for _ in range(2))
+    docs = spark.createDataFrame([(1, one), (2, two), (3, "zz" * 50)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, one), (2**53 + 1, two)], "item_id long, text string")
+    found = decontamination.find_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, None), (2, 2**53 + 1)}
+
+
 def test_quality_model_on_held_out_rows(spark):
     draw = random.Random(2)
     kinds = ("vile nasty", "buy$$ now!!", "calm plain")
