@@ -57,6 +57,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Nodes in page order (parents first), and text runs as (number of their node, raw text).
 
     A new run with an empty text marks where a block ends inside its node.
+    Text that lies directly in the body, up to the next block, is a node without a tag.
     """
     nodes = [Node("html", "", None, 0)]
     numbers = {id(nodes[0]): 0}
@@ -65,6 +66,11 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     for match in TOKEN.finditer(html):
         closing, tag, attrs, text = match.group(2, 3, 4, 5)
         if text is not None:
+            if here is nodes[0] and not text.isspace():
+                here = Node("", "", here, at)
+                here.parent.children.append(here)
+                numbers[id(here)] = len(nodes)
+                nodes.append(here)
             runs.append((numbers[id(here)], text))
             size = len(text) if not text.isspace() else 0
             at += size
@@ -77,9 +83,13 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 here.tags += 1
                 if tag == "a":
                     links = 0 if closing else 1
+                elif tag == "br":
+                    runs.append((numbers[id(here)], " "))
                 continue
             runs.append((-1, ""))
             links = 0
+            if not here.tag:
+                here = here.parent
             if closing:
                 open_ = here
                 while open_ is not None and open_.tag != tag:

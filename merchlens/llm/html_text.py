@@ -44,6 +44,7 @@ def training_page(html: str, random: Random) -> str:
 
     Nodes below ``data-keep=1`` are main text, unless ``data-keep=0`` is nearer.
     Half of the pages lose the article's own tag, so that its shape must do.
+    Some have the article's blocks, its bare text or a row of links directly in the body.
     """
     inner = (ARTICLE.search(html) or ARTICLE.search(PLAIN_PAGE)).group(2)
     words = re.sub(r"<[^>]*>", " ", inner).split() or ["text"]
@@ -69,15 +70,26 @@ def training_page(html: str, random: Random) -> str:
     before = "".join(furniture() for _ in range(random.randint(1, 4)))
     after = "".join(furniture() for _ in range(random.randint(1, 4)))
     body = f"{before}<{tag} data-keep=1 class='{name}'>{''.join(blocks)}</{tag}>{after}"
-    return f"<body><div class='page'>{body}</div></body>" if random.random() < 0.4 else f"<body>{body}</body>"
+    if random.random() < 0.4:
+        return f"<body><div class='page'>{body}</div></body>"
+    if random.random() < 0.5:
+        bare = re.sub(r"<[^>]*>", "<br>", inner) if random.random() < 0.5 else re.sub(r"<(\w+)", r"<\1 data-keep=1", inner)
+        body = random.choice((before, "")) + bare + after
+    if random.random() < 0.3:
+        row = " | ".join(f"<a href='#'>{some(1, 4)}</a>" for _ in range(random.randint(2, 9)))
+        body = random.choice((row + body, body + row))
+    return f"<body>{body}</body>"
 
 
 def _labels(nodes: list) -> list[float | None]:
-    """1 for main text, 0 for furniture, null for nodes that hold both."""
+    """1 for main text, 0 for furniture, null for nodes that hold both.
+
+    Text directly in the body of a training page is furniture if it is mostly links.
+    """
     marks = {id(nodes[0]): None}
     for node in nodes[1:]:
         own = re.search(r"data-keep=([01])", node.attrs)
-        marks[id(node)] = float(own[1]) if own else marks[id(node.parent)]
+        marks[id(node)] = float(own[1]) if own else marks[id(node.parent)] if node.tag else float(2 * node.links < node.size)
     return [marks[id(node)] for node in nodes[1:]]
 
 
@@ -159,8 +171,8 @@ def decode(nodes: list, chance: np.ndarray) -> list[bool]:
 def extract_text(pages: DataFrame, trees: list[np.ndarray], html_col: str = "html") -> DataFrame:
     """``page`` (the input row without its html) and the main ``text`` of every page.
 
-    A null or empty page has an empty text.  Text outside any block element is
-    kept only if the page has no block elements at all.
+    A null or empty page has an empty text.  Text directly in the body is judged
+    like a block; a page without any block element is kept whole.
     """
     held = pages.sparkSession.sparkContext.broadcast(trees)
 
@@ -174,7 +186,8 @@ def extract_text(pages: DataFrame, trees: list[np.ndarray], html_col: str = "htm
             at = 0
             for nodes, runs in parsed:
                 kept = decode(nodes, chance[at : at + len(nodes) - 1])
-                kept[0] = len(nodes) == 1
+                if not any(node.tag for node in nodes[1:]):
+                    kept = [True] * len(nodes)
                 at += len(nodes) - 1
                 out.append(block_texts(runs, kept))
         return pa.array(out, pa.string())

@@ -14,6 +14,7 @@ import pytest
 from merchlens.llm import (
     archives, decontamination, host_rules, html_text, jaccard_join, piece_lattice, quality_model, substring_dedup, token_counts, token_files,
 )
+from merchlens.llm.html_nodes import block_texts, parse
 from merchlens.llm.encoders import TokenizerFile, encoder, tokenizer_path
 from merchlens.session import new_work_dir
 
@@ -251,6 +252,25 @@ def test_page_text_leaves_furniture_out(spark):
     assert (rows[2], rows[3], rows[4]) == ("", "", "no markup")
 
 
+def test_text_directly_in_the_body_is_judged(spark):
+    """The trees learn from articles of random letters, made up here."""
+    story = "The river rose for three days, and nobody in the village slept. " * 4
+    menu = "<div class=menu><a href=/>Home</a> <a href=/x>News</a></div>"
+    draw = random.Random(8)
+    paragraph = lambda: "<p>" + " ".join("".join(draw.choices("abcdefg ", k=draw.randint(10, 90))) + "." for _ in range(draw.randint(1, 9))) + "</p>"
+    article = lambda: "<article><h1>Title</h1>" + "".join(paragraph() for _ in range(draw.randint(1, 9))) + "</article>"
+    pages = {
+        1: f"<body>{menu}{story}<br>{story}<div class=footer>Copyright us</div></body>",
+        2: f"<body>{menu}<p>{story}<table><tr><td>One</td></tr></table>{story}</body>",
+        3: f"{story}<br><b>End</b>",
+    }
+    rows = [*pages.items(), *[(i, f"<body>{menu}{article()}</body>") for i in range(10, 210)]]
+    table = spark.createDataFrame(rows, "page_id long, html string")
+    got = {r.page.page_id: r.text for r in html_text.extract_text(table, html_text.train(table)).where("page.page_id < 10").collect()}
+    text = story.strip()
+    assert got == {1: f"{text} {text}", 2: f"{text}\nOne\n{text}", 3: f"{text} End"}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     file = TokenizerFile.read(tokenizer_path("word_bpe_49k.json"))
