@@ -7,10 +7,11 @@ from html import unescape
 from math import log1p
 
 #: Elements whose whole content is never text of the page.
-SKIPPED = "script|style|noscript|template|title|textarea|select|iframe|svg|object|math"
+SKIPPED = "script|style|noscript|template|title|textarea|select|iframe|svg"
+ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>|<({SKIPPED})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|<[!?][^>]*>"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})>|([^<]+|<)",
     re.S | re.I,
 )
 BLOCKS = frozenset(

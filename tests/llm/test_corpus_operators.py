@@ -271,6 +271,20 @@ def test_text_directly_in_the_body_is_judged(spark):
     assert got == {1: f"{text} {text}", 2: f"{text}\nOne\n{text}", 3: f"{text} End"}
 
 
+def test_only_skipped_elements_lose_their_text():
+    kept = {
+        "<p>a <svg width='1' title='>'/> b</p><svg><text>no</text></svg><p>c": "a b\nc",
+        "<p>a<svg/>b</p><p>c": "ab\nc",
+        "<title-bar>a</title-bar><p>b</p><select-box>c</select-box><title>no</title>": "a\nb\nc",
+        "<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> <math/>holds</p>": "so x=2 holds",
+        "<p><object data=a.swf>instead</object></p>": "instead",
+        "<p>a</p><script>if (1 > 0) '<p>no</p>'</script ><style>no</style foo><p>b</p><svg\n>no</svg>": "a\nb",
+    }
+    for html, text in kept.items():
+        nodes, runs = parse(html)
+        assert block_texts(runs, [True] * len(nodes)) == text
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     file = TokenizerFile.read(tokenizer_path("word_bpe_49k.json"))
