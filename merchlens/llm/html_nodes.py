@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from math import log1p
 
@@ -126,6 +127,7 @@ def node_features(nodes: list[Node]) -> list[tuple[float, ...]]:
     above = {id(nodes[0]): (0, 0, 0)}
     total = max(nodes[0].size, 1)
     ranks: dict[int, int] = {}
+    tags = {id(node): Counter(child.tag for child in node.children) for node in nodes if node.children}
     for node in nodes:
         for rank, child in enumerate(node.children):
             ranks[id(child)] = rank
@@ -140,7 +142,7 @@ def node_features(nodes: list[Node]) -> list[tuple[float, ...]]:
         near = [family[k].size for k in (rank - 1, rank + 1) if 0 <= k < len(family)]
         rows.append((
             furniture, text, up_furniture, up_text, depth, log1p(node.size), node.links / max(node.size, 1),
-            log1p(node.size / node.tags), min(len(family), 50), sum(x.tag == node.tag for x in family[:50]) / min(len(family), 50),
+            log1p(node.size / node.tags), len(family), tags[id(node.parent)][node.tag] / len(family),
             rank / len(family), log1p(sum(near)), KINDS.get(node.tag, 0), 100 * node.stops / max(node.size, 1), node.at / total,
         ))
     return rows

@@ -14,7 +14,7 @@ import pytest
 from merchlens.llm import (
     archives, decontamination, host_rules, html_text, jaccard_join, piece_lattice, quality_model, substring_dedup, token_counts, token_files,
 )
-from merchlens.llm.html_nodes import block_texts, parse
+from merchlens.llm.html_nodes import FEATURES, block_texts, node_features, parse
 from merchlens.llm.encoders import TokenizerFile, encoder, tokenizer_path
 from merchlens.session import new_work_dir
 
@@ -285,6 +285,12 @@ def test_only_skipped_elements_lose_their_text():
         assert block_texts(runs, [True] * len(nodes)) == text
 
 
+def test_sibling_features_count_all_siblings():
+    nodes, _ = parse("<div>" + "<h2>a</h2>" * 60 + "<p>b</p>" * 140 + "</div>")
+    rows = [dict(zip(FEATURES, row)) for row in node_features(nodes)]
+    assert [(r["siblings"], r["alike"]) for r in (rows[1], rows[-1])] == [(200, 0.3), (200, 0.7)]
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     file = TokenizerFile.read(tokenizer_path("word_bpe_49k.json"))
