@@ -8,6 +8,8 @@ import tempfile
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from merchlens.operators import clustering as cl
 from merchlens.operators import matrices as mx
 from merchlens.plans import clustering as cplans
@@ -56,6 +58,17 @@ def test_pca_laws_on_table(spark, sf0001):
     assert variance == pytest.approx(eig, abs=1e-9)
 
 
+def test_component_rows_are_made_in_several_tasks(spark, tmp_path):
+    vectors = _vectors(spark, {i: sorted({i % 8, i * 3 % 8}) for i in range(40)}, 8)
+    rows = mx.component_loadings(vectors, 6, str(tmp_path / "pca"), 1.0)
+    task = F.spark_partition_id().alias("task")
+    found = rows.select("*", task).collect()
+    assert len({r.task for r in found}) > 1
+    loadings, shares = mx.principal_components(vectors, 6)
+    want = {(c, m): (x, shares[c]) for c, column in enumerate(loadings) for m, x in enumerate(column)}
+    assert {(r.component, r.merchant_id): (r.loading, r.variance) for r in found} == want
+
+
 def test_clustering_run_is_a_fixed_point(spark, sf0001):
     out = tempfile.mkdtemp(prefix="merchlens-clusters-")
     labels = cplans.customer_clustering_run(spark, sf0001, out_dir=os.path.join(out, "run")).toPandas()
