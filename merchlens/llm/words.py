@@ -56,8 +56,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about SLICE_BYTES of text; a longer text comes alone."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text; a longer text comes alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -65,7 +65,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -113,9 +113,9 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and end of every word; no word crosses from one text into the next."""
-    solid = ~IS_SPACE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every run of bytes outside ``space``; none crosses from one text into the next."""
+    solid = ~space[data]
     follows = np.zeros(len(solid) + 1, dtype=bool)
     follows[1:] = solid
     follows[offsets] = False
