@@ -32,7 +32,7 @@ from merchlens.sources.tables import read_table
 #: Documents of a language that a kept term occurs in, and terms returned for each source.
 MIN_DOCS, TOP_TERMS = 30, 50
 #: Bytes of text counted at a time; terms and sources compared in one task.
-SLICE_BYTES, BLOCK_TERMS, BLOCK_SOURCES = 8 << 20, 2048, 512
+SLICE_BYTES, BLOCK_TERMS, BLOCK_SOURCES = 4 << 20, 2048, 512
 #: Most bits in the filter that texts of kept digests pass (16 MB); beyond that it lets more pass, never fewer.
 FILTER_BITS = 1 << 27
 

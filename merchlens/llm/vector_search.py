@@ -61,7 +61,7 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Centres of the sample after a few rounds of k-means."""
     pivots = sample[np.random.default_rng(7).permutation(len(sample))[:count]]
-    for _ in range(8):
+    for _ in range(8 if len(sample) else 0):
         nearest = pivot_distances(sample, pivots).argmin(1)
         sums = np.zeros_like(pivots)
         np.add.at(sums, nearest, sample)
