@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from merchlens.plans import affinity, approx, baskets, clustering, matrices, prepare, recommend, revenue
+from merchlens.plans import affinity, approx, baskets, clustering, matrices, prepare, recommend, revenue, segments
 from merchlens.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "weighted_customer_clustering": clustering.weighted_customer_clustering,
     "cluster_model_scoring": clustering.cluster_model_scoring,
     "cluster_cost_sweep": clustering.cluster_cost_sweep,
+    "cluster_profiles": clustering.cluster_profiles,
     "customer_shares": recommend.customer_shares,
     "recommendation_terms": recommend.recommendation_terms,
     "top_candidates": recommend.top_candidates,
@@ -56,6 +57,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_activity": revenue.monthly_activity,
     "monthly_merchant_reach": revenue.monthly_merchant_reach,
     "segment_migration": revenue.segment_migration,
+    "segment_migration_merchants": segments.segment_migration_merchants,
     "merchant_details_lookup": revenue.merchant_details_lookup,
     "top_merchants": revenue.top_merchants,
     "potential_revenue_monthly": revenue.potential_revenue_monthly,
@@ -72,8 +74,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "segment_rule_sweep": baskets.segment_rule_sweep,
     "rule_sweep_summary": baskets.rule_sweep_summary,
     "category_rule_mining": baskets.category_rule_mining,
+    "rule_recommendations": baskets.rule_recommendations,
+    "category_sequences": baskets.category_sequences,
     "curate_activity_bucketed": prepare.curate_activity_bucketed,
     "card_id_assignment": prepare.card_id_assignment,
+    "unmapped_merchant_keys": prepare.unmapped_merchant_keys,
     "approx_merchant_reach": approx.approx_merchant_reach,
     "approx_customer_count": approx.approx_customer_count,
     "approx_merchant_affinity": approx.approx_merchant_affinity,

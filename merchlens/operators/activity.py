@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchlens.functions.columns import month_key
@@ -38,6 +38,39 @@ def map_merchant_keys(txns: DataFrame, merchant_map: DataFrame) -> DataFrame:
     return keyed.join(merchant_map.select("merchant_key", "merchant_id"), "merchant_key", "inner")
 
 
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def loose_key(key: str) -> Column:
+    """A merchant key without spaces at its ends and with A-Z as a-z."""
+    return F.translate(F.trim(key), _UPPER, _LOWER)
+
+
+def unmapped_keys(txns: DataFrame, merchant_map: DataFrame) -> DataFrame:
+    """Merchant keys that the exact mapping loses, what is lost, and the merchant each probably means.
+
+    The feed is summed by key before anything is joined, so only distinct keys
+    meet the map.  ``merchant_id`` belongs to the map key that equals this one
+    but for case and outer spaces; it is null without such a key, or when such
+    keys belong to several merchants.
+    """
+    sums = txns.where(F.col("merchant_key").isNotNull()).groupBy("merchant_key").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("txn_count").alias("txn_count"),
+        F.sum("txn_amount").alias("txn_amount"),
+    )
+    one = F.min("merchant_id") == F.max("merchant_id")
+    probable = merchant_map.groupBy(loose_key("merchant_key").alias("loose_key")).agg(
+        F.when(one, F.min("merchant_id")).alias("merchant_id")
+    )
+    lost = sums.join(merchant_map.select("merchant_key"), "merchant_key", "left_anti")
+    return (
+        lost.withColumn("loose_key", loose_key("merchant_key"))
+        .join(probable, "loose_key", "left")
+        .select("merchant_key", "n_lines", "txn_count", "txn_amount", "merchant_id")
+    )
+
+
 def with_month(rows: DataFrame, date_col: str = "txn_date") -> DataFrame:
     return rows.withColumn("month_id", month_key(date_col))
 

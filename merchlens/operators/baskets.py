@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth, FPGrowthModel
+from pyspark.ml.fpm import FPGrowth, FPGrowthModel, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,6 +123,63 @@ def rules_from_itemsets(itemsets: DataFrame, min_confidence: float, keys: Sequen
     )
 
 
+def apply_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
+    """Merchants that ``rules`` suggest to customers who use the whole antecedent but not the consequent.
+
+    ``pairs`` are distinct customer-merchant pairs.  An antecedent is indexed
+    by its merchant with the fewest customers, so a customer is only checked
+    against the rules of merchants they use, and a popular merchant brings up
+    just the rules that have no rarer one.  Rules with the same antecedent are
+    checked once.  Output: ``customer_id, merchant_id``, the highest
+    ``confidence`` and ``lift`` of the rules that agree, and their number.
+    """
+    antecedents = rules.groupBy("antecedent").agg(
+        F.collect_list(F.struct("consequent", "confidence", "lift")).alias("suggestions")
+    )
+    reach = pairs.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("reach"))
+    rarest = (
+        antecedents.select("antecedent", F.explode("antecedent").alias("merchant_id"))
+        .join(reach, "merchant_id")
+        .groupBy("antecedent")
+        .agg(F.min_by("merchant_id", F.struct("reach", "merchant_id")).alias("merchant_id"))
+    )
+    used = pairs.groupBy("customer_id").agg(F.collect_list("merchant_id").alias("used"))
+    matches = (
+        pairs.join(rarest.join(antecedents, "antecedent"), "merchant_id")
+        .drop("merchant_id")
+        .join(used, "customer_id")
+        .where(F.size(F.array_except("antecedent", "used")) == 0)
+    )
+    return (
+        matches.select("customer_id", "used", F.explode("suggestions").alias("rule"))
+        .where(~F.array_contains("used", F.col("rule.consequent")))
+        .groupBy("customer_id", F.col("rule.consequent").alias("merchant_id"))
+        .agg(
+            F.max("rule.confidence").alias("confidence"),
+            F.max("rule.lift").alias("lift"),
+            F.count(F.lit(1)).alias("n_rules"),
+        )
+    )
+
+
+def customer_sequences(baskets: DataFrame) -> DataFrame:
+    """Each customer's monthly baskets as one ``sequence`` of item sets in time order."""
+    months = F.sort_array(F.collect_list(F.struct("month_id", "items")))
+    return baskets.groupBy("customer_id").agg(months.getField("items").alias("sequence"))
+
+
+def frequent_sequences(sequences: DataFrame, min_support: float) -> DataFrame:
+    """``(pattern, freq)`` of every pattern that at least ``ceil(min_support * N)`` sequences follow.
+
+    A pattern is a list of item sets that different baskets of a sequence
+    contain in this order, with any number of other baskets between them.
+    Patterns of every length are mined, by MLlib's PrefixSpan.
+    """
+    span = PrefixSpan(minSupport=min_support, maxPatternLength=2**31 - 1, sequenceCol="sequence")
+    found = span.findFrequentSequentialPatterns(sequences.select("sequence"))
+    return found.select(F.transform("sequence", lambda items: F.sort_array(items)).alias("pattern"), F.col("freq").cast("long").alias("freq"))
+
+
 def rule_lines(rules: DataFrame) -> DataFrame:
     """``[a,b] => [c], confidence`` text; the confidence in JVM double form."""
     cons = F.col("consequent")

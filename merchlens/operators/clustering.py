@@ -9,10 +9,14 @@ point is nearest to the mean of its own cluster.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 #: Seed of every k-means fit, so runs are repeatable.
 SEED = 20_240_101
 
@@ -20,7 +24,10 @@ SEED = 20_240_101
 def fit_clusters(vectors: DataFrame, k: int, max_iter: int, seed: int = SEED, tol: float = 0.0) -> KMeansModel:
     """Fit k-means on ``features``; persist ``vectors`` first, the fit makes many passes."""
     km = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features", predictionCol="cluster")
-    return km.fit(vectors)
+    model = km.fit(vectors)
+    if model.summary.numIter >= max_iter:
+        log.warning("k-means used all %d iterations; its centres may still move", max_iter)
+    return model
 
 
 def assign_clusters(model: KMeansModel, vectors: DataFrame) -> DataFrame:
@@ -28,6 +35,26 @@ def assign_clusters(model: KMeansModel, vectors: DataFrame) -> DataFrame:
     return model.transform(vectors).select("customer_id", F.col("cluster").cast("int").alias("cluster"))
 
 
+def cluster_profiles(assignments: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How each cluster's use of a merchant compares with that of all customers.
+
+    One row per cluster and merchant used in it: ``cluster_customers``,
+    ``merchant_customers`` among them, their ``share``, and ``lift``, the share
+    over the merchant's share of all customers.  ``pairs`` are distinct.
+    """
+    sizes = assignments.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_customers"))
+    sizes = sizes.withColumn("customers", F.sum("cluster_customers").over(Window.partitionBy()))
+    users = pairs.join(assignments, "customer_id").groupBy("cluster", "merchant_id").agg(
+        F.count(F.lit(1)).alias("merchant_customers")
+    )
+    everywhere = F.sum("merchant_customers").over(Window.partitionBy("merchant_id"))
+    share = F.col("merchant_customers") / F.col("cluster_customers")
+    return users.withColumn("everywhere", everywhere).join(F.broadcast(sizes), "cluster").select(
+        "cluster", "merchant_id", "cluster_customers", "merchant_customers", share.alias("share"),
+        (share / (F.col("everywhere") / F.col("customers"))).alias("lift"),
+    )
+
+
 def save_model(model: KMeansModel, path: str) -> None:
     model.save(path)
 

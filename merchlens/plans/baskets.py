@@ -88,6 +88,27 @@ def named_rules(spark: SparkSession, root: str, min_support: float = 1e-4,
     return bk.named_rules(rules, tables.merchants(spark, root))
 
 
+def rule_recommendations(spark: SparkSession, root: str, min_support: float = 1e-4,
+                         min_confidence: float = 0.5) -> DataFrame:
+    """Unused merchants that the Overall rules suggest to each customer.
+
+    The rules come from cross-border baskets; a customer's merchants are those
+    of the whole feed.  Customers without a suggestion have no row.
+    """
+    rules = checkpointed(association_rules(spark, root, min_support, min_confidence))
+    return bk.apply_rules(act.distinct_pairs(mapped_feed(spark, root)), rules)
+
+
+def category_sequences(spark: SparkSession, root: str, min_support: float = 0.1) -> DataFrame:
+    """Category sequences that many customers follow from month to month."""
+    baskets = bk.monthly_baskets(tables.card_txns(spark, root), "category")
+    sequences = bk.customer_sequences(baskets).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return checkpointed(bk.frequent_sequences(sequences, min_support))
+    finally:
+        sequences.unpersist()
+
+
 _LINE_RE = r"^\[(.*)\] => \[(.*)\], (.*)$"
 
 
@@ -391,6 +412,18 @@ ASSOCIATION_RULES_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE}, {_itemsets_cte("p
 SELECT antecedent, consequent, confidence, support, lift FROM rules
 """
 
+RULE_RECOMMENDATIONS_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE}, {_itemsets_cte("population = 'Overall'")},
+{_rules_select(0.0001, 0.5)},
+used AS (
+  SELECT t.customer_id, list(DISTINCT m.merchant_id) AS merchants
+  FROM card_txns t JOIN merchant_map m ON t.merchant_key = m.merchant_key WHERE t.customer_id IS NOT NULL GROUP BY 1
+)
+SELECT u.customer_id, r.consequent AS merchant_id, max(r.confidence) AS confidence, max(r.lift) AS lift,
+       CAST(count(*) AS BIGINT) AS n_rules
+FROM used u JOIN rules r ON list_has_all(u.merchants, r.antecedent) AND NOT list_contains(u.merchants, r.consequent)
+GROUP BY 1, 2
+"""
+
 FORMAT_RULE_LINES_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE}, {_itemsets_cte("population = 'Overall'")},
 {_rules_select(0.0001, 0.5)}
 SELECT '[' || array_to_string(antecedent, ',') || '] => [' || consequent || '], ' || CAST(confidence AS VARCHAR) AS line

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from merchlens.operators import activity as act
 from merchlens.operators import clustering as cl
 from merchlens.operators import matrices as mx
-from merchlens.plans.matrices import binary_vectors, dimension_value, weighted_vectors
+from merchlens.plans.matrices import all_pairs, binary_vectors, dimension_value, weighted_vectors
 from merchlens.session import new_work_dir
 from merchlens.sources import sinks, tables
 
@@ -44,6 +44,11 @@ def customer_clustering_run(
     return _fit_and_export(spark, binary_vectors(spark, root), k, max_iter, out_dir)
 
 
+def cluster_profiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The merchants that each cluster of :func:`customer_clustering_run` uses more or less than customers overall."""
+    return cl.cluster_profiles(customer_clustering_run(spark, root, out_dir=out_dir), all_pairs(spark, root))
+
+
 def weighted_customer_clustering(
     spark: SparkSession, root: str, k: int = 10, max_iter: int = 10, out_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchlens.operators import activity as act
 from merchlens.operators import prepare as prep
 from merchlens.session import new_work_dir
 from merchlens.sources import sinks, tables
@@ -34,6 +35,11 @@ def curate_activity_bucketed(
     return spark.table(table)
 
 
+def unmapped_merchant_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The feed's merchant keys that match no map key exactly, with their lines, counts and amounts."""
+    return act.unmapped_keys(tables.card_txns(spark, root), tables.merchant_map(spark, root))
+
+
 def card_id_assignment(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Dense ids ``0..n-1`` for the distinct card numbers, in binary string order.
 
@@ -64,3 +70,19 @@ CARD_ID_ASSIGNMENT_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY card_number COLLATE "C") - 1 AS BIGINT) AS id, card_number
 FROM (SELECT DISTINCT card_number FROM card_txns)
 """
+
+UNMAPPED_MERCHANT_KEYS_SQL = """
+WITH loose AS (
+  SELECT translate(trim(merchant_key, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS k,
+         CASE WHEN count(DISTINCT merchant_id) = 1 THEN min(merchant_id) END AS merchant_id
+  FROM merchant_map GROUP BY 1
+),
+lost AS (
+  SELECT merchant_key, count(*) AS n_lines, sum(txn_count) AS txn_count, sum(txn_amount) AS txn_amount
+  FROM card_txns WHERE merchant_key NOT IN (SELECT merchant_key FROM merchant_map) GROUP BY 1
+)
+SELECT merchant_key, n_lines, CAST(txn_count AS BIGINT) AS txn_count, CAST(txn_amount AS DECIMAL(28,2)) AS txn_amount,
+       loose.merchant_id
+FROM lost LEFT JOIN loose
+  ON loose.k = translate(trim(merchant_key, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+"""

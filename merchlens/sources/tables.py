@@ -1,4 +1,4 @@
-"""Readers for the four input tables.
+"""Readers for the input tables.
 
 Each table is read with an explicit schema, so a file whose columns drifted
 fails on read instead of silently changing types further down a plan.  Reads
@@ -51,11 +51,20 @@ MERCHANTS_SCHEMA = T.StructType(
     ]
 )
 
+CUSTOMER_SEGMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("month_id", T.IntegerType()),
+        T.StructField("segment", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "card_txns": CARD_TXNS_SCHEMA,
     "store_activity": STORE_ACTIVITY_SCHEMA,
     "merchant_map": MERCHANT_MAP_SCHEMA,
     "merchants": MERCHANTS_SCHEMA,
+    "customer_segments": CUSTOMER_SEGMENTS_SCHEMA,
 }
 
 #: Quarter-end date of the most recent activity snapshot.
@@ -87,3 +96,7 @@ def merchant_map(spark: SparkSession, root: str) -> DataFrame:
 
 def merchants(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "merchants")
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "customer_segments")

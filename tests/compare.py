@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("card_txns", "store_activity", "merchant_map", "merchants")
+TABLES = ("card_txns", "store_activity", "merchant_map", "merchants", "customer_segments")
 
 
 def duck(root: str, sql: str) -> list[tuple]:

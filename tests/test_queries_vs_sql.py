@@ -16,6 +16,7 @@ from merchlens.plans import matrices as M
 from merchlens.plans import prepare as P
 from merchlens.plans import recommend as R
 from merchlens.plans import revenue as V
+from merchlens.plans import segments as S
 
 from compare import assert_same_rows
 
@@ -60,11 +61,14 @@ CASES = [
     (B.association_rules, B.ASSOCIATION_RULES_SQL),
     (B.format_rule_lines, B.FORMAT_RULE_LINES_SQL),
     (B.named_rules, B.NAMED_RULES_SQL),
+    (B.rule_recommendations, B.RULE_RECOMMENDATIONS_SQL),
     (B.rule_mining_run, B.RULE_MINING_RUN_SQL),
     (B.category_rule_mining, B.CATEGORY_RULE_MINING_SQL),
     (B.rule_sweep_summary, B.RULE_SWEEP_SUMMARY_SQL),
     (B.segment_rule_sweep, B.SEGMENT_RULE_SWEEP_SQL),
     (P.card_id_assignment, P.CARD_ID_ASSIGNMENT_SQL),
+    (P.unmapped_merchant_keys, P.UNMAPPED_MERCHANT_KEYS_SQL),
+    (S.segment_migration_merchants, S.SEGMENT_MIGRATION_MERCHANTS_SQL),
 ]
 
 
