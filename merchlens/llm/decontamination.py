@@ -1,10 +1,12 @@
 """Benchmark passages inside documents, found despite small edits.
 
-Every q-gram of a benchmark item that also stands in a document is extended to
-both sides, as far as each number of edits allows.  A stretch of an item with
-few edits always has an untouched run that holds one of the q-grams looked up,
-so none is missed, wherever it starts.  Texts are compared as lower-case bytes
-without ASCII punctuation and spaces.
+A copy with few edits shares a least number of q-grams with the original, and
+they lie on nearby diagonals: places in the text less places in the item.  So
+shared q-grams are counted in overlapping bands of diagonals and overlapping
+windows of the text, and only regions with enough of them are aligned, from their
+q-grams to both sides, as far as each number of edits allows.  No copy is missed,
+wherever it starts.  Texts are compared as lower-case bytes without ASCII
+punctuation and spaces.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ EDIT_PERCENT = 5
 #: A copy of twice the length has a half with no larger share of edits, so longer ones need no search of their own.
 REACH = 2 * STRETCH
 MOST_EDITS = (REACH - 1) * EDIT_PERCENT // 100
-#: Q-grams extended at a time.
-SEEDS = 2048
+#: Half the width of a band of diagonals; those of one copy lie less far apart.
+BAND = MOST_EDITS + 1
+#: Shared q-grams counted at a time, and aligned at a time.
+PAIRS, SEEDS = 1 << 20, 2048
 #: Benchmark text searched at a time; a larger benchmark takes several passes.
 PASS_BYTES = 16 << 20
 
@@ -51,10 +55,15 @@ def _grams(data: np.ndarray, step: int) -> np.ndarray:
     return mix(low ^ mix(high.astype(np.uint64) + np.uint64(1)))
 
 
+def least_grams(length: int, edits: int) -> int:
+    """Q-grams looked up that a copy of ``length`` bytes still shares after so many edits."""
+    return (length - edits - GRAM + 1) // STEP - edits * -(-GRAM // STEP)
+
+
 def whole_edits(length: int) -> int:
     """Edits allowed in an item shorter than a stretch, so that a copy still shares a q-gram; -1 if none is sure to."""
     for edits in range(length * EDIT_PERCENT // 100, -1, -1):
-        if (length - edits - GRAM + 1) // STEP > edits * -(-GRAM // STEP):
+        if least_grams(length, edits) > 0:
             return edits
     return -1
 
@@ -66,6 +75,7 @@ class Index(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
+    needs: np.ndarray
     letters: np.ndarray
     grams: np.ndarray
     position: np.ndarray
@@ -93,7 +103,9 @@ def build_index(item_ids: list, texts: list) -> Index:
     present = np.zeros(1 << 22, dtype=bool)
     present[(grams >> np.uint64(42)).astype(np.int64)] = True
     budgets = np.array([whole_edits(n) for n in lengths.tolist()], dtype=np.int64)
-    return Index(items, starts, lengths, budgets, _padded(parts), grams[order], position[order], present)
+    shortest = min(least_grams(n, n * EDIT_PERCENT // 100) for n in range(STRETCH, REACH))
+    needs = np.array([shortest if n >= STRETCH else least_grams(n, e) for n, e in zip(lengths.tolist(), budgets.tolist())], dtype=np.int64)
+    return Index(items, starts, lengths, budgets, needs, _padded(parts), grams[order], position[order], present)
 
 
 def furthest(item: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,20 +144,70 @@ def _search(data: np.ndarray, index: Index) -> list[tuple[int, int, int, int]]:
     count = np.searchsorted(index.grams, grams[maybe], side="right") - low
     if not count.any():
         return []
-    position = index.position[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
-    place = np.repeat(maybe * STEP, count) + REACH + MOST_EDITS
     text = _padded([data])
     found: dict[int, tuple[int, int, int]] = {}
-    for k in range(0, len(place), SEEDS):
-        for item, start, end, edits in _extend(text, place[k : k + SEEDS], position[k : k + SEEDS], index):
+    edge, total = REACH + MOST_EDITS, np.cumsum(count)
+    cuts = np.searchsorted(total, np.arange(PAIRS, total[-1], PAIRS))
+    for part in np.split(np.arange(len(maybe)), cuts):
+        low_, count_ = low[part], count[part]
+        position = index.position[np.repeat(low_ - np.cumsum(count_) + count_, count_) + np.arange(count_.sum())]
+        place = np.repeat(maybe[part] * STEP, count_) + edge
+        for item, start, end, edits in _copies(text, *_regions(place, position, index, bool(len(cuts))), index):
             a, b, c = found.get(item, (start, end, edits))
             found[item] = min(a, start), max(b, end), min(c, edits)
-    edge = REACH + MOST_EDITS
     return [(item, max(a - edge, 0), min(b - edge, len(data)), edits) for item, (a, b, edits) in found.items()]
 
 
-def _extend(text: np.ndarray, place: np.ndarray, position: np.ndarray, index: Index) -> Iterator[tuple[int, int, int, int]]:
-    """Item, start, end and edits of the copies around q-grams shared at ``place`` and ``position``."""
+def _regions(place: np.ndarray, position: np.ndarray, index: Index, in_parts: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shared q-grams of the regions that have enough for a copy: place, position and their region's number of them.
+
+    A region is a band of diagonals in a window of the text; each q-gram lies in
+    two bands and two windows.  Of q-grams in a row, one in every stretch is
+    returned.  If the text is counted in parts, those near the edges of a part stay.
+    """
+    item = np.searchsorted(index.starts, position, side="right") - 1
+    diagonal = place - position + len(index.letters)
+    window, band, bands = place // REACH, diagonal // BAND, int(diagonal.max(initial=0)) // BAND + 2
+    held = np.zeros(len(place), np.int64)
+    for earlier, lower in ((0, 0), (0, 1), (1, 0), (1, 1)):
+        region = (item * (int(window.max(initial=0)) + 2) + window + earlier) * bands + band + lower
+        inverse, size = np.unique(region, return_inverse=True, return_counts=True)[1:]
+        held = np.maximum(held, size[inverse])
+    enough = held >= index.needs[item]
+    if in_parts:
+        enough |= (place < place[0] + 2 * REACH) | (place > place[-1] - 2 * REACH)
+    order = np.flatnonzero(enough)
+    order = order[np.lexsort([place[order], diagonal[order]])]
+    row = np.stack([diagonal, place // STRETCH, item, place - STEP])[:, order]
+    follows = np.zeros(len(order), bool)
+    follows[1:] = (row[:3, 1:] == row[:3, :-1]).all(0) & (row[3, 1:] == place[order[:-1]])
+    order = order[~follows]
+    return place[order], position[order], held[order]
+
+
+def _copies(text: np.ndarray, place: np.ndarray, position: np.ndarray, held: np.ndarray, index: Index) -> Iterator[tuple[int, int, int, int]]:
+    """Item, start, end and edits of copies around the given q-grams.
+
+    Those of the fullest regions come first.  Once a stretch of the text is found to copy an item, its other
+    q-grams of that item are left, so that repetitive text isn't aligned with itself at every shift.
+    """
+    stretch = np.unique(np.stack([np.searchsorted(index.starts, position, side="right"), place // STRETCH]), axis=1, return_inverse=True)[1].ravel()
+    order = np.lexsort([-held, stretch])
+    place, position, stretch = place[order], position[order], stretch[order]
+    rank = np.arange(len(order)) - np.searchsorted(stretch, stretch)
+    copied = np.zeros(len(order), bool)
+    first, last = 0, 1
+    while first <= rank.max(initial=-1):
+        left = np.flatnonzero((rank >= first) & (rank < last) & ~copied[stretch])
+        for some in np.split(left, range(SEEDS, len(left), SEEDS)):
+            for k, *copy in _extend(text, place[some], position[some], index):
+                copied[stretch[some[k]]] = True
+                yield tuple(copy)
+        first, last = last, 2 * last + 1
+
+
+def _extend(text: np.ndarray, place: np.ndarray, position: np.ndarray, index: Index) -> Iterator[tuple[int, int, int, int, int]]:
+    """Number, item, start, end and edits of the copies around q-grams shared at ``place`` and ``position``."""
     item = np.searchsorted(index.starts, position, side="right") - 1
     length = index.lengths[item]
     # With so few edits, a stretch has a run of GRAM + STEP - 1 equal bytes; most chance matches are shorter.
@@ -153,6 +215,7 @@ def _extend(text: np.ndarray, place: np.ndarray, position: np.ndarray, index: In
     sides = [(place[:, None] + k, position[:, None] + k) for k in (GRAM + near, -1 - near)]
     run = sum(np.logical_and.accumulate(text[a] == index.letters[b], axis=1).sum(axis=1) for a, b in sides)
     held = (run >= STEP - 1) | (length < STRETCH)
+    number = np.flatnonzero(held)
     place, position, item, length = place[held], position[held], item[held], length[held]
     own, other = np.arange(REACH), np.arange(-MOST_EDITS, REACH + MOST_EDITS)
     right, right_more = furthest(index.letters[position[:, None] + GRAM + own], text[place[:, None] + GRAM + other])
@@ -172,7 +235,7 @@ def _extend(text: np.ndarray, place: np.ndarray, position: np.ndarray, index: In
             end[better] = (place + GRAM + right[b] + right_more[b])[better]
             fewest[better] = edits
     for k in np.flatnonzero(best >= 0):
-        yield int(item[k]), int(start[k]), int(end[k]), int(fewest[k])
+        yield int(number[k]), int(item[k]), int(start[k]), int(end[k]), int(fewest[k])
 
 
 def find_passages(

@@ -8,10 +8,11 @@ from html import unescape
 from math import log1p
 
 #: Elements whose whole content is never text of the page.
-SKIPPED = "script|style|noscript|template|title|textarea|select|iframe|svg"
-ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+SKIPPED = "script|style|noscript|template|title|textarea|select|button|iframe|svg"
+#: Everything up to the end of a tag.  A quote opens a value only after "="; no part is tried twice, so long tags take linear time.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>|<({SKIPPED})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|<[!?][^>]*>"
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>|<({SKIPPED})(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|<[!?][^>]*>"
     rf"|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})>|([^<]+|<)",
     re.S | re.I,
 )
@@ -36,6 +37,8 @@ FURNITURE_WORDS = re.compile(
     r"|sign|skip|social|sponsor|subscri|tags?(?![a-z])|toolbar|widget)"
 )
 TEXT_WORDS = re.compile(r"(?<![a-z])(?:article|body|content|entry|main|post|prose|story|text)(?![a-z])")
+#: Words by which an element within a block is an advert, and so a node of its own.
+ADVERT_WORDS = re.compile(r"(?<![a-z])(?:ads?(?![a-z])|advert|promo|sponsor)")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 FEATURES = (
@@ -46,13 +49,18 @@ KINDS = {"p": 1, "h1": 2, "h2": 2, "h3": 2, "h4": 2, "li": 3, "td": 4, "tr": 4,
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "parent", "children", "size", "links", "tags", "stops", "at", "end")
+    __slots__ = ("tag", "attrs", "parent", "children", "size", "links", "tags", "stops", "at", "end", "inline")
 
     def __init__(self, tag: str, attrs: str, parent: Node | None, at: int):
         self.tag, self.attrs, self.parent, self.at, self.end = tag, attrs, parent, at, at
         self.children: list[Node] = []
         self.size = self.links = self.stops = 0
         self.tags = 1
+        self.inline = 0  # open tags of its name, if it is an element within a block
+
+
+def _names(attrs: str) -> str:
+    return " ".join(NAMES.findall(attrs)).lower() if attrs else ""
 
 
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
@@ -60,7 +68,10 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
 
     A new run with an empty text marks where a block ends inside its node.
     Text that lies directly in the body, up to the next block, is a node without a tag.
+    So is an advert within a block, with its tag.  A tag that never ends, and all behind it, is no text.
     """
+    end = html.rfind(">") + 1
+    html = html[:end] + re.split(r"<(?=[a-zA-Z/!?])", html[end:], maxsplit=1)[0]
     nodes = [Node("html", "", None, 0)]
     numbers = {id(nodes[0]): 0}
     runs: list[tuple[int, str]] = []
@@ -87,11 +98,23 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
                     links = 0 if closing else 1
                 elif tag == "br":
                     runs.append((numbers[id(here)], " "))
+                if here.inline and here.tag == tag:
+                    here.inline += -1 if closing else 1
+                    here = here if here.inline else here.parent
+                elif not closing and tag not in VOID and ADVERT_WORDS.search(_names(attrs)):
+                    here = Node(tag, attrs, here, at)
+                    here.inline = 1
+                    here.parent.children.append(here)
+                    numbers[id(here)] = len(nodes)
+                    nodes.append(here)
                 continue
             runs.append((-1, ""))
             links = 0
-            if not here.tag:
-                here = here.parent
+            block = here
+            while block.inline:
+                block = block.parent
+            if not block.tag:
+                here = block.parent
             if closing:
                 open_ = here
                 while open_ is not None and open_.tag != tag:
@@ -101,8 +124,10 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 continue
             if tag in ("html", "body"):
                 continue
-            if here.tag == "p":  # no block can lie in a paragraph
-                here = here.parent
+            if block.tag == "p":  # no block can lie in a paragraph
+                here = block.parent
+            elif block.tag in ENDS.get(tag, ()):
+                here = block
             while here.tag in ENDS.get(tag, ()):
                 here = here.parent
             node = Node(tag, attrs, here, at)
@@ -133,7 +158,7 @@ def node_features(nodes: list[Node]) -> list[tuple[float, ...]]:
             ranks[id(child)] = rank
     rows = []
     for node in nodes[1:]:
-        names = " ".join(NAMES.findall(node.attrs)).lower() if node.attrs else ""
+        names = _names(node.attrs)
         furniture = 2 * (node.tag in FURNITURE_TAGS) + bool(names and FURNITURE_WORDS.search(names))
         text = 2 * (node.tag in TEXT_TAGS) + bool(names and TEXT_WORDS.search(names))
         up_furniture, up_text, depth = above[id(node.parent)]
@@ -150,14 +175,13 @@ def node_features(nodes: list[Node]) -> list[tuple[float, ...]]:
 
 def block_texts(runs: list[tuple[int, str]], kept: list[bool]) -> str:
     """The kept nodes' text: white space in a block is one space, blocks stand on lines of their own."""
-    blocks, parts, last = [], [], None
+    blocks, parts = [], []
     for number, text in [*runs, (-1, "")]:
-        if number != last and parts:
+        if number < 0 and parts:
             block = SPACE.sub(" ", unescape("".join(parts))).strip()
             if block:
                 blocks.append(block)
             parts = []
-        last = number
         if number >= 0 and kept[number]:
             parts.append(text)
     return "\n".join(blocks)

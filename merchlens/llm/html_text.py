@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlens.llm.html_nodes import FEATURES, block_texts, node_features, parse
+from merchlens.llm.html_nodes import BLOCKS, FEATURES, block_texts, node_features, parse
 from merchlens.llm.words import slices
 from merchlens.sources.tables import read_table
 
@@ -64,6 +64,11 @@ def training_page(html: str, random: Random) -> str:
         return f"<{tag} data-keep=0 class='{name}'>{body}</{tag}>"
 
     blocks = re.split(r"(?=<(?:p|h2|ul|table|div)\b)", inner)
+    inline = Random(len(html))
+    if inline.random() < 0.5:
+        at, name, start = inline.randrange(len(blocks)), inline.choice(("ad", "sponsored", "promo-text")), inline.randrange(len(words))
+        advert = f"<span data-keep=0 class='{name}'>{' '.join(words[start : start + inline.randint(1, 12)])}</span>"
+        blocks[at] = re.sub(inline.choice((r"(?<=>)", r"(?<=\. )")), lambda _: advert, blocks[at], count=1)
     if random.random() < 0.5:
         blocks.insert(random.randrange(1, len(blocks) + 1), furniture())
     tag, name = random.choice((("article", ""), ("main", ""), ("div", ""), ("div", "post-content"), ("section", "story"), ("div", "x1")))
@@ -186,8 +191,8 @@ def extract_text(pages: DataFrame, trees: list[np.ndarray], html_col: str = "htm
             at = 0
             for nodes, runs in parsed:
                 kept = decode(nodes, chance[at : at + len(nodes) - 1])
-                if not any(node.tag for node in nodes[1:]):
-                    kept = [True] * len(nodes)
+                if not any(node.tag in BLOCKS for node in nodes[1:]):
+                    kept = [keep or not node.tag for keep, node in zip(kept, nodes)]
                 at += len(nodes) - 1
                 out.append(block_texts(runs, kept))
         return pa.array(out, pa.string())

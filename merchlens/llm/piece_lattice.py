@@ -203,15 +203,15 @@ def _frequent_units(texts: DataFrame, table: PieceTable) -> DataFrame:
         yield pa.record_batch({"unit": units, "seen": pa.array(list(seen.values()), pa.int64())})
 
     counted = checkpointed(texts.mapInArrow(count, "unit string, seen long").groupBy("unit").agg(F.sum("seen").alias("seen")))
-    # How many units were seen once, twice and so on: at most as many rows as there are distinct counts.
-    often = counted.groupBy(F.least("seen", F.lit(10_000)).alias("seen")).count().orderBy(F.desc("seen")).collect()
-    least, held = 10_001, 0
-    for row in often:
+    # Counts fall into a few thousand levels, each about one hundredth above the last; a level is kept whole or not at all.
+    level = F.floor(F.log2("seen") * 64)
+    least, held = None, 0
+    for row in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         held += row["count"]
         if held > TABLE_UNITS:
             break
-        least = row["seen"]
-    return counted.where(F.col("seen") >= least).select("unit")
+        least = row["level"]
+    return counted.where(level >= F.lit(least)).select("unit")
 
 
 def unit_table(texts: DataFrame, table: PieceTable) -> tuple:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from itertools import combinations
 
 import pyarrow as pa
@@ -171,6 +172,18 @@ def test_sentencepiece_ids_and_round_trip(docs, texts):
     assert {r.doc_id: r.decoded for r in rows} == texts
 
 
+def test_unit_table_keeps_to_its_limit(spark, monkeypatch):
+    file = TokenizerFile.read(tokenizer_path("piece_bpe_32k.model"))
+    table, library = piece_lattice.PieceTable.read(file), encoder(file)
+    often = [" ".join(f"word{chr(97 + i)}" for i in range(20))] * 50 + ["the the the rare"]
+    monkeypatch.setattr(piece_lattice, "TABLE_UNITS", 5)
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(often * 3)], "doc_id long, text string")
+    assert piece_lattice._frequent_units(docs.select("text"), table).count() <= 5
+    ids, bounds = library.encode(pa.array(often * 3))
+    got = {r.doc_id: r.ids for r in piece_lattice.encode_texts(docs, table).collect()}
+    assert got == {i: ids[a:b].tolist() for i, (a, b) in enumerate(zip(bounds, bounds[1:]))}
+
+
 def test_unigram_lattice_takes_the_best_path(spark):
     pieces = {p: (i, s) for i, (p, s) in enumerate({"a": -3.0, "b": -3.0, "ab": -4.0, "ba": -2.5, "bab": -6.0, "c": -1.0}.items())}
     table = piece_lattice.PieceTable(pieces, [0] * 256, [], 3, -16.0, "unigram")
@@ -210,6 +223,20 @@ def test_parts_of_a_passage_are_found_at_every_offset(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k, i) for k, (i, _) in enumerate(parts)]
 
 
+def test_repetitive_text_is_searched_in_bounded_time(spark, monkeypatch):
+    """A long run of one letter against an item with another such run, counted whole and in parts."""
+    draw = random.Random(3)
+    item = "".join(draw.choices("abcdefghijklmno", k=80)) + "0" * 1000
+    index = decontamination.build_index([1], [item])
+    began = time.process_time()
+    for pairs in (1 << 20, 1 << 16):
+        monkeypatch.setattr(decontamination, "PAIRS", pairs)
+        text = np.frombuffer(("x" * 50 + "0" * 20_000 + "yz" * 40 + item[:75]).encode(), np.uint8)
+        ((found, start, end, edits),) = decontamination._search(text, index)
+        assert (found, edits) == (0, 0) and 45 <= start <= 50 and end >= 20_200
+    assert time.process_time() - began < 20
+
+
 def test_passages_without_an_id_are_found(spark):
     """Random letters, made up here; the other id is too large for a double."""
     draw = random.Random(6)
@@ -285,6 +312,35 @@ def test_only_skipped_elements_lose_their_text():
         assert block_texts(runs, [True] * len(nodes)) == text
 
 
+def test_tags_end_where_html_says():
+    kept = {
+        "<p title=it's>First part. Don't stop</p><p>next</p>": "First part. Don't stop\nnext",
+        """<p class="a" ">One</p><p 'b' c='>' d = ">">two</p>""": "One\ntwo",
+        '<p>a<br title="never closed>b</p><p>c</p>': "a b\nc",
+        "<p>1 < 2 <b>and</b> more</p>3 <4 <a href=x": "1 < 2 and more\n3 <4",
+        "<p>Buy <button type=button>No</button>now": "Buy now",
+    }
+    for html, text in kept.items():
+        nodes, runs = parse(html)
+        assert block_texts(runs, [True] * len(nodes)) == text
+
+
+@pytest.mark.parametrize("part", ['<a b="c" ', "<a b='", "<a b=\"'", "<p ", "<b = ", "<!-- ", "</"])
+def test_unclosed_tags_take_linear_time(part):
+    html = "<p>text" + part * (1_000_000 // len(part))
+    began = time.process_time()
+    parse(html)
+    parse(html + ">")
+    assert time.process_time() - began < 10
+
+
+def test_adverts_within_a_paragraph_are_judged():
+    nodes, runs = parse("<p>One <span class='ad box'>buy <span>this</span></span>two <a id=promo-1>or that</a><i>three</i></p><p>four</p>")
+    assert [node.tag for node in nodes] == ["html", "p", "span", "a", "p"]
+    assert block_texts(runs, [True] * 5) == "One buy thistwo or thatthree\nfour"
+    assert block_texts(runs, [True, True, False, False, True]) == "One two three\nfour"
+
+
 def test_sibling_features_count_all_siblings():
     nodes, _ = parse("<div>" + "<h2>a</h2>" * 60 + "<p>b</p>" * 140 + "</div>")
     rows = [dict(zip(FEATURES, row)) for row in node_features(nodes)]
