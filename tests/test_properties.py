@@ -141,6 +141,28 @@ def test_skewed_keys_keep_exact_results(spark):
         assert abs(score - want) < 1e-9
 
 
+def test_blocked_scoring_equals_summed_terms(spark, monkeypatch):
+    """Made-up shares: zero and missing shares, ties, a customer with many merchants, merchants without edges."""
+    import random
+
+    from merchlens.operators import recommend as rec
+
+    rnd = random.Random(3)
+    rows = [(c, m, rnd.randrange(3)) for c in range(60) for m in rnd.sample(range(0, 90, 2), rnd.randint(1, 8))]
+    rows += [(100, m, 1) for m in range(0, 90, 2)] + [(101, 4, 0), (102, 999, 5), (103, 4, 5), (104, 4, 5)]
+    shares = rec.customer_shares(spark.createDataFrame(rows, "customer_id bigint, merchant_id bigint, txn_count bigint"))
+    pairs = {tuple(sorted(rnd.sample(range(0, 90, 2), 2))) for _ in range(300)}
+    links = [(a, b, rnd.choice([0.1, 0.25, 0.4])) for a, b in pairs]
+    edges = spark.createDataFrame(links + [(b, a, x) for a, b, x in links], "source_id bigint, candidate_id bigint, affinity double")
+    monkeypatch.setattr(rec, "BLOCK_CANDIDATES", 11)
+    monkeypatch.setattr(rec, "SHARE_ROWS", 20)
+    scores = rec.candidate_scores(rec.recommendation_terms(shares, edges))
+    plain = rec.top_candidates(scores, 4), rec.top_candidates(rec.exclude_seen(scores, shares), 4)
+    for want, unseen in zip(plain, (False, True)):
+        want, got = ({(r[0], r[1], r[2]): r[3] for r in df.collect()} for df in (want, rec.best_candidates(shares, edges, 4, unseen)))
+        assert want.keys() == got.keys() and all(abs(want[key] - got[key]) < 1e-12 for key in want)
+
+
 def test_jobs_accept_empty_tables(spark):
     import tempfile
 
