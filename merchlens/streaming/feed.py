@@ -162,51 +162,56 @@ CLOCK_START = "0001-01-01 00:00:00"
 
 
 def stream_monthly_baskets(
-    spark: SparkSession, landing: str, merchant_map: DataFrame, out_root: str, checkpoint: str
+    spark: SparkSession, landing: str, merchant_map: DataFrame, out_root: str, checkpoint: str, complete_until: str | None = None
 ) -> tuple[str, str]:
     """Monthly baskets, each published once after its month closes; returns the folders of baskets and late lines.
 
     A month closes ``CLOSE_AFTER_DAYS`` after it ends, in ``posted_at``'s own
-    clock, and is published by the batch in which the latest ``posted_at``
-    seen so far reaches its close.  Files may land in any order: a mapped line
-    is kept whenever it lands before its month is published.  Every other
-    mapped line goes to the late lines with a ``reason``: posted at or after
-    the close, posted in time but landed after publication, or without a date.
+    clock.  A run takes in all that has landed, in any order, and then publishes
+    the months whose close lies up to the latest ``posted_at`` so far.  If lines
+    posted earlier may still land, ``complete_until`` holds the clock back to
+    the time up to which the feed is complete (as ``yyyy-MM-dd HH:mm:ss``).
+    Mapped lines that make no basket go to the late lines with a ``reason``:
+    posted at or after the close, posted in time but landed after publication,
+    or without a date.
 
     Each batch stores its on-time customer-merchant pairs by month, so a month
     is built by one grouping over its own pairs, and published months are not
-    read again.  All folders of a batch are written once; a replayed batch
-    finds them and decides from the clock before it, as it did the first time.
+    read again.  All folders of a batch are written once, so a replayed batch
+    finds them.  A publication is first recorded with the batches it covers; if
+    a run stops before its baskets are complete, the next one builds them first.
     """
-    pairs, baskets, late, clock = (
-        BatchFolders(spark, f"{out_root}/{name}", "batch_id") for name in ("pairs", "baskets", "late", "clock")
-    )
+    pairs, late, latest = (BatchFolders(spark, f"{out_root}/{name}", "batch_id") for name in ("pairs", "late", "latest"))
+    baskets, closings = (BatchFolders(spark, f"{out_root}/{name}", "publication") for name in ("baskets", "closings"))
+
+    def publish(number: int) -> None:
+        closing = spark.read.parquet(closings.path(number)).first()
+        close = _close_column(F.col("month_id"))
+        after, upto = (F.lit(closing[name]).cast("timestamp_ntz") for name in ("after", "upto"))
+        stored = spark.read.schema("customer_id long, merchant_id long, batch_id long, month_id int").parquet(pairs.root)
+        due = stored.where((F.col("batch_id") <= closing["last_batch"]) & (close > after) & (close <= upto))
+        items = F.sort_array(F.collect_set("merchant_id"))
+        baskets.write_once(due.groupBy("month_id", "customer_id").agg(items.alias("items")).withColumn("n_items", F.size("items")), number)
+
+    earlier = closings.numbers()
+    for number in set(earlier) - set(baskets.numbers()):
+        publish(number)
+    clock = spark.read.parquet(closings.path(earlier[-1])).first()["upto"] if earlier else CLOCK_START
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        earlier = [n for n in clock.numbers() if n < batch_id]
-        before = spark.read.parquet(clock.path(earlier[-1])).first()["seen"] if earlier else CLOCK_START
-        seen = max(before, batch.agg(F.max("posted_at").cast("string")).first()[0] or before)
-        published, due = (F.lit(at).cast("timestamp_ntz") for at in (before, seen))
-
+        latest.write_once(batch.agg(F.max("posted_at").cast("string").alias("posted_at")), batch_id)
         lines = _mapped_lines(batch, merchant_map).withColumn("month_id", month_key("txn_date"))
         close = _close_column(F.col("month_id"))
         reason = (
             F.when(close.isNull() | F.col("posted_at").isNull(), "missing txn_date or posted_at")
             .when(F.col("posted_at") >= close, "posted after the close")
-            .when(close <= published, "landed after publication")
+            .when(close <= F.lit(clock).cast("timestamp_ntz"), "landed after publication")
         )
         lines = lines.withColumn("reason", reason)
         late.write_once(lines.where("reason is not null"), batch_id)
         on_time = lines.where("reason is null").select("month_id", "customer_id", "merchant_id").distinct()
         pairs.write_once(on_time.hint("rebalance", "month_id"), batch_id, ["month_id"])
-
-        stored = spark.read.schema("customer_id long, merchant_id long, batch_id long, month_id int").parquet(pairs.root)
-        closing = stored.where((F.col("batch_id") <= batch_id) & (close > published) & (close <= due))
-        items = F.sort_array(F.collect_set("merchant_id"))
-        built = closing.groupBy("month_id", "customer_id").agg(items.alias("items")).withColumn("n_items", F.size("items"))
-        baskets.write_once(built, batch_id)
-        clock.write_once(spark.range(1).select(F.lit(seen).alias("seen")), batch_id)
         batch.unpersist()
 
     query = (
@@ -217,6 +222,14 @@ def stream_monthly_baskets(
         .start()
     )
     _run(query)
+    batches = pairs.numbers()
+    seen = spark.read.parquet(latest.root).agg(F.max("posted_at")).first()[0] if batches else None
+    upto = min(seen or CLOCK_START, complete_until or "9999")
+    if upto > clock or (batches and not earlier):
+        number = len(earlier)
+        closing = spark.range(1).select(F.lit(clock).alias("after"), F.lit(upto).alias("upto"), F.lit(batches[-1]).alias("last_batch"))
+        closings.write_once(closing, number)
+        publish(number)
     return baskets.root, late.root
 
 

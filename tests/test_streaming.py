@@ -19,7 +19,8 @@ from compare import assert_same_rows
 class Landing:
     """The small feed landed one posted month per folder, in posting order."""
 
-    def __init__(self, spark, root):
+    def __init__(self, spark, root, files=1):
+        self.files = files
         self.dir = tempfile.mkdtemp(prefix="merchlens-landing-")
         self.glob = os.path.join(self.dir, "*")
         lines = tables.card_txns(spark, root).withColumn("_m", F.date_format("posted_at", "yyyyMM"))
@@ -30,7 +31,7 @@ class Landing:
     def land(self, upto):
         for i in range(self.done, upto):
             chunk = self.lines.where(F.col("_m") == self.months[i]).drop("_m")
-            chunk.coalesce(1).write.parquet(os.path.join(self.dir, f"m{i:05d}"))
+            chunk.repartition(self.files).write.parquet(os.path.join(self.dir, f"m{i:05d}"))
         self.done = upto
 
     def halves(self):
@@ -105,9 +106,10 @@ def test_streamed_affinity_equals_batch(spark, root, base_every):
     assert_same_rows(store.affinity(), root, FEED_MERCHANT_AFFINITY_SQL)
 
 
-def test_closed_month_baskets_and_late_lines(spark, data_dir):
+@pytest.mark.parametrize("files", [1, 3])
+def test_closed_month_baskets_and_late_lines(spark, data_dir, files):
     root = os.path.join(data_dir, "sf0.001")
-    landing, (out, ckpt) = Landing(spark, root), _dirs()
+    landing, (out, ckpt) = Landing(spark, root, files), _dirs()
     mm = tables.merchant_map(spark, root)
     for _ in landing.halves():
         baskets, late = feed.stream_monthly_baskets(spark, landing.glob, mm, out, ckpt)
@@ -131,6 +133,41 @@ def test_closed_month_baskets_and_late_lines(spark, data_dir):
     assert late_rows.count() > 0
 
 
+def _land(spark, folder, lines):
+    rows = spark.createDataFrame([(7, *line) for line in lines], "customer_id long, merchant_key string, txn_date string, posted string")
+    typed = [
+        (F.to_timestamp_ntz("posted") if f.name == "posted_at" else F.col(f.name) if f.name in rows.columns else F.lit(None))
+        .cast(f.dataType).alias(f.name)
+        for f in feed.CARD_TXNS_SCHEMA
+    ]
+    rows.select(*typed).write.parquet(folder)
+
+
+def test_a_month_stays_open_until_the_feed_is_complete(spark, monkeypatch):
+    """Made-up lines of one posted month over three files and runs, the newest first; a stopped publication is made up for."""
+    base = tempfile.mkdtemp(prefix="merchlens-complete-")
+    mm = spark.createDataFrame([("k1", 1), ("k2", 2), ("k3", 3)], "merchant_key string, merchant_id long")
+    run = lambda until: feed.stream_monthly_baskets(spark, f"{base}/landing/*", mm, f"{base}/out", f"{base}/ckpt", until)
+    posted = [("k1", "2024-01-05", "2024-01-06"), ("k1", "2024-02-05", "2024-03-20")], [("k2", "2024-01-07", "2024-03-01")], [("k3", "2024-01-09", "2024-02-29")]
+    for number, lines in enumerate(posted):
+        _land(spark, f"{base}/landing/{number}", lines)
+        baskets, late = run("2024-02-29 00:00:00")
+        assert spark.read.parquet(baskets).count() == 0
+    write = feed.BatchFolders.write_once
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="stopped"):
+        def fail(folders, rows, number, by=()):
+            if folders.root.endswith("/baskets"):
+                raise RuntimeError("stopped")
+            write(folders, rows, number, by)
+
+        stopped.setattr(feed.BatchFolders, "write_once", fail)
+        run(None)
+    for _ in range(2):
+        run(None)
+        assert [(r.month_id, r["items"]) for r in spark.read.parquet(baskets).collect()] == [(202401, [1, 2, 3])]
+    assert spark.read.parquet(late).count() == 0
+
+
 def test_lines_landing_out_of_order_are_kept_or_quarantined(spark):
     """Made-up lines: each ends in its month's basket or, with a reason, among the late lines."""
     base = tempfile.mkdtemp(prefix="merchlens-order-")
@@ -145,13 +182,7 @@ def test_lines_landing_out_of_order_are_kept_or_quarantined(spark):
         [("k3", "2024-01-10", "2024-01-11"), ("k1", "2024-06-01", "2024-06-02")],
     ]
     for number, lines in enumerate(files):
-        rows = spark.createDataFrame([(7, *line) for line in lines], "customer_id long, merchant_key string, txn_date string, posted string")
-        typed = [
-            (F.to_timestamp_ntz("posted") if f.name == "posted_at" else F.col(f.name) if f.name in rows.columns else F.lit(None))
-            .cast(f.dataType).alias(f.name)
-            for f in feed.CARD_TXNS_SCHEMA
-        ]
-        rows.select(*typed).write.parquet(f"{base}/landing/{number}")
+        _land(spark, f"{base}/landing/{number}", lines)
         baskets, late = feed.stream_monthly_baskets(spark, f"{base}/landing/*", mm, f"{base}/out", f"{base}/ckpt")
     got = {r.month_id: r["items"] for r in spark.read.parquet(baskets).collect()}
     assert got == {202401: [1, 2], 202402: [1], 202403: [1]}
