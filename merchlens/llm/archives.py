@@ -13,6 +13,8 @@ import gzip
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
+from io import BytesIO
+from typing import BinaryIO
 from uuid import UUID
 
 import pyarrow as pa
@@ -25,8 +27,11 @@ ARC_FIELDS = {
     "2": ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "file", "length"),
 }
 RECORD = "source string, offset long, url string, ip string, date string, http string, payload binary, payload_digest string"
-#: Records per WARC file; a file is read by one task.
-FILE_RECORDS = 4000
+#: Bytes after which a WARC file ends (its last record may pass them); a file is read by one task.
+FILE_BYTES = 32 << 20
+#: Payload bytes after which a batch of records is handed on.
+BATCH_BYTES = 4 << 20
+ARCHIVED = "id string, type string, refers_to string, url string, date string, http string, payload_digest string, payload binary"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -75,18 +80,18 @@ def read_arc(files: DataFrame) -> DataFrame:
                     http, payload = _split_http(body, header["mime"])
                     rows.append((path.as_py(), offset, header["url"], header["ip"], header["date"], http, payload, payload_digest(payload)))
                     size += len(payload)
-                    if size > 4 << 20:
-                        yield _batch(rows)
+                    if size > BATCH_BYTES:
+                        yield _batch(rows, RECORD)
                         rows, size = [], 0
-                yield _batch(rows)
+                yield _batch(rows, RECORD)
 
     return files.select("path", "content").mapInArrow(read, RECORD)
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"source": pa.string(), "offset": pa.int64(), "url": pa.string(), "ip": pa.string(), "date": pa.string(),
-             "http": pa.string(), "payload": pa.binary(), "payload_digest": pa.string()}
-    return pa.record_batch({name: pa.array([r[k] for r in rows], kind) for k, (name, kind) in enumerate(kinds.items())})
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [x.split() for x in schema.split(", ")]
+    return pa.record_batch({name: pa.array([r[k] for r in rows], kinds[kind]) for k, (name, kind) in enumerate(fields)})
 
 
 def http_field(name: str, http: str = "http") -> Column:
@@ -101,13 +106,38 @@ def _record_id() -> Column:
     return F.concat_ws("-", *[F.substring(name, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
 
 
-def write_warc(records: DataFrame, path: str, first_by: Column) -> None:
-    """Write ARC records as gzipped WARC files below ``path``.
+def packed(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Contents of WARC files, each record gzipped by itself, without the last byte of each file.
+
+    A gzip member ends in its length, whose highest byte is zero up to 16 MB.
+    The text writer's line end supplies that zero.
+    """
+    members, size = [], 0
+
+    def ended():
+        if members[-1][-1]:
+            members.append(gzip.compress(b"", mtime=0))
+        return pa.record_batch({"file": pa.array([b"".join(members)[:-1]], pa.binary())})
+
+    for batch in batches:
+        for record in batch["record"]:
+            members.append(gzip.compress(record.as_buffer(), 6, mtime=0))
+            size += len(members[-1])
+            if size > file_bytes:
+                yield ended()
+                members, size = [], 0
+    if members:
+        yield ended()
+
+
+def write_warc(records: DataFrame, path: str, first_by: Column, file_bytes: int = FILE_BYTES) -> None:
+    """Write ARC records as WARC files below ``path``, every record a gzip member that can be read by itself.
 
     Of the records with equal payloads, the one with the smallest ``first_by``
-    (then the smallest identifier) is the response that the others revisit.
+    (then the smallest identifier) is the response that the others revisit; a
+    null ``first_by`` comes last.
     """
-    named = records.withColumn("id", _record_id()).withColumn("rank", F.struct(first_by.alias("by"), "id"))
+    named = records.withColumn("id", _record_id()).withColumn("rank", F.struct(first_by.isNull().alias("none"), first_by.alias("by"), "id"))
     firsts = named.groupBy("payload_digest").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("copies"))
     firsts = firsts.where("copies > 1").select(F.col("payload_digest").alias("of"), F.col("first.id").alias("refers_to"))
     placed = named.join(firsts, F.col("payload_digest") == F.col("of"), "left")
@@ -130,22 +160,20 @@ def write_warc(records: DataFrame, path: str, first_by: Column) -> None:
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
         F.lit("\r\n"),
     )
-    # The text writer adds the two line ends that close a record.
-    record = F.concat(header.cast("binary"), block).cast("string")
-    options = {"lineSep": "\r\n\r\n", "maxRecordsPerFile": str(FILE_RECORDS), "compression": "gzip"}
-    placed.select(record).write.options(**options).text(path)
+    record = F.concat(header.cast("binary"), block, F.lit(b"\r\n\r\n"))
+    files = placed.select(record.alias("record")).mapInArrow(lambda batches: packed(batches, file_bytes), "file binary")
+    files.select(F.col("file").cast("string")).write.options(lineSep="\0", maxRecordsPerFile="1").text(path)
 
 
-def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def warc_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields (names in lower case) and block of every record, by declared lengths."""
-    at = 0
-    while at < len(data):
-        head_end = data.index(b"\r\n\r\n", at)
-        lines = data[at:head_end].decode().split("\r\n")
-        fields = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines[1:])}
-        end = head_end + 4 + int(fields["content-length"])
-        yield fields, data[head_end + 4 : end]
-        at = end + 4
+    while archive.readline():  # the version line
+        fields = {}
+        while line := archive.readline().decode().rstrip("\r\n"):
+            name, _, value = line.partition(":")
+            fields[name.lower()] = value.strip()
+        yield fields, archive.read(int(fields["content-length"]))
+        archive.read(4)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -153,7 +181,6 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     A revisit has no payload of its own; its digest and HTTP length are those of the full payload.
     """
-    names = ("id", "type", "refers_to", "url", "date", "http", "payload_digest", "payload")
 
     def bare(value):
         return None if value is None else str(UUID(value.strip("<>")))
@@ -161,8 +188,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def read(batches):
         for batch in batches:
             for content in batch["content"]:
-                rows = []
-                for fields, block in warc_records(gzip.decompress(content.as_buffer())):
+                rows, size = [], 0
+                for fields, block in warc_records(gzip.open(BytesIO(content.as_buffer()))):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     revisit = fields["warc-type"] == "revisit"
                     digest = fields["warc-payload-digest"].removeprefix("sha1:")
@@ -172,14 +199,30 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                         bare(fields["warc-record-id"]), fields["warc-type"], bare(fields.get("warc-refers-to")),
                         fields["warc-target-uri"], fields["warc-date"], http.decode(), digest, None if revisit else payload,
                     ))
-                kinds = [pa.binary() if name == "payload" else pa.string() for name in names]
-                yield pa.record_batch({n: pa.array([r[k] for r in rows], kind) for k, (n, kind) in enumerate(zip(names, kinds))})
+                    size += len(payload)
+                    if size > BATCH_BYTES:
+                        yield _batch(rows, ARCHIVED)
+                        rows, size = [], 0
+                yield _batch(rows, ARCHIVED)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
-    return files.mapInArrow(read, ", ".join(f"{n} {'binary' if n == 'payload' else 'string'}" for n in names))
+    return files.mapInArrow(read, ARCHIVED)
 
 
 def convert(files: DataFrame, path: str, first_by: Column) -> DataFrame:
     """Convert ARC files to WARC files below ``path``; returns the records read back."""
     write_warc(read_arc(files), path, first_by)
     return read_warc(files.sparkSession, path)
+
+
+def payload_report(records: DataFrame, key: Column) -> DataFrame:
+    """``key``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to`` of records read from WARC files.
+
+    ``refers_to`` is the ``key`` of the response that a revisit refers to.
+    """
+    rows = records.select(
+        key.alias("key"), http_field("Content-Length").cast("long").alias("payload_bytes"), "payload_digest",
+        F.col("type").alias("record_type"), "id", F.col("refers_to").alias("response"),
+    )
+    responses = rows.where("record_type = 'response'").select(F.col("id").alias("response"), F.col("key").alias("refers_to"))
+    return rows.drop("id").join(responses, "response", "left").drop("response")

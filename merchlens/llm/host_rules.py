@@ -31,6 +31,8 @@ RULES = {
     "symbols": "10 * n_symbols > n_words",
     "lines": "10 * n_dup_lines > n_words",
 }
+#: Names of rejected hosts are sent to all tasks up to this many bytes; beyond, they are joined by shuffling.
+SENT_BYTES = 64 << 20
 #: A host is rejected when its shrunk failure rate for any rule is above this.
 HOST_LIMIT = 0.5
 
@@ -137,7 +139,10 @@ def judge_documents(docs: DataFrame, host_col: str = "source", text_col: str = "
     measured = checkpointed(text_measures(docs, text_col))
     hosts = host_verdicts(measured, F.col(f"doc.`{host_col}`"))
     base = F.expr(f"{RULES['short']} or {RULES['repeats']}")
-    failed = hosts.where("host_failed").select("host", "host_failed")
+    failed = checkpointed(hosts.where("host_failed").select("host", "host_failed"))
+    # A host can hold a large share of all documents, so they are shuffled by host only if they must be.
+    if (failed.agg(F.sum(F.octet_length("host") + 32)).first()[0] or 0) <= SENT_BYTES:
+        failed = F.broadcast(failed)
     return (
         measured.withColumn("base_failed", base)
         .join(failed, F.col(f"doc.`{host_col}`") == F.col("host"), "left")
