@@ -82,16 +82,25 @@ class Similarity:
 
 
 def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
-    """Shingles that several texts of a bounded sample hold, sorted."""
+    """Shingles that several texts of a bounded sample hold, sorted.
+
+    Copies of one text don't make its shingles common: groups of copies would
+    then all have empty sketches, and meet.  Copies mostly share their smallest
+    shingle, so a shingle is common only if no more than half of the texts that
+    hold it agree on theirs.
+    """
 
     def shingles(batches):
         for batch in slices(batches, "text"):
-            found = np.concatenate([np.zeros(0, np.uint64), *_sets(batch["text"], size)])
-            yield pa.record_batch({"shingle": pa.array(found.view(np.int64))})
+            sets = [np.zeros(0, np.uint64), *_sets(batch["text"], size)]
+            lows = np.concatenate([np.repeat(found[:1], len(found)) for found in sets])
+            yield pa.record_batch({"shingle": pa.array(np.concatenate(sets).view(np.int64)), "low": pa.array(lows.view(np.int64))})
 
     rows = texts.count()
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(rows // SAMPLE_ROWS + 1)) == 0).limit(2 * SAMPLE_ROWS)
-    found = sample.select("text").mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_FROM)
+    held = sample.select("text").mapInArrow(shingles, "shingle long, low long").groupBy("shingle", "low").count()
+    found = held.groupBy("shingle").agg(F.sum("count").alias("texts"), F.max("count").alias("alike"))
+    found = found.where((F.col("texts") >= COMMON_FROM) & (2 * F.col("alike") <= F.col("texts")))
     return np.sort(found.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
 
 

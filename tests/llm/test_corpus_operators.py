@@ -60,6 +60,17 @@ def test_similar_documents_equals_brute_force(docs, texts):
     assert got == {i: (len(sets[i]), low[i]) for i in sets}
 
 
+def test_copies_do_not_make_their_shingles_common(spark):
+    draw = random.Random(8)
+    some = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    copied, passage = some(200), some(20)
+    near = [" ".join([*copied[:k], "changed", *copied[k + 1 :]]) for k in range(0, 200, 10)]
+    sharing = [" ".join([*some(60), *passage, *some(60)]) for _ in range(30)]
+    rows = spark.createDataFrame(list(enumerate([*near, *near[:5], *sharing, "", None])), "id long, text string")
+    (shared,) = jaccard_join._sets(pa.array([" ".join(passage)]), 3)
+    assert jaccard_join._common_shingles(rows, 3).tolist() == shared.tolist()
+
+
 def test_groups_larger_than_a_block_keep_every_link(spark, monkeypatch):
     """One large group of near copies, a smaller one that resembles it, and a chain whose ends are far apart."""
     rng = np.random.default_rng(3)
