@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from merchlens.functions.columns import jvm_double_text, month_key, render_array
+from merchlens.session import checkpointed
 
 #: The customer segments, in the order runs are reported.
 SEGMENTS = ("Accelerate", "Decelerate", "Constant", "Dropped")
@@ -162,6 +163,58 @@ def apply_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def count_itemsets(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """``items`` and ``freq``: how many baskets hold each of the given (distinct) ``itemsets``, if any does.
+
+    An itemset is indexed by its item that the fewest baskets hold, so a basket
+    is only checked against the itemsets of its own items, and a popular item
+    brings up just those that have no rarer one.
+    """
+    held = baskets.select("items", F.explode("items").alias("item"))
+    reach = held.groupBy("item").agg(F.count(F.lit(1)).alias("reach"))
+    rarest = (
+        itemsets.select(F.col("items").alias("itemset"), F.explode("items").alias("item"))
+        .join(reach, "item", "left")  # an item that no basket holds is the rarest
+        .groupBy("itemset")
+        .agg(F.min_by("item", F.struct(F.coalesce("reach", F.lit(0)), "item")).alias("item"))
+    )
+    return (
+        held.join(rarest, "item")
+        .where(F.size(F.array_except("itemset", "items")) == 0)
+        .groupBy(F.col("itemset").alias("items"))
+        .agg(F.count(F.lit(1)).alias("freq"))
+    )
+
+
+def rule_holdout(rules: DataFrame, itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
+    """``rules`` with their counts, confidence and lift in other ``baskets`` than they were mined from.
+
+    ``itemsets`` are those the rules come from, so they include every
+    antecedent, consequent and whole rule.  A rule whose antecedent is in no
+    basket has no confidence there, and one whose consequent is in none no lift.
+    """
+    counts = checkpointed(count_itemsets(baskets, itemsets))
+    total = baskets.count()
+
+    def found(items, name):
+        return counts.select(F.col("items").alias(items), F.col("freq").alias(name))
+
+    counted = (
+        rules.withColumn("_both", F.array_sort(F.array_append("antecedent", F.col("consequent"))))
+        .withColumn("_one", F.array("consequent"))
+        .join(found("antecedent", "_antecedents"), "antecedent", "left")
+        .join(found("_both", "_boths"), "_both", "left")
+        .join(found("_one", "_consequents"), "_one", "left")
+        .withColumn("test_antecedent", F.coalesce("_antecedents", F.lit(0)))
+        .withColumn("test_both", F.coalesce("_boths", F.lit(0)))
+        .withColumn("test_confidence", F.col("test_both") / F.nullif("test_antecedent", F.lit(0)))
+    )
+    return counted.select(
+        "antecedent", "consequent", "confidence", "lift", "test_antecedent", "test_both", "test_confidence",
+        (F.col("test_confidence") / (F.col("_consequents") / F.lit(float(total or 1)))).alias("test_lift"),
+    )
+
+
 def customer_sequences(baskets: DataFrame) -> DataFrame:
     """Each customer's monthly baskets as one ``sequence`` of item sets in time order."""
     months = F.sort_array(F.collect_list(F.struct("month_id", "items")))

@@ -53,3 +53,17 @@ def gained_and_dropped(periods: DataFrame, used: DataFrame) -> DataFrame:
         .where(F.col("movement") == F.col("other"))
         .select("customer_id", "month_id", "from_segment", "to_segment", "merchant_id", "movement")
     )
+
+
+def with_segment_then(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """``lines`` with the segment their customer had in the line's ``month_id``.
+
+    A line from before its customer's first period keeps the segment it has.
+    A customer's periods don't overlap, so a line meets one at most.
+    """
+    held = periods.select(
+        F.col("customer_id").alias("_customer"), F.col("start").alias("_start"), F.col("end").alias("_end"), F.col("segment").alias("_then")
+    )
+    within = (F.col("month_id") >= F.col("_start")) & (F.col("_end").isNull() | (F.col("month_id") < F.col("_end")))
+    joined = lines.join(held, (F.col("customer_id") == F.col("_customer")) & within, "left")
+    return joined.select(*(F.coalesce("_then", "segment").alias(c) if c == "segment" else c for c in lines.columns))

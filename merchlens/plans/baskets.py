@@ -99,6 +99,16 @@ def rule_recommendations(spark: SparkSession, root: str, min_support: float = 1e
     return bk.apply_rules(act.distinct_pairs(mapped_feed(spark, root)), rules)
 
 
+def rule_holdout(spark: SparkSession, root: str, last_month: int = 202312, min_support: float = 1e-4) -> DataFrame:
+    """How the rules mined from the baskets up to ``last_month`` hold in the baskets after it.
+
+    Rules of any confidence are kept, to show which thresholds are worth using.
+    """
+    baskets = checkpointed(overall_baskets(spark, root))
+    model = bk.fit(baskets.where(F.col("month_id") <= last_month), min_support)
+    return bk.rule_holdout(bk.association_rules(model), bk.frequent_itemsets(model), baskets.where(F.col("month_id") > last_month))
+
+
 def category_sequences(spark: SparkSession, root: str, min_support: float = 0.1) -> DataFrame:
     """Category sequences that many customers follow from month to month."""
     baskets = bk.monthly_baskets(tables.card_txns(spark, root), "category")
@@ -424,6 +434,22 @@ FROM used u JOIN rules r ON list_has_all(u.merchants, r.antecedent) AND NOT list
 GROUP BY 1, 2
 """
 
+RULE_HOLDOUT_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE.replace("FROM pop_rows GROUP", "FROM pop_rows WHERE month_id <= 202312 GROUP")},
+{_itemsets_cte("population = 'Overall'")},
+{_rules_select(0.0001, 0.0)},
+tests AS (SELECT list(DISTINCT merchant_id) AS items FROM rows WHERE month_id > 202312 GROUP BY month_id, customer_id),
+held AS (
+  SELECT r.antecedent, r.consequent, any_value(r.confidence) AS confidence, any_value(r.lift) AS lift,
+         CAST(count(*) FILTER (list_has_all(t.items, r.antecedent)) AS BIGINT) AS test_antecedent,
+         CAST(count(*) FILTER (list_has_all(t.items, r.antecedent) AND list_contains(t.items, r.consequent)) AS BIGINT) AS test_both,
+         count(*) FILTER (list_contains(t.items, r.consequent)) AS consequents, count(t.items) AS n
+  FROM rules r LEFT JOIN tests t ON TRUE GROUP BY 1, 2
+)
+SELECT antecedent, consequent, confidence, lift, test_antecedent, test_both, test_both / nullif(test_antecedent, 0) AS test_confidence,
+       test_both / nullif(test_antecedent, 0) / nullif(consequents / n, 0) AS test_lift
+FROM held
+"""
+
 FORMAT_RULE_LINES_SQL = f"""WITH RECURSIVE {_POP_BASKETS_CTE}, {_itemsets_cte("population = 'Overall'")},
 {_rules_select(0.0001, 0.5)}
 SELECT '[' || array_to_string(antecedent, ',') || '] => [' || consequent || '], ' || CAST(confidence AS VARCHAR) AS line

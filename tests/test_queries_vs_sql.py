@@ -12,6 +12,7 @@ import pytest
 
 from merchlens.plans import affinity as A
 from merchlens.plans import baskets as B
+from merchlens.plans import competition as C
 from merchlens.plans import matrices as M
 from merchlens.plans import prepare as P
 from merchlens.plans import recommend as R
@@ -62,6 +63,7 @@ CASES = [
     (B.format_rule_lines, B.FORMAT_RULE_LINES_SQL),
     (B.named_rules, B.NAMED_RULES_SQL),
     (B.rule_recommendations, B.RULE_RECOMMENDATIONS_SQL),
+    (B.rule_holdout, B.RULE_HOLDOUT_SQL),
     (B.rule_mining_run, B.RULE_MINING_RUN_SQL),
     (B.category_rule_mining, B.CATEGORY_RULE_MINING_SQL),
     (B.rule_sweep_summary, B.RULE_SWEEP_SUMMARY_SQL),
@@ -69,6 +71,8 @@ CASES = [
     (P.card_id_assignment, P.CARD_ID_ASSIGNMENT_SQL),
     (P.unmapped_merchant_keys, P.UNMAPPED_MERCHANT_KEYS_SQL),
     (S.segment_migration_merchants, S.SEGMENT_MIGRATION_MERCHANTS_SQL),
+    (S.resegment_feed, S.RESEGMENT_FEED_SQL),
+    (C.merchant_switching, C.MERCHANT_SWITCHING_SQL),
 ]
 
 
