@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from merchlens.operators import switching
+from merchlens.operators import communities, switching
+from merchlens.plans.affinity import merchant_affinity
 from merchlens.sources import tables
 
 
@@ -14,6 +15,11 @@ def merchant_switching(spark: SparkSession, root: str) -> DataFrame:
     return switching.merchant_switches(changes, tables.merchants(spark, root))
 
 
+def merchant_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants that share customers more than their reach explains, whatever groups they are listed in."""
+    return communities.merchant_communities(merchant_affinity(spark, root), tables.merchants(spark, root))
+
+
 MERCHANT_SWITCHING_SQL = """
 WITH steps AS (
   SELECT snapshot_dt AS earlier, lead(snapshot_dt) OVER (ORDER BY snapshot_dt) AS later
