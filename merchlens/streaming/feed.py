@@ -21,8 +21,9 @@ from merchlens.operators import affinity as aff
 from merchlens.sources.tables import CARD_TXNS_SCHEMA
 from merchlens.streaming.keyed import BatchFolders, KeyedTable
 
-#: Files taken per micro-batch.
-FILES_PER_BATCH = 4
+#: Feed files taken per micro-batch, as bytes on disk.  A batch has a fixed cost for its state and its commits, so small
+#: files are taken together.
+BYTES_PER_BATCH = 256 * 2**20
 
 #: A month closes this many days after its last day ends.
 CLOSE_AFTER_DAYS = 30
@@ -32,11 +33,11 @@ VALID_COLUMNS = [
 ]
 
 
-def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def feed_stream(spark: SparkSession, landing: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The landing folder's feed files as a stream, oldest files first."""
     return (
         spark.readStream.schema(CARD_TXNS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(landing)
     )
 

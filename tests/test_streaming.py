@@ -97,6 +97,14 @@ def test_streamed_reach_equals_batch(spark, root):
     assert_same_rows(table.current().select("merchant_id", "reach"), root, sql)
 
 
+def test_small_files_are_taken_in_one_batch(spark, root):
+    landing, (out, ckpt) = Landing(spark, root), _dirs()
+    landing.land(len(landing.months))
+    feed.stream_merchant_reach(spark, landing.glob, tables.merchant_map(spark, root), out, ckpt)
+    assert len(landing.months) > 4
+    assert [name for name in os.listdir(out) if name.startswith("batch_id=")] == ["batch_id=0"]
+
+
 @pytest.mark.parametrize("base_every", [20, 2])
 def test_streamed_affinity_equals_batch(spark, root, base_every):
     landing, (out, ckpt) = Landing(spark, root), _dirs()
