@@ -11,10 +11,8 @@ in bounded micro-batches, then stop; schedule them as often as needed.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from merchlens.functions.columns import month_key, parse_txn_date
 from merchlens.operators import affinity as aff
@@ -326,10 +324,6 @@ class PairCounts:
         return aff.attach_reach(counts, reach)
 
 
-CHANGES_SCHEMA = "customer_id long, new_merchants array<long>, old_merchants array<long>"
-MERCHANT_SET_STATE = "merchants array<long>"
-
-
 def stream_merchant_affinity(
     spark: SparkSession,
     landing: str,
@@ -340,35 +334,27 @@ def stream_merchant_affinity(
 ) -> PairCounts:
     """Maintain merchant affinity over the whole feed as it streams in.
 
-    Each customer's set of merchants lives in the streaming state store.  A
-    batch reports, per customer it touches, only the merchants that are new
-    to that customer together with the ones seen before, so the pair table
-    is updated from the batch alone, never from a scan of past batches.
+    Each customer's merchants live in the streaming state store, with the time
+    of the batch that first saw them.  A batch reports, per customer that it
+    brings a new merchant, the new ones (those of its own time) and the ones
+    seen before, so the pair table is updated from the batch alone, never from
+    a scan of past batches.
     """
-
-    # Defined here so Python workers receive it by value, not by module name.
-    def merchant_changes(key, frames, state):
-        """Split a customer's merchants in this batch into first sightings and known ones."""
-        (customer_id,) = key
-        known = set(int(m) for m in state.get[0]) if state.exists else set()
-        seen = set()
-        for frame in frames:
-            seen.update(int(m) for m in frame["merchant_id"])
-        fresh = sorted(seen - known)
-        if not fresh:
-            return
-        state.update((sorted(known | set(fresh)),))
-        yield pd.DataFrame(
-            {"customer_id": [customer_id], "new_merchants": [fresh], "old_merchants": [sorted(known)]}
-        )
-
     store = PairCounts(spark, state_root, base_every)
-    lines = _mapped_lines(feed_stream(spark, landing), merchant_map).select("customer_id", "merchant_id")
-    changes = lines.groupBy("customer_id").applyInPandasWithState(
-        merchant_changes, CHANGES_SCHEMA, MERCHANT_SET_STATE, "append", GroupStateTimeout.NoTimeout
+    # In a stream the current time is the batch's, the same for all of its rows and when it is replayed.
+    first_seen = (
+        _mapped_lines(feed_stream(spark, landing), merchant_map)
+        .select("customer_id", "merchant_id", F.current_timestamp().alias("at"))
+        .dropDuplicates(["customer_id", "merchant_id"])
+    )
+    merchants = first_seen.groupBy("customer_id").agg(F.collect_list(F.struct("merchant_id", "at")).alias("seen"))
+    changes = merchants.withColumn("now", F.current_timestamp()).select(
+        "customer_id",
+        F.expr("filter(seen, s -> s.at = now).merchant_id").alias("new_merchants"),
+        F.expr("filter(seen, s -> s.at != now).merchant_id").alias("old_merchants"),
     )
     query = (
-        changes.writeStream.outputMode("append")
+        changes.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: store.apply(batch, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -105,7 +105,7 @@ def test_small_files_are_taken_in_one_batch(spark, root):
     assert [name for name in os.listdir(out) if name.startswith("batch_id=")] == ["batch_id=0"]
 
 
-@pytest.mark.parametrize("base_every", [20, 2])
+@pytest.mark.parametrize("base_every", [20, 2, 1])
 def test_streamed_affinity_equals_batch(spark, root, base_every):
     landing, (out, ckpt) = Landing(spark, root), _dirs()
     mm = tables.merchant_map(spark, root)
