@@ -8,6 +8,7 @@ import itertools
 import os
 from collections import defaultdict
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -217,3 +218,13 @@ def test_min_shared_only_prunes_weak_pairs(spark, data_dir):
     full = {(r.merchant_a, r.merchant_b): r for r in merchant_affinity(spark, root).collect()}
     pruned = {(r.merchant_a, r.merchant_b): r for r in merchant_affinity(spark, root, min_shared=3).collect()}
     assert pruned == {k: r for k, r in full.items() if k[0] == k[1] or r.shared_customers >= 3}
+
+
+def test_pivot_moves_only_the_cells_that_exist(spark):
+    from merchlens.operators import matrices as mx
+
+    cells = spark.createDataFrame([(1, 5, 2), (1, 5, 3), (1, 7, None), (2, 9, 4)], "c long, m long, v long")
+    wide = mx.pivot_wide(cells, "c", "m", "v", [7, 5])
+    assert wide.columns == ["c", "7", "5"]
+    assert sorted(map(tuple, wide.collect())) == [(1, None, 5), (2, None, None)]
+    assert "pivotfirst" not in wide._jdf.queryExecution().toString().lower()
