@@ -228,3 +228,11 @@ def test_pivot_moves_only_the_cells_that_exist(spark):
     assert wide.columns == ["c", "7", "5"]
     assert sorted(map(tuple, wide.collect())) == [(1, None, 5), (2, None, None)]
     assert "pivotfirst" not in wide._jdf.queryExecution().toString().lower()
+
+
+def test_affinity_block_grows_with_its_edges_not_with_all_merchants(spark):
+    from merchlens.operators import recommend as rec
+
+    edges = spark.createDataFrame([(7, 3, 0.25)], "source_id long, candidate_id long, affinity double")
+    block = rec._affinity_block(edges, np.arange(100_000), np.arange(512))
+    assert sum(part.nbytes for part in block) < 2_000_000
