@@ -236,3 +236,12 @@ def test_affinity_block_grows_with_its_edges_not_with_all_merchants(spark):
     edges = spark.createDataFrame([(7, 3, 0.25)], "source_id long, candidate_id long, affinity double")
     block = rec._affinity_block(edges, np.arange(100_000), np.arange(512))
     assert sum(part.nbytes for part in block) < 2_000_000
+
+
+def test_terms_are_written_compressed_by_direction(spark, data_dir, tmp_path):
+    out = tmp_path / "terms"
+    R.recommendation_terms(spark, os.path.join(data_dir, "sf0.001"), out_dir=str(out))
+    assert sorted(p.name for p in out.iterdir()) == ["forward", "reverse"]
+    for name in ("forward", "reverse"):
+        parts = [p.name for p in (out / name).glob("part-*")]
+        assert parts and all(p.endswith(".gz") for p in parts)
