@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlens.llm.components import components
+from merchlens.llm.screen import likely_matches
 from merchlens.llm.words import mix, pack, slices, unpack, window_hashes, word_hashes
 from merchlens.session import checkpointed
 from merchlens.sources.tables import read_table
@@ -34,7 +35,7 @@ SAMPLE_ROWS, COMMON_FROM = 8000, 3
 #: Sets whose parts a task links before it sends them on.
 LOCAL_ROWS = 2500
 #: Sketch parts joined by one task.
-BUCKET_KEYS = 1_000_000
+BUCKET_KEYS = 2_000_000
 
 
 class Similarity:
@@ -195,7 +196,7 @@ def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def _numbered(nodes: np.ndarray) -> tuple[bytes, bytes]:
     """The distinct nodes (LOCAL_ROWS at most) and each node's number among them."""
     held, numbers = np.unique(nodes, return_inverse=True)
-    return held.tobytes(), numbers.astype(np.uint16).tobytes()
+    return pack(held.view(np.uint64)), numbers.astype(np.uint16).tobytes()
 
 
 def _linked_by_parts(sets: DataFrame, total: int) -> DataFrame:
@@ -228,7 +229,7 @@ def _linked_by_parts(sets: DataFrame, total: int) -> DataFrame:
                 links.append(np.frombuffer(held, np.int64).reshape(-1, 2))
             else:
                 keys.append(unpack(packed))
-                nodes.append(np.frombuffer(held, np.int64)[np.frombuffer(numbers, np.uint16)])
+                nodes.append(unpack(held).view(np.int64)[np.frombuffer(numbers, np.uint16)])
         links.append(_stars(np.concatenate(keys), np.concatenate(nodes))[2].reshape(-1, 2))
         found = _forest(np.concatenate(links))
         return pa.table({"a": pa.array(found[:, 0], pa.int64()), "b": pa.array(found[:, 1], pa.int64())})
@@ -315,12 +316,14 @@ def _verified(own: DataFrame, firsts: DataFrame, groups: DataFrame, shingle: int
         firsts.withColumn("node", _node()).join(groups, "node")
         .select("digest", F.col("first").alias("id"), "n", F.col("component").alias("group"))
     ))
-    found = components(links(own, members.select("id", "digest", "group", F.col("block").alias("place"), F.col("digest").alias("known"))))
+    # Most texts are in no group; they aren't shuffled.
+    candidates = likely_matches(own, members, "id")
+    found = components(links(candidates, members.select("id", "digest", "group", F.col("block").alias("place"), F.col("digest").alias("known"))))
     large = members.where("blocks > 1")
     if large.isEmpty():
         return found
 
-    texts = checkpointed(own.join(large.select("id").distinct(), "id", "left_semi"))
+    texts = checkpointed(likely_matches(own, large, "id").join(large.select("id").distinct(), "id", "left_semi"))
 
     def with_known():
         return large.join(found.select(F.col("node").alias("digest"), "component"), "digest", "left").withColumn(
