@@ -66,9 +66,14 @@ def best_unused(model: ALSModel, numbered: DataFrame, n: int = 5) -> DataFrame:
             scores = batch["features"].flatten().to_numpy().astype(float).reshape(batch.num_rows, -1) @ vectors.T
             owner = np.repeat(np.arange(batch.num_rows), batch["used"].value_lengths().to_numpy())
             scores[owner, np.searchsorted(merchants, batch["used"].flatten().to_numpy())] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-            row, rank = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
-            chosen = best[row, rank]
+            # Only scores that reach a customer's n-th best are sorted.
+            nth = max(0, len(merchants) - n)
+            least = np.partition(scores, nth, axis=1)[:, nth, None]
+            row, chosen = np.nonzero((scores >= least) & (scores > -np.inf))
+            order = np.lexsort((chosen, -scores[row, chosen], row))
+            row, chosen = row[order], chosen[order]
+            rank = np.arange(len(row)) - np.searchsorted(row, row)
+            row, chosen, rank = row[rank < n], chosen[rank < n], rank[rank < n]
             columns = [batch["customer"].to_numpy()[row], (rank + 1).astype(np.int32), merchants[chosen], scores[row, chosen]]
             yield pa.record_batch(columns, ["customer", "rank", "merchant", "score"])
 
