@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from merchlens.llm.components import components
 from merchlens.llm.screen import likely_matches
-from merchlens.llm.words import mix, pack, slices, unpack, window_hashes, word_hashes
+from merchlens.llm.words import freed, mix, pack, slices, unpack, window_hashes, word_hashes
 from merchlens.session import checkpointed
 from merchlens.sources.tables import read_table
 
@@ -236,7 +236,7 @@ def _linked_by_parts(sets: DataFrame, total: int) -> DataFrame:
 
     # The sets are checkpointed: a task that runs again after a lost executor forms the same batches and the same links.
     sent = sets.select("node", "keys").mapInArrow(local, "bucket long, keys binary, nodes binary, numbers binary")
-    return sent.groupBy("bucket").applyInArrow(join, "a long, b long")
+    return sent.groupBy("bucket").applyInArrow(lambda table: freed(join(table)), "a long, b long")
 
 
 def similar_documents(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchlens.llm.words import pack, slices, text_bytes, unpack, window_hashes, word_hashes
+from merchlens.llm.words import freed, pack, slices, text_bytes, unpack, window_hashes, word_hashes
 from merchlens.sources.tables import read_table
 
 WINDOW = 20
@@ -142,10 +142,10 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW, id_col: str = "
         return _cut_texts(table, gone, bounds)
 
     chunked = own.withColumn("chunk", chunk_of("id"))
-    sent = chunked.groupBy("chunk").applyInArrow(send, "bucket long, chunk long, hashes binary")
-    seen = sent.groupBy("bucket").applyInArrow(compare, "chunk long, hashes binary")
+    sent = chunked.groupBy("chunk").applyInArrow(lambda key, table: freed(send(key, table)), "bucket long, chunk long, hashes binary")
+    seen = sent.groupBy("bucket").applyInArrow(lambda table: freed(compare(table)), "chunk long, hashes binary")
     schema = T.StructType([own.schema["rest"], T.StructField("text", T.StringType()), T.StructField("cut", T.DataType.fromDDL(CUT))])
-    done = chunked.groupBy("chunk").cogroup(seen.groupBy("chunk")).applyInArrow(cut, schema)
+    done = chunked.groupBy("chunk").cogroup(seen.groupBy("chunk")).applyInArrow(lambda table, seen: freed(cut(table, seen)), schema)
     columns = [F.col("text").alias(text_col) if c == text_col else F.col(f"rest.`{c}`") for c in docs.columns]
     return done.select(F.struct(*columns).alias("doc"), "cut")
 
