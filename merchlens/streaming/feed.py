@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from merchlens.functions.columns import month_key, parse_txn_date
 from merchlens.operators import affinity as aff
+from merchlens.operators.activity import monthly_activity
 from merchlens.sources.tables import CARD_TXNS_SCHEMA
 from merchlens.streaming.keyed import BatchFolders, KeyedTable
 
@@ -127,21 +128,16 @@ def upsert_monthly_activity(
 ) -> KeyedTable:
     """Keep monthly activity per customer and merchant current from the stream.
 
-    A streaming aggregation holds the running totals per key in its state
-    store; each micro-batch emits the keys it changed (update mode) with
-    their full totals, and those rows are upserted into the keyed table.  A
-    late line updates its own transaction month, however late it arrives.
+    Each micro-batch is summed by key, and the sums are added to the stored
+    rows of these keys.  The table itself holds the running totals, so there is
+    no second copy of them in a state store, with files for each partition and
+    batch.  A late line updates its own transaction month, however late it
+    arrives.
     """
     table = KeyedTable(spark, table_root, MONTHLY_KEYS)
-    totals = (
-        _mapped_lines(feed_stream(spark, landing), merchant_map)
-        .withColumn("month_id", month_key("txn_date"))
-        .groupBy(*MONTHLY_KEYS)
-        .agg(F.sum("txn_count").alias("txn_count"), F.sum("txn_amount").alias("txn_amount"))
-    )
     query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
+        feed_stream(spark, landing)
+        .writeStream.foreachBatch(lambda batch, batch_id: table.add(monthly_activity(_mapped_lines(batch, merchant_map)), batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -78,6 +78,19 @@ class KeyedTable:
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch_id)
 
+    def add(self, amounts: DataFrame, batch_id: int) -> None:
+        """Upsert the keys of ``amounts`` with their stored values, if any, plus these (idempotent per batch)."""
+        if batch_id > 0:
+            values = [c for c in amounts.columns if c not in self.keys]
+            both = amounts.withColumn("_new", F.lit(True)).unionByName(
+                self._resolve(batch_id - 1).select(*self.keys, *values).withColumn("_new", F.lit(False))
+            )
+            sums = both.groupBy(*self.keys).agg(F.max("_new").alias("_new"), *[F.sum(c).alias(c) for c in values])
+            amounts = sums.where("_new").select(
+                *self.keys, *[F.col(c).cast(amounts.schema[c].dataType).alias(c) for c in values]
+            )
+        self.upsert(amounts, batch_id)
+
     def _bases(self) -> list[int]:
         return sorted(
             int(name[2:])
@@ -103,8 +116,8 @@ class KeyedTable:
             log = log.where(F.col("batch_id") > bases[-1]).unionByName(base.select(*log.columns))
         if upto is not None:
             log = log.where(F.col("batch_id") <= upto)
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        # By column: numbers are aggregated by hash, a struct of them only after a sort.
+        return log.groupBy(*self.keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
     def current(self) -> DataFrame:
         """The newest row of every key."""

@@ -84,6 +84,27 @@ def test_upserted_monthly_activity_equals_batch(spark, root):
     assert_same_rows(table.current().select(*feed.MONTHLY_KEYS, "txn_count", "txn_amount"), root, MONTHLY_ACTIVITY_SQL)
 
 
+def test_monthly_totals_are_kept_in_the_table_only(spark):
+    (out, ckpt), landing = _dirs(), tempfile.mkdtemp(prefix="merchlens-landing-")
+    mm = spark.createDataFrame([("M-1", 1), ("M-2", 2)], "merchant_key string, merchant_id long")
+    # Made up for the test: a key in both batches, one in the first only, a late line, and a null date.
+    batches = [
+        [("M-1", "2024-01-05", 1, "1.50"), ("M-1", "2024-01-05", 1, "1.50"), ("M-2", "2024-01-09", 4, "2.00"), ("M-1", None, 1, "0.10")],
+        [("M-1", "2024-02-05", 3, "9.00"), ("M-1", "2024-01-31", 5, "-0.25"), ("M-1", None, 2, "0.20")],
+    ]
+    for i, lines in enumerate(batches):
+        rows = spark.createDataFrame([(7, *line) for line in lines], "customer_id long, merchant_key string, txn_date string, txn_count long, amount string")
+        rows.withColumn("txn_amount", F.col("amount").cast("decimal(18,2)")).drop("amount").write.parquet(f"{landing}/m{i}")
+        table = feed.upsert_monthly_activity(spark, f"{landing}/*", mm, out, ckpt)
+    got = {tuple(map(str, r)) for r in table.current().select(*feed.MONTHLY_KEYS, "txn_count", "txn_amount").collect()}
+    assert got == {
+        ("7", "1", "202401", "7", "2.75"), ("7", "2", "202401", "4", "2.00"), ("7", "1", "202402", "3", "9.00"), ("7", "1", "None", "3", "0.30"),
+    }
+    assert table.current().schema["txn_amount"].dataType.simpleString() == "decimal(28,2)"
+    assert spark.read.parquet(f"{out}/batch_id=1").count() == 3
+    assert not os.path.exists(f"{ckpt}/state")
+
+
 def test_streamed_reach_equals_batch(spark, root):
     landing, (out, ckpt) = Landing(spark, root), _dirs()
     mm = tables.merchant_map(spark, root)
