@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from merchlens.operators import clustering as cl
+from merchlens.operators import eigen
 from merchlens.operators import matrices as mx
 from merchlens.plans import clustering as cplans
 from merchlens.plans import matrices as mplans
@@ -94,3 +95,19 @@ def test_scoring_a_later_snapshot_with_a_saved_model(spark, sf0001):
     latest = mplans.activity_rows(spark, sf0001).where("snapshot_dt = '20241231'").select("customer_id").distinct().count()
     assert len(scored) == latest
     assert scored.cluster.between(0, 9).all()
+
+
+def test_wide_covariance_is_decomposed_by_tasks(spark, tmp_path, monkeypatch):
+    """Twelve columns in four blocks: one of them unused, and two that always come together."""
+    monkeypatch.setattr(mx, "DRIVER_COLUMNS", 8)
+    monkeypatch.setattr(eigen, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(mx, "PCA", None)
+    sets = {c: {c % 5, c * c % 7 + 2, *((9, 10) if c % 3 else ())} for c in range(60)}
+    rows = mx.component_loadings(_vectors(spark, sets, 12), 12, str(tmp_path / "pca"), 1.0).toPandas()
+    x = np.array([[float(m in ms) for m in range(12)] for ms in sets.values()])
+    table = rows.sort_values(["component", "merchant_id"])
+    loadings, variance = table.loading.to_numpy().reshape(12, 12), table.variance.to_numpy().reshape(12, 12)[:, 0]
+    covariance = np.cov(x, rowvar=False)
+    assert np.abs(loadings @ loadings.T - np.eye(12)).max() < 1e-12
+    assert np.abs(loadings @ covariance - variance[:, None] * loadings).max() < 1e-12
+    assert variance == pytest.approx(np.linalg.eigvalsh(covariance)[::-1], abs=1e-12)
