@@ -20,7 +20,7 @@ from merchlens.functions.columns import vector_parts
 from merchlens.session import new_work_dir
 
 #: Rows of the matrix in one block; a task holds two blocks.
-BLOCK_ROWS = 700
+BLOCK_ROWS = 350
 
 #: Sweeps end when no two rows met with a larger cosine; the turns of that sweep leave about its square.
 MAX_COSINE = 1e-8
