@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchlens.functions.columns import vector_parts
+from merchlens.llm.words import freed
 from merchlens.session import new_work_dir
 
 #: Rows of the matrix in one block; a task holds two blocks.
@@ -85,8 +86,7 @@ def _covariance(vectors: DataFrame, width: int, blocks: int) -> tuple[DataFrame,
 def _turned(turn: int, blocks: int, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Makes the rows of two blocks orthogonal; the longest go to the first block."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
+    def orthogonal(table: pa.Table) -> pa.RecordBatch:
         values = np.concatenate([np.frombuffer(x.as_buffer()) for x in table["data"]]).reshape(-1, width)
         products = values @ values.T
         length = np.sqrt(np.diag(products))
@@ -95,7 +95,10 @@ def _turned(turn: int, blocks: int, width: int) -> Callable[[Iterator[pa.RecordB
         earlier = table["cosine"].to_numpy().max() if turn else 0.0
         values = np.linalg.eigh(products)[1][:, ::-1].T @ values
         row = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table["ids"]]))
-        yield _pieces(row, max(cosines.max(), earlier), values, _meeting(row, (turn + 1) % (blocks - 1), blocks, width))
+        return _pieces(row, max(cosines.max(), earlier), values, _meeting(row, (turn + 1) % (blocks - 1), blocks, width))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield freed(orthogonal(pa.Table.from_batches(batches)))
 
     return apply
 
